@@ -35,21 +35,24 @@ def bucket_of(value: Column, bounds: Column) -> Column:
 
 
 def prefix_counts(df: DataFrame, keys: list, bucket: str, value: str,
-                  weight: str, out: str) -> DataFrame:
+                  weight, out) -> DataFrame:
     """Add ``out`` = total ``weight`` of rows of the same ``keys`` with value <= this value.
 
     ``bucket`` must be non-decreasing in ``value`` within ``keys``.
+    ``weight`` and ``out`` may be lists of the same length.
     """
-    totals = df.groupBy(*keys, bucket).agg(F.sum(weight).alias("_tot"))
+    weights = [weight] if isinstance(weight, str) else list(weight)
+    outs = [out] if isinstance(out, str) else list(out)
+    totals = df.groupBy(*keys, bucket).agg(*[F.sum(w).alias(f"_tot{i}") for i, w in enumerate(weights)])
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, bucket, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    offsets = totals.select(*keys, bucket, *[
+        F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(weights))])
     upto = Window.partitionBy(*keys, bucket).orderBy(value).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (
-        df.join(offsets, [*keys, bucket])
-        .withColumn(out, F.col("_off") + F.sum(weight).over(upto))
-        .drop("_off")
-    )
+    out_df = df.join(offsets, [*keys, bucket])
+    for i, (w, o) in enumerate(zip(weights, outs)):
+        out_df = out_df.withColumn(o, F.col(f"_off{i}") + F.sum(w).over(upto))
+    return out_df.drop(*[f"_off{i}" for i in range(len(weights))])
 
 
 def distinct_value_ranks(values: DataFrame, keys: list, value: str = "value",
