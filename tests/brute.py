@@ -37,11 +37,11 @@ def edges_and_shares(x: np.ndarray):
     rep = [raw[0]]
     for e in raw[1:]:
         rep.append(rep[-1] + 1e-5 if e <= rep[-1] else e)
-    edges = np.round(np.array(rep), 6)
+    edges = np.array([round(float(e), 6) for e in rep])
     inner = edges[1:-1]
     bins = np.searchsorted(inner, x, side="right")
     counts = np.bincount(bins, minlength=10)
-    return edges, np.round(counts / len(x), 6)
+    return edges, np.array([round(float(c) / len(x), 6) for c in counts])
 
 
 def psi(values: np.ndarray, edges: np.ndarray, expected: np.ndarray) -> float:

@@ -29,11 +29,9 @@ def test_profile_matches_numpy(spark, sf_small, frames):
         edges, shares = brute.edges_and_shares(x)
         r = got[f]
         assert r.n_values == len(x)
-        # Edges may differ by one unit in the 6th place where the raw
-        # percentile is an exact decimal tie (half-up against half-even).
-        np.testing.assert_allclose(r.bin_edges, edges, atol=1.0001e-6, rtol=0)
-        np.testing.assert_allclose(r.expected_proportions, shares, atol=2e-4, rtol=0)
-        assert abs(r.std - round(float(np.std(x)), 6)) < 1e-9
+        np.testing.assert_allclose(r.bin_edges, edges, atol=1e-12, rtol=0)
+        np.testing.assert_allclose(r.expected_proportions, shares, atol=1e-12, rtol=0)
+        assert abs(r.std - round(float(np.std(x)), 6)) < 1e-12
 
 
 def test_psi_and_ks_match_brute_force(spark, sf_small, frames):

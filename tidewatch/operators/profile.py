@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import spec as S
+from tidewatch.functions.rounding import round_exact
 from tidewatch.operators.ecdf import DEFAULT_BUCKETS, exact_percentiles
 
 EDGE_PROBS = [i / 10 for i in range(11)]
@@ -65,7 +66,7 @@ def binned_profile(values: DataFrame, buckets: int = DEFAULT_BUCKETS,
         edges = exact_percentiles(values, ["feature"], EDGE_PROBS, "value", buckets).drop("n")
     stored = edges.select(
         "feature",
-        F.transform(repair_edges(F.col("percentiles")), lambda e: F.round(e, 6)).alias("bin_edges"),
+        F.transform(repair_edges(F.col("percentiles")), lambda e: round_exact(e, 6)).alias("bin_edges"),
     )
     # One row per feature: a size bound that makes the broadcast safe.
     binned = values.join(F.broadcast(stored), "feature").withColumn(
@@ -76,11 +77,11 @@ def binned_profile(values: DataFrame, buckets: int = DEFAULT_BUCKETS,
         F.min("value").alias("_min"), F.max("value").alias("_max"),
         F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"),
     )
-    shares = F.array(*[F.round(F.col(f"_c{i}") / F.col("n_values"), 6) for i in range(N_BINS)])
+    shares = F.array(*[round_exact(F.col(f"_c{i}") / F.col("n_values"), 6) for i in range(N_BINS)])
     return agg.select(
         "feature", "n_values", "bin_edges", shares.alias("expected_proportions"),
-        F.round("_min", 6).alias("min_val"), F.round("_max", 6).alias("max_val"),
-        F.round("_mean", 6).alias("mean"), F.round("_std", 6).alias("std"),
+        round_exact(F.col("_min"), 6).alias("min_val"), round_exact(F.col("_max"), 6).alias("max_val"),
+        round_exact(F.col("_mean"), 6).alias("mean"), round_exact(F.col("_std"), 6).alias("std"),
     )
 
 

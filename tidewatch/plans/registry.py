@@ -70,3 +70,17 @@ def tag_active_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("version").alias("registry_version"),
         (F.col("model_version").isNotNull() & F.col("version").isNotNull()
          & (F.col("model_version") != F.col("version"))).alias("mismatch"))
+
+
+# Reference SQL (DuckDB dialect); tests compare the jobs with it.
+
+REGISTRY_HISTORY_SQL = """
+SELECT entry_no,
+       COALESCE(json_extract_string(entry_json, '$.dataset'), 'creditcard') AS dataset,
+       json_extract_string(entry_json, '$.version') AS version,
+       json_extract_string(entry_json, '$.status') AS status,
+       CAST(json_extract(entry_json, '$.f1') AS DOUBLE) AS f1,
+       CAST(json_extract(entry_json, '$.precision') AS DOUBLE) AS precision,
+       COALESCE(json_extract_string(entry_json, '$.trigger_reason'), 'Baseline training') AS reason
+FROM model_registry
+"""

@@ -154,3 +154,95 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         retr.select(F.count(F.lit(1))).scalar().alias("retrains"),
         retr.select(F.count_if(F.col("status") == "SUCCESS")).scalar().alias("promotions"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the log queries return; tests compare the jobs with it.
+
+SUSTAINED_DRIFT_ALERTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM drift_log),
+o AS (SELECT *, TRY_CAST(window_end AS TIMESTAMPTZ) AS t,
+             LAG(batch_id) OVER (PARTITION BY feature ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ), batch_id) AS prev
+      FROM d),
+r AS (SELECT * FROM o WHERE prev IS NULL OR prev <> batch_id),
+g AS (SELECT *, SUM(CASE WHEN is_drift THEN 0 ELSE 1 END)
+                OVER (PARTITION BY feature ORDER BY t, batch_id ROWS UNBOUNDED PRECEDING) AS run
+      FROM r),
+p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY feature, run ORDER BY t, batch_id) AS pos FROM g WHERE is_drift)
+SELECT feature, window_end, batch_id, CAST(ROUND(CAST(psi AS DECIMAL(38, 20)), 4) AS DOUBLE) AS psi_score, ks_pvalue
+FROM p WHERE pos % 3 = 0
+"""
+
+LATEST_DRIFT_METRICS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM drift_log)
+SELECT batch_id, feature, window_end, record_count, psi, ks_stat, ks_pvalue, is_drift, writes
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY batch_id, feature) AS writes,
+             ROW_NUMBER() OVER (PARTITION BY batch_id, feature
+                                ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ) DESC, window_end DESC) AS rn
+      FROM d)
+WHERE rn = 1
+"""
+
+PSI_HEATMAP_SQL = """
+WITH m AS (SELECT feature, batch_id, AVG(psi) AS mean_psi FROM drift_log GROUP BY feature, batch_id),
+f AS (SELECT DISTINCT feature FROM drift_log),
+b AS (SELECT DISTINCT batch_id FROM drift_log),
+c AS (SELECT f.feature, b.batch_id, COALESCE(m.mean_psi, 0.0) AS mean_psi
+      FROM f CROSS JOIN b LEFT JOIN m ON m.feature = f.feature AND m.batch_id = b.batch_id)
+SELECT feature, batch_id, mean_psi,
+       CASE WHEN mean_psi >= 0.25 THEN 'high' WHEN mean_psi >= 0.10 THEN 'moderate' ELSE 'low' END AS band
+FROM c
+"""
+
+PSI_TIMESERIES_SQL = """
+SELECT batch_id,
+       COALESCE(AVG(psi) FILTER (WHERE feature = 'V14'), 0.0) AS psi_V14,
+       COALESCE(AVG(psi) FILTER (WHERE feature = 'V4'), 0.0) AS psi_V4,
+       COALESCE(AVG(psi) FILTER (WHERE feature = 'V12'), 0.0) AS psi_V12,
+       COALESCE(AVG(psi) FILTER (WHERE feature = 'V10'), 0.0) AS psi_V10,
+       COALESCE(AVG(psi) FILTER (WHERE feature = 'V11'), 0.0) AS psi_V11
+FROM drift_log GROUP BY batch_id
+"""
+
+LATEST_PVALUES_SQL = """
+SELECT batch_id, feature, ks_pvalue, psi, ks_pvalue < 0.05 AS below_threshold
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY feature
+                                   ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ) DESC, window_end DESC) AS rn
+      FROM drift_log WHERE batch_id = (SELECT MAX(batch_id) FROM drift_log))
+WHERE rn = 1
+"""
+
+PERFORMANCE_TIMELINE_SQL = """
+SELECT batch_id, model_version, record_count, fraud_f1, macro_f1, accuracy
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id
+                                   ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ) DESC, window_end DESC) AS rn
+      FROM accuracy_log)
+WHERE rn = 1
+"""
+
+DRIFT_VS_ACCURACY_SQL = """
+WITH a AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id
+                          ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ) DESC, window_end DESC) AS rn
+                          FROM accuracy_log) WHERE rn = 1),
+p AS (SELECT batch_id, AVG(psi) AS mean_psi FROM drift_log GROUP BY batch_id)
+SELECT a.batch_id, a.fraud_f1, a.macro_f1, a.accuracy, COALESCE(p.mean_psi, 0.0) AS mean_psi
+FROM a LEFT JOIN p ON p.batch_id = a.batch_id
+"""
+
+TOP_ATTRIBUTION_SHIFTS_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY feature
+                          ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ) DESC, window_end DESC) AS rn
+                          FROM attribution_log WHERE batch_id = (SELECT MAX(batch_id) FROM attribution_log))
+           WHERE rn = 1)
+SELECT batch_id, feature, baseline_shap, batch_shap, drift_ratio,
+       CAST(ROW_NUMBER() OVER (ORDER BY drift_ratio DESC, feature) AS INTEGER) AS rank
+FROM l
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT (SELECT COUNT(DISTINCT batch_id) FROM drift_log) AS batches,
+       (SELECT COALESCE(SUM(record_count), 0) FROM accuracy_log) AS events,
+       (SELECT COUNT(*) FROM alert_log) AS alerts,
+       (SELECT COUNT(*) FROM retrain_log) AS retrains,
+       (SELECT COUNT(*) FROM retrain_log WHERE status = 'SUCCESS') AS promotions
+"""
