@@ -84,22 +84,20 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
     bat = values.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("bc"))
     n = bat.groupBy(*keys, "feature").agg(F.sum("bc").alias("n_values"))
 
-    # 1. Reference counts at and below every batch value, bucketed per feature.
+    # 1. One value-ordered bucket per (feature, value) from quantiles of the
+    #    union of reference and batch values, so drifted values spread too.
     key_nulls = [F.lit(None).cast(values.schema[k].dataType).alias(k) for k in keys]
     union = ref_counts.select(*key_nulls, "feature", "value", "rc", F.lit(0).cast("bigint").alias("bc")) \
         .unionByName(bat.select(*keys, "feature", "value", F.lit(0).cast("bigint").alias("rc"), "bc"))
     bounds = bucket_bounds(union, ["feature"], "value", buckets)
-    union = union.join(bounds, "feature").withColumn(
-        "_bucket", bucket_of(F.col("value"), F.col("_bounds"))).drop("_bounds")
+    union = union.join(F.broadcast(bounds), "feature").withColumn(
+        "_bucket", bucket_of(F.col("value"), F.col("_bounds"), buckets)).drop("_bounds")
+    # 2. Reference counts at and below every value, per feature.
     ranked = prefix_counts(union, ["feature"], "_bucket", "value", "rc", "ref_le")
     at_value = Window.partitionBy("feature", "_bucket").orderBy("value").rangeBetween(0, 0)
     ranked = ranked.withColumn("ref_lt", F.col("ref_le") - F.sum("rc").over(at_value))
-    batch_rows = ranked.where(F.col("bc") > 0).drop("_bucket", "rc")
-
-    # 2. Running batch counts per (keys, feature), bucketed by the batch's own quantiles.
-    bbounds = bucket_bounds(batch_rows, [*keys, "feature"], "value", buckets)
-    batch_rows = batch_rows.join(bbounds, [*keys, "feature"]).withColumn(
-        "_bucket", bucket_of(F.col("value"), F.col("_bounds"))).drop("_bounds")
+    batch_rows = ranked.where(F.col("bc") > 0).drop("rc")
+    #    Running batch counts per (keys, feature), within the same buckets.
     cdf = prefix_counts(batch_rows, [*keys, "feature"], "_bucket", "value", "bc", "bat_le")
 
     # 3. D = max over batch values of the gap at the value and just before it.

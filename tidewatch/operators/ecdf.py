@@ -29,9 +29,23 @@ def bucket_bounds(values: DataFrame, keys: list, value: str,
     )
 
 
-def bucket_of(value: Column, bounds: Column) -> Column:
-    """Number of bounds not greater than ``value``: a value-ordered bucket index."""
-    return F.aggregate(bounds, F.lit(0), lambda acc, b: acc + F.when(b <= value, 1).otherwise(0))
+def bucket_of(value: Column, bounds: Column, max_bounds: int = 1024) -> Column:
+    """Number of sorted ``bounds`` not greater than ``value``: a value-ordered bucket index.
+
+    A binary search (upper bound) over the array: log2(max_bounds) steps
+    per row instead of a scan of every bound. Positions past the end of the
+    array read as null and never advance the search.
+    """
+    steps = []
+    step = 1
+    while step * 2 <= max_bounds:
+        step *= 2
+    while step >= 1:
+        steps.append(step)
+        step //= 2
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]), F.lit(0),
+        lambda pos, s: F.when(F.try_element_at(bounds, pos + s) <= value, pos + s).otherwise(pos))
 
 
 def prefix_counts(df: DataFrame, keys: list, bucket: str, value: str,
@@ -61,14 +75,29 @@ def distinct_value_ranks(values: DataFrame, keys: list, value: str = "value",
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
     bounds = bucket_bounds(values, keys, value, buckets)
     bucketed = counts.join(bounds, keys).withColumn(
-        "_bucket", bucket_of(F.col(value), F.col("_bounds"))).drop("_bounds")
+        "_bucket", bucket_of(F.col(value), F.col("_bounds"), buckets)).drop("_bounds")
     ranked = prefix_counts(bucketed, keys, "_bucket", value, "cnt", "cum_le").drop("_bucket")
     n = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
     return ranked.withColumn("cum_lt", F.col("cum_le") - F.col("cnt")).join(n, keys)
 
 
+# Groups with at most this many distinct values use Spark's in-memory exact
+# ``percentile`` (a hash map of value counts per group); larger ones use the
+# bucketed ranks below. The check is an approximate distinct count (HLL,
+# a few percent error), so the limit keeps a wide margin below memory size.
+IN_MEMORY_DISTINCT_LIMIT = 200_000
+
+
+def max_distinct_per_group(values: DataFrame, keys: list, value: str) -> int:
+    """Approximate largest number of distinct values in any group (one small aggregate)."""
+    row = values.groupBy(*keys).agg(F.approx_count_distinct(value).alias("_d")) \
+        .agg(F.max("_d").alias("_m")).first()
+    return int(row["_m"] or 0)
+
+
 def exact_percentiles(values: DataFrame, keys: list, probs: list, value: str = "value",
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int = DEFAULT_BUCKETS,
+                      in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
     For a group of n values sorted as x_0..x_{n-1}, the p-th percentile is
@@ -76,7 +105,15 @@ def exact_percentiles(values: DataFrame, keys: list, probs: list, value: str = "
     hi = ceil(h). Each needed order statistic is picked by a conditional
     max over the ranked distinct values, a plain partial aggregation.
     Returns ``keys``, ``n`` and ``percentiles`` (array in the order of ``probs``).
+
+    When every group has few distinct values (checked first), Spark's
+    built-in exact ``percentile`` computes the same linear interpolation in
+    one aggregation.
     """
+    if in_memory_limit and max_distinct_per_group(values, keys, value) <= in_memory_limit:
+        return values.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile(value, [float(p) for p in probs]).alias("percentiles"))
     ranked = distinct_value_ranks(values, keys, value, buckets)
     aggs = []
     for i, p in enumerate(probs):

@@ -103,7 +103,7 @@ def ranking_quality(df: DataFrame, keys: list, label: str, score: str,
         F.count_if(F.col(label) == 1).alias("pos"), F.count(F.lit(1)).alias("cnt"))
     totals = per.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum("cnt").alias("_t"))
     bounds = bucket_bounds(per, keys, "s", buckets)
-    per = per.join(bounds, keys).withColumn("_b", bucket_of(F.col("s"), F.col("_bounds"))).drop("_bounds")
+    per = per.join(bounds, keys).withColumn("_b", bucket_of(F.col("s"), F.col("_bounds"), buckets)).drop("_bounds")
     cum = prefix_counts(per, keys, "_b", "s", ["pos", "cnt"], ["pos_le", "cnt_le"]).join(totals, keys)
     P, T = F.col("positives"), F.col("_t")
     neg_s = F.col("cnt") - F.col("pos")
