@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch import spec as S
 from tidewatch.operators import drift as D
 from tidewatch.operators import profile as P
 from tidewatch.plans import inputs as I
+from tidewatch.session import checkpoint_root
 
 
 def profile_card_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,8 +45,14 @@ def approx_ks_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def numeric_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PSI, KS and the dual-confirmation gate per batch and monitored feature."""
-    events = I.card_events(spark, base_dir)
+    """PSI, KS and the dual-confirmation gate per batch and monitored feature.
+
+    The parsed events feed three aggregations (batch sizes, PSI, KS); the
+    narrow projection they need is checkpointed once to the shared
+    checkpoint folder, so the JSON payloads are parsed a single time.
+    """
+    checkpoint_root(spark)
+    events = I.card_events(spark, base_dir).select("batch_id", *S.MONITORED_FEATURES).checkpoint(eager=True)
     return D.numeric_drift_report(
         events, I.card_event_values(events), I.card_profile(spark, base_dir),
         I.card_history_values(spark, base_dir))
