@@ -67,3 +67,92 @@ def ks(x: np.ndarray, y: np.ndarray):
     else:
         p = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 101))
     return d, min(max(p, 0.0), 1.0)
+
+
+def chi2_sf(x: float, dof: int) -> float:
+    """Upper tail of the chi-square distribution via the regularised gamma function."""
+    if x <= 0:
+        return 1.0
+    a, z = dof / 2.0, x / 2.0
+    gln = math.lgamma(a)
+    if z < a + 1:
+        term = total = 1.0 / a
+        ap = a
+        for _ in range(10000):
+            ap += 1
+            term *= z / ap
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return max(0.0, 1.0 - total * math.exp(-z + a * math.log(z) - gln))
+    b = z + 1 - a
+    c = 1e300
+    d = 1 / b
+    h = d
+    for i in range(1, 10000):
+        an = -i * (i - a)
+        b += 2
+        d = an * d + b
+        d = 1e-300 if abs(d) < 1e-300 else d
+        c = b + an / c
+        c = 1e-300 if abs(c) < 1e-300 else c
+        d = 1 / d
+        h *= d * c
+        if abs(d * c - 1) < 1e-16:
+            break
+    return math.exp(-z + a * math.log(z) - gln) * h
+
+
+def categorical_stats(counts: dict, base: dict):
+    n = sum(counts.values())
+    cats = set(counts) | set(base)
+    psi = 0.0
+    obs, exp = [], []
+    for c in cats:
+        q = counts.get(c, 0) / n
+        p = base.get(c, 0.0)
+        psi += (q - p) * math.log((q + 1e-4) / (p + 1e-4))
+        obs.append(max(counts.get(c, 0), 1e-3))
+        exp.append(max(p * n, 1e-3))
+    psi = max(psi, 0.0)
+    scale = sum(obs) / sum(exp)
+    exp = [e * scale for e in exp]
+    if len(cats) <= 1:
+        chi2, p_value = 0.0, 1.0
+    else:
+        chi2 = sum((o - e) ** 2 / e for o, e in zip(obs, exp))
+        p_value = chi2_sf(chi2, len(cats) - 1)
+    k = len(base)
+    v = 0.0 if k <= 1 else min(1.0, math.sqrt(chi2 / (n * (k - 1))))
+    return psi, chi2, p_value, v
+
+
+def confusion(y, p):
+    y, p = np.asarray(y), np.asarray(p)
+    return (int(((y == 1) & (p == 1)).sum()), int(((y != 1) & (p == 1)).sum()),
+            int(((y == 1) & (p != 1)).sum()), int(((y != 1) & (p != 1)).sum()))
+
+
+def ratio(a, b):
+    return a / b if b else 0.0
+
+
+def auc_ap(y, s):
+    y, s = np.asarray(y), np.asarray(s, dtype=float)
+    pos, neg = s[y == 1], s[y != 1]
+    auc = None
+    if len(pos) and len(neg):
+        gt = (pos[:, None] > neg[None, :]).sum()
+        eq = (pos[:, None] == neg[None, :]).sum()
+        auc = (gt + 0.5 * eq) / (len(pos) * len(neg))
+    ap = None
+    if len(pos):
+        ap = 0.0
+        prev = 0.0
+        for t in sorted(set(s), reverse=True):
+            sel = s >= t
+            tp = (sel & (y == 1)).sum()
+            rec = tp / len(pos)
+            ap += (rec - prev) * tp / sel.sum()
+            prev = rec
+    return auc, ap
