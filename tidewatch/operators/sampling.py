@@ -21,14 +21,27 @@ def with_sample_key(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED, out: s
     return df.withColumn(out, seeded_uniform(seed, F.col(id_col)))
 
 
+# Groups up to this size are ranked by a plain window (one sort per group,
+# held by one task); larger groups are cut at a rank found with the
+# bucketed ECDF so that no task sorts a whole group.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
 def take_quota(df: DataFrame, groups: list, quota: DataFrame, id_col: str,
-               seed: int = DEFAULT_SEED) -> DataFrame:
+               seed: int = DEFAULT_SEED, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Exactly ``quota`` rows per group, chosen uniformly without replacement.
 
     ``quota`` has the ``groups`` columns and ``_quota`` (an integer; groups
-    without a row take nothing). Returns the chosen rows of ``df``.
+    without a row take nothing). Returns the chosen rows of ``df``. The
+    strategy follows a size check of the largest group.
     """
     keyed = with_sample_key(df, id_col, seed)
+    if groups and window_limit:
+        largest = keyed.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+        if largest <= window_limit:
+            w = Window.partitionBy(*groups).orderBy("_u", id_col)
+            ranked = keyed.join(F.broadcast(quota), groups).withColumn("_r", F.row_number().over(w))
+            return ranked.where(F.col("_r") <= F.col("_quota")).drop("_r", "_u", "_quota")
     if not groups:
         keyed = keyed.withColumn("_g", F.lit(0))
         quota = quota.withColumn("_g", F.lit(0))

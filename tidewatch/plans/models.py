@@ -178,6 +178,16 @@ def retrain_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("copies").cast("int").alias("weight"))
 
 
+def _eval_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The drifted evaluation set with model feature names, written once to the model store."""
+    path = f"{store_dir(spark, base_dir)}/drifted_eval_set"
+    if not L.exists(spark, path):
+        drifted_eval_features(spark, base_dir).select(
+            *[F.col(c).alias(f) for f, c in zip(S.CARD_FEATURES, S.CARD_HISTORY_COLUMNS)],
+            F.col("class").alias("label")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _f1(model, df) -> float:
     s = ML.score(model, df, FEATURES)
     m = M.binary_metrics(M.confusion(s.withColumn("_k", F.lit(1)), ["_k"], "label", "prediction"), ["_k"]).first()
@@ -188,12 +198,15 @@ def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retrain on baseline + lake, compare with production on the drifted set, promote or reject."""
     store = store_dir(spark, base_dir)
     prod, meta = champion(spark, base_dir)
-    corpus = _corpus(spark, base_dir).where(ML.complete_rows(FEATURES))
+    corpus_path = f"{store}/retrain_corpus"
+    # The corpus is written once and read back, so training passes do not
+    # re-parse the feed or redo the sampling.
+    _corpus(spark, base_dir).where(ML.complete_rows(FEATURES)).write.mode("overwrite").parquet(corpus_path)
+    corpus = spark.read.parquet(corpus_path)
     weighted = ML.balanced_weight(corpus, "label", "weight", base="copies")
     cand = ML.forest(FEATURES, depth=RETRAIN_DEPTH).fit(weighted)
     ML.save(cand, f"{store}/candidate")
-    ev = drifted_eval_features(spark, base_dir).select(
-        *[F.col(c).alias(f) for f, c in zip(S.CARD_FEATURES, S.CARD_HISTORY_COLUMNS)], F.col("class").alias("label"))
+    ev = _eval_set(spark, base_dir)
     old, new = _f1(prod, ev).f1, _f1(cand, ev).f1
     ok = new >= old - PROMOTION_TOLERANCE
     n_train = corpus.select(F.sum("copies")).first()[0]
@@ -224,8 +237,7 @@ def compare_candidate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     if not L.exists(spark, f"{store}/candidate"):
         retrain_and_promote(spark, base_dir).collect()
     cand = ML.load(f"{store}/candidate")
-    ev = drifted_eval_features(spark, base_dir).select(
-        *[F.col(c).alias(f) for f, c in zip(S.CARD_FEATURES, S.CARD_HISTORY_COLUMNS)], F.col("class").alias("label"))
+    ev = _eval_set(spark, base_dir)
 
     def metrics(model, name):
         s = ML.score(model, ev, FEATURES).withColumn("_k", F.lit(name))
