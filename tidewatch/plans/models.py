@@ -114,7 +114,8 @@ def score_feed_events(spark: SparkSession, base_dir: str) -> DataFrame:
         "event_id", "probability", "prediction", F.lit(meta["version"]).alias("model_version"))
 
 
-def _trees(spark, base_dir):
+def forest_trees(spark: SparkSession, base_dir: str) -> list:
+    """Node arrays of the stored fraud forest (trained first if needed)."""
     champion(spark, base_dir)
     return TS.forest_tables(spark, f"{store_dir(spark, base_dir)}/random_forest_trees")
 
@@ -122,7 +123,7 @@ def _trees(spark, base_dir):
 def tree_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """TreeSHAP values of the fraud forest's class-1 probability for every complete card event."""
     events = I.card_events(spark, base_dir).where(ML.complete_rows(FEATURES))
-    return TS.attributions(events, FEATURES, _trees(spark, base_dir), ["event_id"])
+    return TS.attributions(events, FEATURES, forest_trees(spark, base_dir), ["event_id"])
 
 
 def attribution_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def attribution_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = labelled_history(spark, base_dir).where(ML.complete_rows(FEATURES))
     quota = SM.capped_total_quota(hist, "label", 1000, 50)
     sample = SM.take_quota(hist, ["label"], quota, "row_no", SM.DEFAULT_SEED)
-    attr = TS.attributions(sample, FEATURES, _trees(spark, base_dir), ["row_no"])
+    attr = TS.attributions(sample, FEATURES, forest_trees(spark, base_dir), ["row_no"])
     mean = TS.mean_abs_attribution(attr, [])
     rank = F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature")))
     # A window over the 29 per-feature rows.
@@ -144,7 +145,7 @@ def attribution_drift_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= S.MIN_BATCH_ROWS)
     complete = events.where(ML.complete_rows(FEATURES)).join(sizes.select("batch_id"), "batch_id", "left_semi")
     sample = SM.sample_n_per_group(complete, ["batch_id"], SHAP_BATCH_SAMPLE, "event_id")
-    attr = TS.attributions(sample, FEATURES, _trees(spark, base_dir), ["batch_id", "event_id"])
+    attr = TS.attributions(sample, FEATURES, forest_trees(spark, base_dir), ["batch_id", "event_id"])
     cur = TS.mean_abs_attribution(attr, ["batch_id"]).where(F.col("feature").isin(S.MONITORED_FEATURES))
     base = attribution_baseline(spark, base_dir).select("feature", F.col("mean_abs_shap").alias("baseline_shap"))
     grid = sizes.select("batch_id", F.explode(F.array(*[F.lit(f) for f in S.MONITORED_FEATURES])).alias("feature"))
