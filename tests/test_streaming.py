@@ -6,7 +6,9 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tidewatch.operators import alerts as A
 from tidewatch.plans import card_drift
+from tidewatch.plans import streams as ST
 from tidewatch.plans import inputs as I
 from tidewatch.streaming import monitor as MON
 from tidewatch.sources.tables import read_table
@@ -44,3 +46,9 @@ def test_stream_restart_matches_batch(spark, sf_small):
     alerts = spark.read.parquet(paths.alert_log)
     assert alerts.count() == alerts.select("feature", "batch_id").distinct().count()
     assert alerts.where(F.col("batch_id").isNull()).count() == 0
+    # Appended alerts are final: each equals an alert of the batch answer.
+    batch_alerts = A.alerts_from_metrics(card_drift.numeric_drift_report(spark, sf_small))
+    assert alerts.select("feature", "batch_id").exceptAll(batch_alerts.select("feature", "batch_id")).count() == 0
+    derived = ST.alerts_of(spark, paths).select("feature", "batch_id", "psi_score")
+    assert derived.exceptAll(batch_alerts.select("feature", "batch_id", "psi_score")).count() == 0
+    assert batch_alerts.select("feature", "batch_id", "psi_score").exceptAll(derived).count() == 0
