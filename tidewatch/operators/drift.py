@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import spec as S
 from tidewatch.functions.stats import chi2_upper_tail, ks_asymptotic_pvalue
-from tidewatch.operators.ecdf import (BOUNDS_ACCURACY, DEFAULT_BUCKETS, bucket_bounds,
-                                      bucket_of, prefix_counts)
+from tidewatch.operators.ecdf import DEFAULT_BUCKETS, bucket_bounds, bucketize, prefix_counts
 from tidewatch.operators.profile import N_BINS, bin_counts, bin_index
 
 
@@ -80,18 +79,19 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
         ref_counts = _reference_grid(reference, approx_points, approx_accuracy)
     else:
         ref_counts = reference.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rc"))
-    ref_total = ref_counts.groupBy("feature").agg(F.sum("rc").alias("_m"))
     bat = values.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("bc"))
-    n = bat.groupBy(*keys, "feature").agg(F.sum("bc").alias("n_values"))
 
-    # 1. One value-ordered bucket per (feature, value) from quantiles of the
-    #    union of reference and batch values, so drifted values spread too.
+    # 1. Reference and batch distinct values in one table, bucketed by value
+    #    with quantiles of the union (so drifted values spread too). It is
+    #    checkpointed once: four aggregations and windows read it.
     key_nulls = [F.lit(None).cast(values.schema[k].dataType).alias(k) for k in keys]
     union = ref_counts.select(*key_nulls, "feature", "value", "rc", F.lit(0).cast("bigint").alias("bc")) \
         .unionByName(bat.select(*keys, "feature", "value", F.lit(0).cast("bigint").alias("rc"), "bc"))
+    union = union.checkpoint(eager=True)
     bounds = bucket_bounds(union, ["feature"], "value", buckets)
-    union = union.join(F.broadcast(bounds), "feature").withColumn(
-        "_bucket", bucket_of(F.col("value"), F.col("_bounds"), buckets)).drop("_bounds")
+    union = bucketize(union, ["feature"], "value", bounds, "_bucket", buckets).checkpoint(eager=True)
+    n = union.where(F.col("bc") > 0).groupBy(*keys, "feature").agg(F.sum("bc").alias("n_values"))
+    ref_total = union.groupBy("feature").agg(F.sum("rc").alias("_m"))
     # 2. Reference counts at and below every value, per feature.
     ranked = prefix_counts(union, ["feature"], "_bucket", "value", "rc", "ref_le")
     at_value = Window.partitionBy("feature", "_bucket").orderBy("value").rangeBetween(0, 0)

@@ -48,6 +48,39 @@ def bucket_of(value: Column, bounds: Column, max_bounds: int = 1024) -> Column:
         lambda pos, s: F.when(F.try_element_at(bounds, pos + s) <= value, pos + s).otherwise(pos))
 
 
+# Up to this many groups, bucket bounds are collected (groups x buckets
+# doubles) and compiled into literal comparisons that whole-stage codegen
+# handles; beyond it the search runs over a joined bounds array.
+LITERAL_BOUND_GROUPS = 64
+
+
+def _literal_search(value: Column, bounds: list) -> Column:
+    """Count of ``bounds`` <= value as a balanced tree of literal comparisons."""
+    def rec(lo, hi):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(value >= F.lit(float(bounds[mid - 1])), rec(mid, hi)).otherwise(rec(lo, mid - 1))
+    return rec(0, len(bounds))
+
+
+def bucketize(df: DataFrame, keys: list, value: str, bounds: DataFrame, out: str = "_bucket",
+              max_bounds: int = 1024, literal_groups: int = LITERAL_BOUND_GROUPS) -> DataFrame:
+    """Add ``out``: the value-ordered bucket of ``value`` against its group's ``_bounds``."""
+    n_groups = bounds.count()
+    if n_groups <= literal_groups:
+        rows = bounds.collect()
+        expr = F.lit(0)
+        for r in rows:
+            cond = F.lit(True)
+            for k in keys:
+                cond = cond & (F.col(k) == F.lit(r[k])) if r[k] is not None else cond & F.col(k).isNull()
+            expr = F.when(cond, _literal_search(F.col(value), sorted(r["_bounds"] or []))).otherwise(expr)
+        return df.withColumn(out, expr)
+    return df.join(F.broadcast(bounds), keys).withColumn(
+        out, bucket_of(F.col(value), F.col("_bounds"), max_bounds)).drop("_bounds")
+
+
 def prefix_counts(df: DataFrame, keys: list, bucket: str, value: str,
                   weight, out) -> DataFrame:
     """Add ``out`` = total ``weight`` of rows of the same ``keys`` with value <= this value.
@@ -74,8 +107,7 @@ def distinct_value_ranks(values: DataFrame, keys: list, value: str = "value",
     """Per group and distinct value: ``cnt``, ``cum_le`` (rows <= value), ``cum_lt`` and ``n``."""
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
     bounds = bucket_bounds(values, keys, value, buckets)
-    bucketed = counts.join(bounds, keys).withColumn(
-        "_bucket", bucket_of(F.col(value), F.col("_bounds"), buckets)).drop("_bounds")
+    bucketed = bucketize(counts, keys, value, bounds, "_bucket", buckets)
     ranked = prefix_counts(bucketed, keys, "_bucket", value, "cnt", "cum_le").drop("_bucket")
     n = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
     return ranked.withColumn("cum_lt", F.col("cum_le") - F.col("cnt")).join(n, keys)

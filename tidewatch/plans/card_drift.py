@@ -24,6 +24,17 @@ def approx_baseline_edges(spark: SparkSession, base_dir: str) -> DataFrame:
         "feature", "bin_edges", "expected_proportions")
 
 
+def _monitored_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch id and monitored features of the card events, parsed once.
+
+    The narrow projection is checkpointed to the shared checkpoint folder,
+    so the JSON payloads are parsed a single time however many aggregations
+    read it.
+    """
+    checkpoint_root(spark)
+    return I.card_events(spark, base_dir).select("batch_id", *S.MONITORED_FEATURES).checkpoint(eager=True)
+
+
 def numeric_psi_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """PSI of each monitored feature per batch of card events against the baseline bins."""
     values = I.card_event_values(I.card_events(spark, base_dir))
@@ -33,13 +44,13 @@ def numeric_psi_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ks_test_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact two-sample KS distance and asymptotic p-value per batch and feature."""
-    values = I.card_event_values(I.card_events(spark, base_dir))
+    values = I.card_event_values(_monitored_events(spark, base_dir))
     return D.ks_test(values, I.card_history_values(spark, base_dir), ["batch_id"])
 
 
 def approx_ks_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """KS per batch against a 1,000-point sketch of the baseline (|error of D| <= ~0.001)."""
-    values = I.card_event_values(I.card_events(spark, base_dir))
+    values = I.card_event_values(_monitored_events(spark, base_dir))
     return D.ks_test(values, I.card_history_values(spark, base_dir), ["batch_id"],
                      approx_points=1000)
 
@@ -51,8 +62,7 @@ def numeric_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     narrow projection they need is checkpointed once to the shared
     checkpoint folder, so the JSON payloads are parsed a single time.
     """
-    checkpoint_root(spark)
-    events = I.card_events(spark, base_dir).select("batch_id", *S.MONITORED_FEATURES).checkpoint(eager=True)
+    events = _monitored_events(spark, base_dir)
     return D.numeric_drift_report(
         events, I.card_event_values(events), I.card_profile(spark, base_dir),
         I.card_history_values(spark, base_dir))

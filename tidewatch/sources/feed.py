@@ -60,11 +60,22 @@ def _is_json_object(parsed: Column, payload: Column) -> Column:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the records over the cluster when the scan has fewer splits than cores.
+
+    A small archive can be a single file split, which would parse every
+    payload in one task; large inputs already have enough splits and are
+    left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add ``evt`` (the parsed payload) and ``usable_json`` to feed records."""
     parsed = F.from_json(F.col("payload"), EVENT_SCHEMA, _JSON_OPTIONS)
     return (
-        feed.withColumn("evt", parsed)
+        spread(feed).withColumn("evt", parsed)
         .withColumn("usable_json", _is_json_object(F.col("evt"), F.col("payload")))
     )
 
