@@ -57,6 +57,21 @@ def test_psi_and_ks_match_brute_force(spark, sf_small, frames):
     assert set(ks) == expected_keys
 
 
+def test_distributed_ks_path_matches_in_memory_path(spark, sf_small):
+    from tidewatch.operators import drift as D
+    from tidewatch.plans import inputs as I
+    values = I.card_event_values(I.card_events(spark, sf_small))
+    ref = I.card_history_values(spark, sf_small)
+    small = {(r.batch_id, r.feature): r for r in D.ks_test(values, ref, ["batch_id"]).collect()}
+    big = {(r.batch_id, r.feature): r for r in
+           D.ks_test(values, ref, ["batch_id"], small_reference=0, buckets=8).collect()}
+    assert set(small) == set(big)
+    for k in small:
+        assert abs(small[k].ks_stat - big[k].ks_stat) < 1e-12
+        assert abs(small[k].ks_pvalue - big[k].ks_pvalue) < 1e-12
+        assert small[k].n_values == big[k].n_values and small[k].n_reference == big[k].n_reference
+
+
 def test_approx_ks_within_bound(spark, sf_small):
     exact = {(r.batch_id, r.feature): r.ks_stat for r in card_drift.ks_test_by_batch(spark, sf_small).collect()}
     approx = {(r.batch_id, r.feature): r.ks_stat for r in card_drift.approx_ks_by_batch(spark, sf_small).collect()}

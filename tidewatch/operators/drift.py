@@ -56,9 +56,50 @@ def _reference_grid(reference: DataFrame, points: int, accuracy: int) -> DataFra
         F.count(F.lit(1)).alias("rc"))
 
 
+# The in-memory KS path runs when the whole reference holds at most this many
+# values (it is broadcast) and every (keys, feature) group at most
+# SMALL_KS_GROUP values (one group is sorted by one task).
+SMALL_KS_REFERENCE = 2_000_000
+SMALL_KS_GROUP = 1_000_000
+
+
+def _ks_in_memory(values: DataFrame, reference: DataFrame, keys: list, n: DataFrame, m: DataFrame) -> DataFrame:
+    """Exact D per (keys, feature) with NumPy inside a grouped pandas UDF; sizes checked by the caller."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+    ref_rows = reference.groupBy("feature").agg(F.collect_list("value").alias("v")).collect()
+    sorted_ref = {r.feature: np.sort(np.asarray(r.v, dtype=float)) for r in ref_rows}
+    bc = values.sparkSession.sparkContext.broadcast(sorted_ref)
+    schema = T.StructType([values.schema[k] for k in keys] + [
+        T.StructField("feature", T.StringType()), T.StructField("ks_stat", T.DoubleType())])
+
+    def one_group(pdf):
+        feature = pdf["feature"].iloc[0]
+        ref = bc.value.get(feature)
+        x = np.sort(pdf["value"].to_numpy(dtype=float))
+        if ref is None or len(ref) == 0:
+            d = 0.0
+        else:
+            pts = np.concatenate([x, ref])
+            d = float(np.max(np.abs(np.searchsorted(x, pts, side="right") / len(x)
+                                    - np.searchsorted(ref, pts, side="right") / len(ref))))
+        out = {k: [pdf[k].iloc[0]] for k in keys}
+        out["feature"] = [feature]
+        out["ks_stat"] = [d]
+        return pd.DataFrame(out)
+
+    d = values.select(*keys, "feature", "value").groupBy(*keys, "feature").applyInPandas(one_group, schema)
+    out = d.join(n, [*keys, "feature"]).join(F.broadcast(m), "feature")
+    return out.select(
+        *keys, "feature", "n_values", "n_reference", "ks_stat",
+        ks_asymptotic_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference")).alias("ks_pvalue"))
+
+
 def ks_test(values: DataFrame, reference: DataFrame, keys: list,
             buckets: int = DEFAULT_BUCKETS, approx_points: int | None = None,
-            approx_accuracy: int = 100_000) -> DataFrame:
+            approx_accuracy: int = 100_000, small_reference: int = SMALL_KS_REFERENCE,
+            small_group: int = SMALL_KS_GROUP) -> DataFrame:
     """Two-sample KS distance and asymptotic p-value of each (keys, feature) against the reference.
 
     ``values`` is (keys..., feature, value); ``reference`` is (feature, value);
@@ -73,8 +114,17 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
     from a sketch, which bounds the error of D by about
     1/approx_points + 1/approx_accuracy while never scanning the reference
     at full resolution beyond the sketch.
+
+    When the counts (needed for the p-value anyway) show a small reference
+    and small groups, the exact D is computed in memory per group instead.
     """
     m = reference.groupBy("feature").agg(F.count(F.lit(1)).alias("n_reference"))
+    if not approx_points and small_reference and small_group:
+        m_rows = m.collect()
+        n = values.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("n_values"))
+        largest = n.agg(F.max("n_values")).first()[0] or 0
+        if sum(r.n_reference for r in m_rows) <= small_reference and largest <= small_group:
+            return _ks_in_memory(values, reference, keys, n, m)
     if approx_points:
         ref_counts = _reference_grid(reference, approx_points, approx_accuracy)
     else:

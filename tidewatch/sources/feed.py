@@ -100,8 +100,11 @@ def _earliest_per_event(df: DataFrame) -> DataFrame:
 
 def dataset_events(feed: DataFrame, dataset: str,
                    feed_spec: S.FeedSpec = S.FeedSpec(), dedup: bool = True) -> DataFrame:
-    """Usable events of one dataset with their feed coordinates, one per event_id."""
-    parsed = parse_feed(feed)
+    """Usable events of one dataset with their feed coordinates, one per event_id.
+
+    ``feed`` may already be parsed (it then has ``evt`` and ``usable_json``).
+    """
+    parsed = feed if "evt" in feed.columns else parse_feed(feed)
     ev = parsed.where(
         F.col("usable_json")
         & F.col("evt.event_id").isNotNull()
@@ -171,8 +174,9 @@ def quarantine_reason(payload: Column, usable_json: Column, evt: Column) -> Colu
 
 def quarantine(feed: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Records that cannot be used as events, one per (topic, partition, offset)."""
+    unique = feed.dropDuplicates(["topic", "msg_partition", "msg_offset"])
     rows = (
-        parse_feed(feed.dropDuplicates(["topic", "msg_partition", "msg_offset"]))
+        (unique if "evt" in feed.columns else parse_feed(unique))
         .withColumn("reason", quarantine_reason(F.col("payload"), F.col("usable_json"), F.col("evt")))
         .where(F.col("reason").isNotNull())
     )
