@@ -261,3 +261,42 @@ def test_approx_edges_rank_error(spark, base):
         inner = np.array(r.bin_edges[1:-1])
         counts = np.bincount(np.searchsorted(inner, x, side="right"), minlength=10)
         assert np.allclose(r.expected_proportions, [round(c / len(x), 6) for c in counts])
+
+
+def test_retrain_requests(spark, base):
+    reg = _registry(base)
+    card = reg[(reg.dataset == "creditcard") & reg.t.notna()].sort_values(["t", "entry_no"])
+    al = pd.read_parquet(f"{base}/alert_log.parquet").drop_duplicates()
+    al["t"] = al.logged_at.map(lambda s: pd.Timestamp(s).tz_convert("UTC"))
+
+    def owner(t):
+        before = card[card.t <= t]
+        return before.iloc[-1].version if len(before) else None
+    al["version"] = al.t.map(owner)
+    got = {r.version: r for r in registry.retrain_requests(spark, base).collect()}
+    assert len(got) == al.version.nunique(dropna=False)
+    for v, g in al.groupby("version", dropna=False):
+        first = g.sort_values(["t", "batch_id", "feature"]).iloc[0]
+        r = got[None if (isinstance(v, float) and math.isnan(v)) else v]
+        assert (r.feature, r.batch_id, r.alerts) == (first.feature, first.batch_id, len(g))
+
+
+def test_register_model_version(spark, base):
+    entry = {"dataset": "creditcard", "version": "v_new", "model_type": "rf", "f1": 0.5, "precision": 0.6,
+             "recall": 0.4, "registered_at": "2026-11-05T00:00:00Z"}
+    once = registry.register_model_version(spark, base, entry).toPandas().sort_values("entry_no")
+    reg = _registry(base)
+    assert len(once) == len(reg) + 1
+    new = once[once.version == "v_new"].iloc[0]
+    assert new.entry_no == reg.entry_no.max() + 1 and new.status == "active"
+    card = once[(once.dataset == "creditcard") & (once.version != "v_new")]
+    assert (card.status == "superseded").all()
+    other = once[once.dataset != "creditcard"].merge(reg, on="entry_no", suffixes=("", "_before"))
+    assert len(other) == (reg.dataset != "creditcard").sum()
+    assert (other.status.fillna("") == other.status_before.fillna("")).all()
+    # Writing an existing version replaces it in place.
+    again = dict(entry, version=reg[reg.dataset == "creditcard"].iloc[0].version)
+    twice = registry.register_model_version(spark, base, again).toPandas()
+    assert len(twice) == len(reg)
+    row = twice[twice.version == again["version"]].iloc[0]
+    assert row.entry_no == reg[reg.dataset == "creditcard"].iloc[0].entry_no and row.status == "active"

@@ -141,9 +141,9 @@ def attribution_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attribution_drift_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch: change of each monitored feature's mean absolute attribution against the baseline."""
-    events = I.card_events(spark, base_dir)
+    events = I.card_events(spark, base_dir).where(ML.complete_rows(FEATURES))
     sizes = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= S.MIN_BATCH_ROWS)
-    complete = events.where(ML.complete_rows(FEATURES)).join(sizes.select("batch_id"), "batch_id", "left_semi")
+    complete = events.join(sizes.select("batch_id"), "batch_id", "left_semi")
     sample = SM.sample_n_per_group(complete, ["batch_id"], SHAP_BATCH_SAMPLE, "event_id")
     attr = TS.attributions(sample, FEATURES, forest_trees(spark, base_dir), ["batch_id", "event_id"])
     cur = TS.mean_abs_attribution(attr, ["batch_id"]).where(F.col("feature").isin(S.MONITORED_FEATURES))

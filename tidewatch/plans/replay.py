@@ -30,8 +30,9 @@ def replay_events(history: DataFrame, sigma: dict, start: datetime, phase_second
     ranks = distinct_value_ranks(history.select(F.lit(0).alias("_g"), F.col("row_no").cast("double").alias("value")),
                                  ["_g"], "value").select(F.col("value").alias("_rv"), (F.col("cum_lt")).alias("k"))
     rows = history.join(ranks, F.col("row_no").cast("double") == F.col("_rv")).drop("_rv")
-    offset_s = F.col("k") * F.lit(EVENT_SPACING_S)
-    phase_idx = F.pmod(F.floor(offset_s / F.lit(float(phase_seconds))), F.lit(3))
+    # floor(k * 0.1 / P) computed as floor(k / (10 P)) so no rounding of k * 0.1 can shift a phase.
+    per_phase = float(phase_seconds) / EVENT_SPACING_S
+    phase_idx = F.pmod(F.floor(F.col("k") / F.lit(round(per_phase, 9))), F.lit(3))
     phase = F.when(phase_idx == 0, F.lit(PHASES[0])).when(phase_idx == 1, F.lit(PHASES[1])).otherwise(F.lit(PHASES[2]))
     rows = rows.withColumn("phase", phase)
     drifted = INJ.card_phase_features(rows, F.col("phase"), sigma, seed)

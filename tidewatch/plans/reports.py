@@ -246,3 +246,35 @@ SELECT (SELECT COUNT(DISTINCT batch_id) FROM drift_log) AS batches,
        (SELECT COUNT(*) FROM retrain_log) AS retrains,
        (SELECT COUNT(*) FROM retrain_log WHERE status = 'SUCCESS') AS promotions
 """
+
+ATTRIBUTION_COMPARISON_SQL = """
+WITH l AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY feature
+                                       ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ) DESC, window_end DESC) AS rn
+           FROM attribution_log),
+b AS (SELECT feature, baseline_shap FROM l WHERE rn = 1),
+t AS (SELECT feature, batch_shap FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY feature
+                                       ORDER BY TRY_CAST(window_end AS TIMESTAMPTZ) DESC, window_end DESC) AS rn
+                                       FROM attribution_log
+                                       WHERE batch_id = (SELECT MAX(batch_id) FROM attribution_log)) WHERE rn = 1)
+SELECT b.feature, b.baseline_shap, COALESCE(t.batch_shap, 0.0) AS latest_shap,
+       COALESCE(t.batch_shap, 0.0) - b.baseline_shap AS change
+FROM b LEFT JOIN t ON t.feature = b.feature
+"""
+
+AUDIT_TAIL_SQL = """
+WITH a AS (SELECT DISTINCT * FROM alert_log),
+r AS (SELECT DISTINCT * FROM retrain_log),
+ar AS (SELECT *, TRY_CAST(logged_at AS TIMESTAMPTZ) AS t FROM a),
+rr AS (SELECT *, TRY_CAST(logged_at AS TIMESTAMPTZ) AS t FROM r)
+SELECT * FROM (
+  SELECT 'alert' AS kind, CAST(ROW_NUMBER() OVER (ORDER BY t DESC NULLS LAST, batch_id DESC, feature) AS INTEGER) AS rank,
+         t AS logged_at, feature, batch_id, psi_score, CAST(NULL AS VARCHAR) AS status,
+         CAST(NULL AS DOUBLE) AS f1_recovery_delta
+  FROM ar) WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'retrain' AS kind, CAST(ROW_NUMBER() OVER (ORDER BY t DESC NULLS LAST, status) AS INTEGER) AS rank,
+         t AS logged_at, CAST(NULL AS VARCHAR) AS feature, CAST(NULL AS BIGINT) AS batch_id,
+         CAST(NULL AS DOUBLE) AS psi_score, status, f1_recovery_delta
+  FROM rr) WHERE rank <= 3
+"""
