@@ -119,12 +119,19 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
     and small groups, the exact D is computed in memory per group instead.
     """
     m = reference.groupBy("feature").agg(F.count(F.lit(1)).alias("n_reference"))
-    if not approx_points and small_reference and small_group:
-        m_rows = m.collect()
+    if small_reference and small_group:
         n = values.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("n_values"))
         largest = n.agg(F.max("n_values")).first()[0] or 0
-        if sum(r.n_reference for r in m_rows) <= small_reference and largest <= small_group:
-            return _ks_in_memory(values, reference, keys, n, m)
+        if approx_points:
+            # The sketch grid (approx_points values per feature) stands in for the reference.
+            grid = _reference_grid(reference, approx_points, approx_accuracy)
+            cdf_ref = grid.select("feature", F.explode(F.array_repeat("value", F.col("rc").cast("int"))).alias("value"))
+            ref_size = approx_points * grid.select("feature").distinct().count()
+        else:
+            cdf_ref = reference
+            ref_size = sum(r.n_reference for r in m.collect())
+        if ref_size <= small_reference and largest <= small_group:
+            return _ks_in_memory(values, cdf_ref, keys, n, m)
     if approx_points:
         ref_counts = _reference_grid(reference, approx_points, approx_accuracy)
     else:
