@@ -9,6 +9,7 @@ from tidewatch import spec as S
 from tidewatch.operators import drift as D
 from tidewatch.operators import profile as P
 from tidewatch.plans import inputs as I
+from tidewatch.sources.feed import FEED_EVENTS_SQL_CTE
 from tidewatch.session import checkpoint_root
 
 
@@ -66,3 +67,74 @@ def numeric_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.numeric_drift_report(
         events, I.card_event_values(events), I.card_profile(spark, base_dir),
         I.card_history_values(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect): the baseline bins, PSI and KS stated directly.
+_MONITORED_HISTORY_SQL = """
+hv AS (SELECT * FROM (
+         SELECT 'V14' AS feature, v14 AS value FROM card_history UNION ALL
+         SELECT 'V4', v4 FROM card_history UNION ALL SELECT 'V12', v12 FROM card_history UNION ALL
+         SELECT 'V10', v10 FROM card_history UNION ALL SELECT 'V11', v11 FROM card_history)
+       WHERE value IS NOT NULL AND NOT isnan(value)),
+raw AS (SELECT feature, quantile_cont(value, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS q
+        FROM hv GROUP BY feature),
+rep AS (SELECT feature, list_reduce(list_transform(q, lambda x: [x]),
+                lambda acc, x: list_concat(acc, [CASE WHEN x[1] <= acc[-1] THEN acc[-1] + 0.00001 ELSE x[1] END])) AS e
+        FROM raw),
+edges AS (SELECT feature, list_transform(e, lambda x: CAST(ROUND(CAST(x AS DECIMAL(38, 20)), 6) AS DOUBLE)) AS e FROM rep),
+hb AS (SELECT hv.feature, len(list_filter(edges.e[2:10], lambda b: b <= hv.value)) AS bin
+       FROM hv JOIN edges ON edges.feature = hv.feature),
+hn AS (SELECT feature, COUNT(*) AS n FROM hv GROUP BY feature),
+shares AS (SELECT f.feature, g.bin, CAST(ROUND(CAST(COUNT(hb.bin) / ANY_VALUE(hn.n) AS DECIMAL(38, 20)), 6) AS DOUBLE) AS share
+           FROM hn f CROSS JOIN range(10) g(bin)
+           LEFT JOIN hb ON hb.feature = f.feature AND hb.bin = g.bin
+           JOIN hn ON hn.feature = f.feature
+           GROUP BY f.feature, g.bin)
+"""
+
+_BATCH_VALUES_SQL = """
+bv AS (SELECT * FROM (
+         SELECT batch_id, 'V14' AS feature, TRY_CAST(json_extract_string(j, '$.features.V14') AS DOUBLE) AS value FROM card
+         UNION ALL SELECT batch_id, 'V4', TRY_CAST(json_extract_string(j, '$.features.V4') AS DOUBLE) FROM card
+         UNION ALL SELECT batch_id, 'V12', TRY_CAST(json_extract_string(j, '$.features.V12') AS DOUBLE) FROM card
+         UNION ALL SELECT batch_id, 'V10', TRY_CAST(json_extract_string(j, '$.features.V10') AS DOUBLE) FROM card
+         UNION ALL SELECT batch_id, 'V11', TRY_CAST(json_extract_string(j, '$.features.V11') AS DOUBLE) FROM card)
+       WHERE value IS NOT NULL AND NOT isnan(value))
+"""
+
+NUMERIC_PSI_BY_BATCH_SQL = "WITH " + FEED_EVENTS_SQL_CTE + "," + _MONITORED_HISTORY_SQL + "," + _BATCH_VALUES_SQL + """,
+bb AS (SELECT bv.batch_id, bv.feature, len(list_filter(edges.e[2:10], lambda b: b <= bv.value)) AS bin
+       FROM bv JOIN edges ON edges.feature = bv.feature),
+bn AS (SELECT batch_id, feature, COUNT(*) AS n FROM bv GROUP BY batch_id, feature),
+cells AS (SELECT bn.batch_id, bn.feature, bn.n, s.bin, s.share,
+                 (SELECT COUNT(*) FROM bb WHERE bb.batch_id = bn.batch_id AND bb.feature = bn.feature
+                                         AND bb.bin = s.bin) AS c
+          FROM bn JOIN shares s ON s.feature = bn.feature)
+SELECT batch_id, feature, ANY_VALUE(n) AS n_values,
+       SUM((GREATEST(c / n, 0.000001) - GREATEST(share, 0.000001))
+           * LN(GREATEST(c / n, 0.000001) / GREATEST(share, 0.000001))) AS psi
+FROM cells GROUP BY batch_id, feature
+"""
+
+KS_TEST_BY_BATCH_SQL = "WITH " + FEED_EVENTS_SQL_CTE + "," + _MONITORED_HISTORY_SQL + "," + _BATCH_VALUES_SQL + """,
+bn AS (SELECT batch_id, feature, COUNT(*) AS n FROM bv GROUP BY batch_id, feature),
+pts AS (SELECT bn.batch_id, bn.feature, bn.n, hn.n AS m, u.value, u.b, u.r
+        FROM bn JOIN hn ON hn.feature = bn.feature
+        JOIN (SELECT batch_id, feature, value, 1 AS b, 0 AS r FROM bv
+              UNION ALL
+              SELECT b2.batch_id, hv.feature, hv.value, 0, 1 FROM hv JOIN bn b2 ON b2.feature = hv.feature) u
+          ON u.batch_id = bn.batch_id AND u.feature = bn.feature),
+cdf AS (SELECT batch_id, feature, n, m,
+               SUM(b) OVER w / n AS fb, SUM(r) OVER w / m AS fr
+        FROM pts WINDOW w AS (PARTITION BY batch_id, feature ORDER BY value
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+d AS (SELECT batch_id, feature, ANY_VALUE(n) AS n, ANY_VALUE(m) AS m, MAX(ABS(fb - fr)) AS d
+      FROM cdf GROUP BY batch_id, feature),
+lam AS (SELECT *, d * SQRT(n * m / (n + m)) AS l FROM d),
+p AS (SELECT batch_id, feature, n, m, d, l,
+             2 * SUM(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END * EXP(-2 * k * k * l * l)) AS s
+      FROM lam CROSS JOIN range(1, 101) t(k) GROUP BY batch_id, feature, n, m, d, l)
+SELECT batch_id, feature, n AS n_values, m AS n_reference, d AS ks_stat,
+       CASE WHEN l < 0.2 THEN 1.0 ELSE LEAST(GREATEST(s, 0.0), 1.0) END AS ks_pvalue
+FROM p
+"""

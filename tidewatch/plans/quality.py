@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators import metrics as M
 from tidewatch.plans import inputs as I
+from tidewatch.sources.feed import FEED_EVENTS_SQL_CTE
 
 
 def batch_model_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,3 +28,23 @@ def roc_pr_by_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC AUC per batch from scores on a fixed 100,000-bucket grid."""
     return M.approx_roc_auc(I.card_events(spark, base_dir), ["batch_id"], "true_label", "predicted_probability")
+
+
+BATCH_MODEL_PERFORMANCE_SQL = "WITH " + FEED_EVENTS_SQL_CTE + r""",
+sizes AS (SELECT batch_id FROM card GROUP BY batch_id HAVING COUNT(*) >= 10),
+l AS (SELECT c.batch_id, TRIM(json_extract_string(j, '$.model_version'), ' ') AS model_version,
+             CAST(json_extract(j, '$.true_label') AS INTEGER) AS y,
+             CAST(json_extract(j, '$.predicted_label') AS INTEGER) AS p
+      FROM card c JOIN sizes s ON s.batch_id = c.batch_id),
+m AS (SELECT batch_id, model_version,
+             COUNT(*) FILTER (WHERE y = 1 AND p = 1) AS tp, COUNT(*) FILTER (WHERE y <> 1 AND p = 1) AS fp,
+             COUNT(*) FILTER (WHERE y = 1 AND p <> 1) AS fn, COUNT(*) FILTER (WHERE y <> 1 AND p <> 1) AS tn
+      FROM l WHERE y IS NOT NULL AND p IS NOT NULL GROUP BY batch_id, model_version),
+f AS (SELECT *, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1p,
+             CASE WHEN 2 * tn + fn + fp = 0 THEN 0.0 ELSE 2.0 * tn / (2 * tn + fn + fp) END AS f1n,
+             (tp + fn + fp > 0)::INT AS h1, (tn + fp + fn > 0)::INT AS h0
+      FROM m)
+SELECT batch_id, model_version, tp + fp + fn + tn AS record_count, f1p AS fraud_f1,
+       (f1p * h1 + f1n * h0) / (h1 + h0) AS macro_f1, (tp + tn) / (tp + fp + fn + tn) AS accuracy
+FROM f
+"""

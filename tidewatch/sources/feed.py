@@ -208,3 +208,59 @@ def delivery_counts(feed: DataFrame) -> DataFrame:
                 F.col("_k.msg_partition").alias("kept_partition"),
                 F.col("_k.msg_offset").alias("kept_offset"))
     )
+
+
+# Reference SQL (DuckDB dialect): the feed records that parse as JSON objects
+# (NaN tokens quoted first, since DuckDB's JSON reader rejects them) and the
+# card and bank events, one per event id from the earliest record. Query
+# reference SQL starts with ``WITH`` + this text.
+FEED_EVENTS_SQL_CTE = r"""
+recs AS (
+  SELECT *, regexp_replace(payload, '([:\[,]\s*)(-?)NaN(\s*[,}\]])', '\1"\2NaN"\3', 'g') AS j
+  FROM inference_feed),
+usable AS (SELECT * FROM recs WHERE CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END),
+dataset_events AS (
+  SELECT * FROM (
+    SELECT json_extract_string(j, '$.event_id') AS event_id, json_extract_string(j, '$.dataset') AS dataset,
+           msg_ts, msg_partition, msg_offset, j,
+           CAST(FLOOR(epoch_us(msg_ts - TIMESTAMPTZ '2026-11-02 00:00:00+00') / 3600000000.0) AS BIGINT) AS batch_id,
+           ROW_NUMBER() OVER (PARTITION BY json_extract_string(j, '$.event_id')
+                              ORDER BY msg_ts, msg_partition, msg_offset) AS rn
+    FROM usable
+    WHERE json_extract_string(j, '$.event_id') IS NOT NULL
+      AND json_extract_string(j, '$.dataset') IN ('creditcard', 'bank_marketing'))
+  WHERE rn = 1),
+card AS (SELECT * FROM dataset_events WHERE dataset = 'creditcard'),
+bank AS (SELECT * FROM dataset_events WHERE dataset = 'bank_marketing')
+"""
+
+QUARANTINE_FEED_RECORDS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,
+                  regexp_replace(payload, '([:\[,]\s*)(-?)NaN(\s*[,}\]])', '\1"\2NaN"\3', 'g') AS j
+           FROM inference_feed),
+c AS (SELECT *, CASE WHEN regexp_matches(payload, '^\s*$') THEN 'empty'
+                     WHEN NOT json_valid(j) THEN 'not_json'
+                     WHEN json_type(j) <> 'OBJECT' THEN 'not_json'
+                     WHEN json_extract_string(j, '$.event_id') IS NULL THEN 'no_event_id'
+                     WHEN COALESCE(json_extract_string(j, '$.dataset'), '') NOT IN ('creditcard', 'bank_marketing')
+                          THEN 'unknown_dataset' END AS reason
+      FROM r)
+SELECT msg_partition, msg_offset, msg_ts, reason, CAST(length(payload) AS INTEGER) AS payload_chars
+FROM c WHERE reason IS NOT NULL
+"""
+
+DEDUP_INFERENCE_EVENTS_SQL = r"""
+WITH r AS (SELECT *, regexp_replace(payload, '([:\[,]\s*)(-?)NaN(\s*[,}\]])', '\1"\2NaN"\3', 'g') AS j
+           FROM inference_feed),
+e AS (SELECT json_extract_string(j, '$.event_id') AS event_id, topic, msg_partition, msg_offset, msg_ts
+      FROM r WHERE CASE WHEN json_valid(j) AND json_type(j) = 'OBJECT'
+                        THEN json_extract_string(j, '$.event_id') IS NOT NULL ELSE false END),
+k AS (SELECT event_id, arg_min(msg_partition, (msg_ts, msg_partition, msg_offset)) AS kept_partition,
+             arg_min(msg_offset, (msg_ts, msg_partition, msg_offset)) AS kept_offset
+      FROM e GROUP BY event_id)
+SELECT e.event_id, COUNT(DISTINCT (e.topic, e.msg_partition, e.msg_offset)) AS deliveries,
+       COUNT(*) - COUNT(DISTINCT (e.topic, e.msg_partition, e.msg_offset)) AS archive_copies,
+       MIN(e.msg_ts) AS first_msg_ts, MAX(e.msg_ts) AS last_msg_ts,
+       ANY_VALUE(k.kept_partition) AS kept_partition, ANY_VALUE(k.kept_offset) AS kept_offset
+FROM e JOIN k ON k.event_id = e.event_id GROUP BY e.event_id
+"""
