@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch import spec as S
 from tidewatch.operators import profile as P
 from tidewatch.sources import feed as FD
+from tidewatch.session import checkpoint_root
 from tidewatch.sources.tables import read_table
 
 
@@ -20,6 +21,16 @@ def bank_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return FD.bank_events(read_table(spark, base_dir, "inference_feed"))
 
 
+def parsed_once(events: DataFrame, columns: list) -> DataFrame:
+    """The ``columns`` of parsed events, checkpointed to the shared checkpoint folder.
+
+    Jobs whose plan reads the events in several branches (sizes, values,
+    totals) would otherwise parse the JSON payloads once per branch.
+    """
+    checkpoint_root(events.sparkSession)
+    return events.select(*columns).checkpoint(eager=True)
+
+
 def monitored_history_columns(monitored=None) -> dict:
     return {f: S.history_column(f) for f in (monitored or S.MONITORED_FEATURES)}
 

@@ -11,7 +11,9 @@ from tidewatch.sources.feed import FEED_EVENTS_SQL_CTE
 
 def batch_model_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraud-class F1, macro F1 and accuracy per batch and model version."""
-    return M.batch_performance(I.card_events(spark, base_dir))
+    events = I.parsed_once(I.card_events(spark, base_dir),
+                           ["batch_id", "model_version", "true_label", "predicted_label"])
+    return M.batch_performance(events)
 
 
 def classification_report_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,8 +23,9 @@ def classification_report_by_version(spark: SparkSession, base_dir: str) -> Data
 
 def roc_pr_by_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC AUC and step-wise average precision of the served probabilities per model version."""
-    return M.ranking_quality(I.card_events(spark, base_dir), ["model_version"], "true_label",
-                             "predicted_probability")
+    events = I.parsed_once(I.card_events(spark, base_dir),
+                           ["model_version", "true_label", "predicted_probability"])
+    return M.ranking_quality(events, ["model_version"], "true_label", "predicted_probability")
 
 
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
