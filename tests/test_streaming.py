@@ -52,3 +52,30 @@ def test_stream_restart_matches_batch(spark, sf_small):
     derived = ST.alerts_of(spark, paths).select("feature", "batch_id", "psi_score")
     assert derived.exceptAll(batch_alerts.select("feature", "batch_id", "psi_score")).count() == 0
     assert batch_alerts.select("feature", "batch_id", "psi_score").exceptAll(derived).count() == 0
+
+
+def test_monitor_picks_up_new_registry_versions(spark, sf_small):
+    """A version registered between two runs tags only the later events."""
+    from tidewatch.operators import registry as R
+    src = tempfile.mkdtemp(prefix="feed-reg-")
+    root = tempfile.mkdtemp(prefix="monitor-reg-")
+    reg_path = os.path.join(root, "registry")
+    table = pq.read_table(os.path.join(sf_small, "inference_feed.parquet")).sort_by("msg_ts")
+    half = table.num_rows // 2
+    reg = R.normalize(read_table(spark, sf_small, "model_registry"))
+    reg.write.mode("overwrite").parquet(reg_path)
+    paths = MON.MonitorPaths(root)
+    cfg = MON.MonitorConfig(compute_metrics=False, registry_path=reg_path)
+    pq.write_table(table.slice(0, half), os.path.join(src, "part-0.parquet"))
+    MON.run_monitor(spark, src, paths, cfg)
+    cut = table.slice(half, 1).column("msg_ts")[0].as_py()
+    promoted = R.upsert(spark.read.parquet(reg_path), {"dataset": "creditcard", "version": "v_promoted",
+                                                       "registered_at": cut.isoformat()})
+    promoted.write.mode("overwrite").parquet(reg_path + "_next")
+    spark.read.parquet(reg_path + "_next").write.mode("overwrite").parquet(reg_path)
+    pq.write_table(table.slice(half, table.num_rows - half), os.path.join(src, "part-1.parquet"))
+    MON.run_monitor(spark, src, paths, cfg)
+    lake = spark.read.parquet(paths.lake)
+    tagged = lake.where(F.col("registry_version") == "v_promoted")
+    assert tagged.count() > 0
+    assert tagged.where(F.col("epoch") == 0).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import spec as S
 from tidewatch.operators import alerts as A
-from tidewatch.sources.tables import read_table
+from tidewatch.sources.tables import read_table, read_table_or_empty
 
 
 def _t(c: str = "window_end") -> Column:
@@ -26,6 +26,9 @@ def _latest(df: DataFrame, keys: list, time_col: str = "window_end") -> DataFram
 
 
 def _log(spark, base_dir, name):
+    # Audit logs (alerts, retraining) may not exist yet: they read as empty.
+    if name in ("alert_log", "retrain_log"):
+        return read_table_or_empty(spark, base_dir, name)
     return read_table(spark, base_dir, name)
 
 

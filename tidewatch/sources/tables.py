@@ -57,3 +57,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
+
+
+def read_table_or_empty(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but a log that was never written reads as an empty table."""
+    from tidewatch.streaming.lake import exists, is_file
+    path = table_path(base_dir, name)
+    if is_file(spark, path) or exists(spark, path):
+        return read_table(spark, base_dir, name)
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
+             columns: list | None = None) -> DataFrame:
+    """A labelled table from CSV files with a header; ``,`` or ``;`` separated.
+
+    With a schema no inference pass runs; ``columns`` keeps only those
+    columns (the scan then reads nothing else).
+    """
+    reader = spark.read.option("header", "true").option("sep", sep)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    return df.select(*columns) if columns else df
