@@ -179,7 +179,7 @@ def retrain_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("copies").cast("int").alias("weight"))
 
 
-def _eval_set(spark: SparkSession, base_dir: str) -> DataFrame:
+def eval_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """The drifted evaluation set with model feature names, written once to the model store."""
     path = f"{store_dir(spark, base_dir)}/drifted_eval_set"
     if not L.exists(spark, path):
@@ -207,7 +207,7 @@ def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
     weighted = ML.balanced_weight(corpus, "label", "weight", base="copies")
     cand = ML.forest(FEATURES, depth=RETRAIN_DEPTH).fit(weighted)
     ML.save(cand, f"{store}/candidate")
-    ev = _eval_set(spark, base_dir)
+    ev = eval_set(spark, base_dir)
     old, new = _f1(prod, ev).f1, _f1(cand, ev).f1
     ok = new >= old - PROMOTION_TOLERANCE
     n_train = corpus.select(F.sum("copies")).first()[0]
@@ -238,7 +238,7 @@ def compare_candidate_models(spark: SparkSession, base_dir: str) -> DataFrame:
     if not L.exists(spark, f"{store}/candidate"):
         retrain_and_promote(spark, base_dir).collect()
     cand = ML.load(f"{store}/candidate")
-    ev = _eval_set(spark, base_dir)
+    ev = eval_set(spark, base_dir)
 
     def metrics(model, name):
         s = ML.score(model, ev, FEATURES).withColumn("_k", F.lit(name))
