@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +60,84 @@ def seeded_normal(seed: int, mean: float, sd: float, *keys: Column) -> Column:
     u2 = seeded_uniform(seed, F.lit("n2"), *keys)
     z = F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * 3.141592653589793 * u2)
     return F.lit(mean) + F.lit(sd) * z
+
+
+def ks_exact_pvalue_numpy(d: float, n: int, m: int) -> float:
+    """Exact two-sided P(D >= d) for samples of sizes n and m without ties.
+
+    Counts the monotone lattice paths from (0, 0) to (n, m) that stay
+    strictly inside the band |i/n - j/m| < d, row by row: inside the band
+    the cells of a row form one interval, so each row is a cumulative sum
+    of the previous row over that interval. Rows are rescaled to stay in
+    floating range and the scale is carried as a logarithm. Accurate to
+    about 1e-15 absolute (smaller p-values come out as 0).
+    """
+    import math
+
+    import numpy as np
+    if n <= 0 or m <= 0:
+        return 1.0
+    # A lattice point is inside when |i m - j n| < d n m; with integer
+    # |i m - j n| that is |i m - j n| < ceil(d n m), up to float error in d.
+    dnm = d * n * m
+    c = math.ceil(dnm - 1e-9 * max(1.0, dnm))
+    if c <= 0:
+        return 1.0
+    row = np.zeros(m + 1)
+    log_scale = 0.0
+    j = np.arange(m + 1)
+    for i in range(n + 1):
+        inside = np.abs(i * m - j * n) < c
+        if i == 0:
+            row = np.where(inside, 1.0, 0.0)
+            # Cells after a blocked cell cannot be reached along row 0.
+            blocked = np.cumsum(~inside) > 0
+            row[blocked] = 0.0
+        else:
+            row = np.where(inside, row, 0.0)
+            lo = int(np.argmax(inside)) if inside.any() else m + 1
+            hi = m + 1 - int(np.argmax(inside[::-1])) if inside.any() else 0
+            new = np.zeros(m + 1)
+            new[lo:hi] = np.cumsum(row[lo:hi])
+            row = new
+        top = row.max()
+        if top <= 0:
+            return 1.0
+        row /= top
+        log_scale += math.log(top)
+    log_inside = math.log(row[m]) + log_scale if row[m] > 0 else -math.inf
+    log_total = math.lgamma(n + m + 1) - math.lgamma(n + 1) - math.lgamma(m + 1)
+    p = 1.0 - math.exp(log_inside - log_total)
+    return min(1.0, max(0.0, p))
+
+
+EXACT_KS_LIMIT = 10_000
+
+
+def ks_exact_pvalue(d: Column, n: Column, m: Column, limit: int = EXACT_KS_LIMIT) -> Column:
+    """Exact two-sided KS p-value on aggregated rows (one per group); null above ``limit`` values."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("double")
+    def exact(ds: pd.Series, ns: pd.Series, ms: pd.Series) -> pd.Series:
+        out = []
+        for dv, nv, mv in zip(ds, ns, ms):
+            if pd.isna(dv) or max(int(nv), int(mv)) > limit:
+                out.append(None)
+            else:
+                out.append(ks_exact_pvalue_numpy(float(dv), int(nv), int(mv)))
+        return pd.Series(out, dtype="float64")
+
+    return exact(d, n.cast("long"), m.cast("long"))
+
+
+def ks_pvalue(d: Column, n: Column, m: Column, method: str = "asymptotic") -> Column:
+    """KS p-value by ``method``: 'asymptotic', 'exact', or 'auto' (exact up to 10,000 values per sample)."""
+    if method == "asymptotic":
+        return ks_asymptotic_pvalue(d, n, m)
+    exact = ks_exact_pvalue(d, n, m)
+    if method == "exact":
+        return exact
+    if method == "auto":
+        return F.coalesce(exact, ks_asymptotic_pvalue(d, n, m))
+    raise ValueError(f"unknown KS p-value method: {method}")

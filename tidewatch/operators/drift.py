@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import spec as S
-from tidewatch.functions.stats import chi2_upper_tail, ks_asymptotic_pvalue
+from tidewatch.functions.stats import chi2_upper_tail, ks_pvalue
 from tidewatch.operators.ecdf import DEFAULT_BUCKETS, bucket_bounds, bucketize, prefix_counts
 from tidewatch.operators.profile import N_BINS, bin_counts, bin_index
 
@@ -63,7 +63,8 @@ SMALL_KS_REFERENCE = 2_000_000
 SMALL_KS_GROUP = 1_000_000
 
 
-def _ks_in_memory(values: DataFrame, reference: DataFrame, keys: list, n: DataFrame, m: DataFrame) -> DataFrame:
+def _ks_in_memory(values: DataFrame, reference: DataFrame, keys: list, n: DataFrame, m: DataFrame,
+                  pvalue: str = "asymptotic") -> DataFrame:
     """Exact D per (keys, feature) with NumPy inside a grouped pandas UDF; sizes checked by the caller."""
     import numpy as np
     import pandas as pd
@@ -93,13 +94,13 @@ def _ks_in_memory(values: DataFrame, reference: DataFrame, keys: list, n: DataFr
     out = d.join(n, [*keys, "feature"]).join(F.broadcast(m), "feature")
     return out.select(
         *keys, "feature", "n_values", "n_reference", "ks_stat",
-        ks_asymptotic_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference")).alias("ks_pvalue"))
+        ks_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference"), pvalue).alias("ks_pvalue"))
 
 
 def ks_test(values: DataFrame, reference: DataFrame, keys: list,
             buckets: int = DEFAULT_BUCKETS, approx_points: int | None = None,
             approx_accuracy: int = 100_000, small_reference: int = SMALL_KS_REFERENCE,
-            small_group: int = SMALL_KS_GROUP) -> DataFrame:
+            small_group: int = SMALL_KS_GROUP, pvalue: str = "asymptotic") -> DataFrame:
     """Two-sample KS distance and asymptotic p-value of each (keys, feature) against the reference.
 
     ``values`` is (keys..., feature, value); ``reference`` is (feature, value);
@@ -117,6 +118,10 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
 
     When the counts (needed for the p-value anyway) show a small reference
     and small groups, the exact D is computed in memory per group instead.
+
+    ``pvalue`` is 'asymptotic' (default), 'exact' or 'auto' (exact while both
+    samples have at most 10,000 values); the exact tail runs once per
+    aggregated (keys, feature) row.
     """
     m = reference.groupBy("feature").agg(F.count(F.lit(1)).alias("n_reference"))
     if small_reference and small_group:
@@ -131,7 +136,7 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
             cdf_ref = reference
             ref_size = sum(r.n_reference for r in m.collect())
         if ref_size <= small_reference and largest <= small_group:
-            return _ks_in_memory(values, cdf_ref, keys, n, m)
+            return _ks_in_memory(values, cdf_ref, keys, n, m, pvalue)
     if approx_points:
         ref_counts = _reference_grid(reference, approx_points, approx_accuracy)
     else:
@@ -168,7 +173,7 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
     out = d.join(n, [*keys, "feature"]).join(F.broadcast(m), "feature")
     return out.select(
         *keys, "feature", "n_values", "n_reference", "ks_stat",
-        ks_asymptotic_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference")).alias("ks_pvalue"),
+        ks_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference"), pvalue).alias("ks_pvalue"),
     )
 
 
