@@ -76,16 +76,28 @@ hv AS (SELECT * FROM (
          SELECT 'V4', v4 FROM card_history UNION ALL SELECT 'V12', v12 FROM card_history UNION ALL
          SELECT 'V10', v10 FROM card_history UNION ALL SELECT 'V11', v11 FROM card_history)
        WHERE value IS NOT NULL AND NOT isnan(value)),
-raw AS (SELECT feature, quantile_cont(value, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS q
-        FROM hv GROUP BY feature),
+ranked AS (SELECT feature, value, ROW_NUMBER() OVER (PARTITION BY feature ORDER BY value) - 1 AS r,
+                  COUNT(*) OVER (PARTITION BY feature) AS n FROM hv),
+targets AS (SELECT f.feature, g.p, CAST(g.p AS DOUBLE) * (f.n - 1) AS h
+            FROM (SELECT DISTINCT feature, n FROM ranked) f
+            CROSS JOIN (SELECT unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS p) g),
+picks AS (SELECT t.feature, t.p, t.h - FLOOR(t.h) AS fr, lo.value AS vlo, hi.value AS vhi
+          FROM targets t
+          JOIN ranked lo ON lo.feature = t.feature AND lo.r = FLOOR(t.h)
+          JOIN ranked hi ON hi.feature = t.feature AND hi.r = CEIL(t.h)),
+raw AS (SELECT feature,
+               list(CASE WHEN fr = 0 THEN vlo
+                         WHEN fr >= 0.5 THEN vhi - (vhi - vlo) * (1 - fr)
+                         ELSE vlo + (vhi - vlo) * fr END ORDER BY p) AS q
+        FROM picks GROUP BY feature),
 rep AS (SELECT feature, list_reduce(list_transform(q, lambda x: [x]),
                 lambda acc, x: list_concat(acc, [CASE WHEN x[1] <= acc[-1] THEN acc[-1] + 0.00001 ELSE x[1] END])) AS e
         FROM raw),
-edges AS (SELECT feature, list_transform(e, lambda x: CAST(ROUND(CAST(x AS DECIMAL(38, 20)), 6) AS DOUBLE)) AS e FROM rep),
+edges AS (SELECT feature, list_transform(e, lambda x: CAST(ROUND(CAST(printf('%.20f', x) AS DECIMAL(38, 20)), 6) AS DOUBLE)) AS e FROM rep),
 hb AS (SELECT hv.feature, len(list_filter(edges.e[2:10], lambda b: b <= hv.value)) AS bin
        FROM hv JOIN edges ON edges.feature = hv.feature),
 hn AS (SELECT feature, COUNT(*) AS n FROM hv GROUP BY feature),
-shares AS (SELECT f.feature, g.bin, CAST(ROUND(CAST(COUNT(hb.bin) / ANY_VALUE(hn.n) AS DECIMAL(38, 20)), 6) AS DOUBLE) AS share
+shares AS (SELECT f.feature, g.bin, CAST(ROUND(CAST(printf('%.20f', COUNT(hb.bin) / ANY_VALUE(hn.n)) AS DECIMAL(38, 20)), 6) AS DOUBLE) AS share
            FROM hn f CROSS JOIN range(10) g(bin)
            LEFT JOIN hb ON hb.feature = f.feature AND hb.bin = g.bin
            JOIN hn ON hn.feature = f.feature
@@ -138,3 +150,27 @@ SELECT batch_id, feature, n AS n_values, m AS n_reference, d AS ks_stat,
        CASE WHEN l < 0.2 THEN 1.0 ELSE LEAST(GREATEST(s, 0.0), 1.0) END AS ks_pvalue
 FROM p
 """
+
+PROFILE_CARD_BASELINE_SQL = "WITH " + _MONITORED_HISTORY_SQL + """
+SELECT e.feature, hn.n AS n_values, e.e AS bin_edges,
+       (SELECT list(share ORDER BY bin) FROM shares s WHERE s.feature = e.feature) AS expected_proportions,
+       CAST(ROUND(CAST(printf('%.20f', MIN(hv.value)) AS DECIMAL(38, 20)), 6) AS DOUBLE) AS min_val,
+       CAST(ROUND(CAST(printf('%.20f', MAX(hv.value)) AS DECIMAL(38, 20)), 6) AS DOUBLE) AS max_val,
+       CAST(ROUND(CAST(printf('%.20f', AVG(hv.value)) AS DECIMAL(38, 20)), 6) AS DOUBLE) AS mean,
+       CAST(ROUND(CAST(printf('%.20f', STDDEV_POP(hv.value)) AS DECIMAL(38, 20)), 6) AS DOUBLE) AS std
+FROM edges e JOIN hn ON hn.feature = e.feature JOIN hv ON hv.feature = e.feature
+GROUP BY e.feature, hn.n, e.e
+"""
+
+NUMERIC_DRIFT_REPORT_SQL = """
+WITH psi AS (""" + NUMERIC_PSI_BY_BATCH_SQL + """),
+ks AS (""" + KS_TEST_BY_BATCH_SQL + """),
+sizes AS (""" + "WITH " + FEED_EVENTS_SQL_CTE + """ SELECT batch_id, COUNT(*) AS record_count FROM card GROUP BY batch_id)
+SELECT p.batch_id, s.record_count, p.feature, p.psi, k.ks_stat, k.ks_pvalue,
+       p.psi >= 0.25 AND k.ks_pvalue < 0.05 AS is_drift,
+       CASE WHEN p.psi >= 0.25 AND k.ks_pvalue < 0.05 THEN 'CRITICAL DRIFT'
+            WHEN p.psi >= 0.10 THEN 'MODERATE' ELSE 'STABLE' END AS status
+FROM psi p JOIN ks k ON k.batch_id = p.batch_id AND k.feature = p.feature
+JOIN sizes s ON s.batch_id = p.batch_id
+WHERE s.record_count >= 10 AND p.n_values >= 10
+"""

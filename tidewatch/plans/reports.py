@@ -172,7 +172,7 @@ g AS (SELECT *, SUM(CASE WHEN is_drift THEN 0 ELSE 1 END)
                 OVER (PARTITION BY feature ORDER BY t, batch_id ROWS UNBOUNDED PRECEDING) AS run
       FROM r),
 p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY feature, run ORDER BY t, batch_id) AS pos FROM g WHERE is_drift)
-SELECT feature, window_end, batch_id, CAST(ROUND(CAST(psi AS DECIMAL(38, 20)), 4) AS DOUBLE) AS psi_score, ks_pvalue
+SELECT feature, window_end, batch_id, CAST(ROUND(CAST(printf('%.20f', psi) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS psi_score, ks_pvalue
 FROM p WHERE pos % 3 = 0
 """
 
