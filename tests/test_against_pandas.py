@@ -1,4 +1,4 @@
-"""Contract jobs checked against independent pandas computations at sf0.01 and on the odd tables."""
+"""Jobs checked against independent pandas computations at sf0.01 and on the odd tables."""
 
 import json
 import math

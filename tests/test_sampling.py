@@ -42,3 +42,13 @@ def test_skip_first_share(spark):
     df = _table(spark, 101)
     kept = SM.skip_first_share(df, "row_no", 0.8).agg(F.min("row_no"), F.count(F.lit(1))).first()
     assert tuple(kept) == (80, 21)
+
+
+def test_versioned_writes_keep_old_versions(spark, tmp_path):
+    from tidewatch.sources.versioned import latest_version, read_latest, write_version
+    path = str(tmp_path / "table")
+    first = write_version(spark.range(3), path)
+    second = write_version(spark.range(5), path)
+    assert latest_version(spark, path) == second and first != second
+    assert read_latest(spark, path).count() == 5
+    assert spark.read.parquet(first).count() == 3

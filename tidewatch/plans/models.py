@@ -37,8 +37,14 @@ MISSING_BASELINE_SHAP = 1e-4
 
 
 def store_dir(spark: SparkSession, base_dir: str) -> str:
+    """Model store of this application for one input folder.
+
+    Keyed by the Spark application id, so every file in it was written by
+    this run (later jobs of the run reuse the trained models).
+    """
     digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/model-store/{digest}"
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark)}/model-store/{app}/{digest}"
 
 
 def labelled_history(spark: SparkSession, base_dir: str) -> DataFrame:

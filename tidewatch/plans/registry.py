@@ -9,6 +9,7 @@ from tidewatch.operators import alerts as A
 from tidewatch.operators import registry as R
 from tidewatch.plans import inputs as I
 from tidewatch.sources.tables import read_table
+from tidewatch.sources.versioned import write_version
 
 # The entry written by the registered upsert job unless another is given.
 DEFAULT_NEW_ENTRY = {
@@ -32,9 +33,10 @@ def register_model_version(spark: SparkSession, base_dir: str, entry: dict | Non
     return out.select("entry_no", "dataset", "version", "status", "f1", "registered_at")
 
 
-def write_registry(registry: DataFrame, path: str) -> None:
-    """Replace the registry table in one overwrite, so readers see one consistent version."""
-    registry.write.mode("overwrite").parquet(path)
+def write_registry(registry: DataFrame, path: str) -> str:
+    """Write the registry as a new committed version; readers of the newest version never
+    see a partial write, so one write never shows two active entries of a dataset."""
+    return write_version(registry, path)
 
 
 def latest_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,5 +58,5 @@ def replay_history_as_events(spark: SparkSession, base_dir: str, start: datetime
 
 
 def publish_events(events: DataFrame, out_path: str) -> None:
-    """Write payloads as a topic-shaped text sink (one JSON event per line)."""
-    events.select(F.col("payload").alias("value")).write.mode("overwrite").text(out_path)
+    """Write payloads as a topic-shaped text sink (one JSON event per line); the folder must be new."""
+    events.select(F.col("payload").alias("value")).write.mode("errorifexists").text(out_path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewatch import spec as S
 from tidewatch.operators import alerts as A
 from tidewatch.sources.tables import read_table, read_table_or_empty
+from tidewatch.sources.versioned import write_version
 
 
 def _t(c: str = "window_end") -> Column:
@@ -45,10 +46,10 @@ def latest_drift_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         "batch_id", "feature", "window_end", "record_count", "psi", "ks_stat", "ks_pvalue", "is_drift", "writes")
 
 
-def write_latest_drift_metrics(spark: SparkSession, base_dir: str, out_path: str) -> None:
-    """Write the merged table, replacing the batches it holds (reruns replace, never append)."""
-    (latest_drift_metrics(spark, base_dir).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
+def write_latest_drift_metrics(spark: SparkSession, base_dir: str, out_path: str) -> str:
+    """Write the merged table as a new version of ``out_path``; readers of the newest version
+    see the rerun's rows instead of an appended copy (``sources.versioned.read_latest``)."""
+    return write_version(latest_drift_metrics(spark, base_dir), out_path, ["batch_id"])
 
 
 def _band(psi: Column) -> Column:
