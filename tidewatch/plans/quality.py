@@ -51,3 +51,45 @@ SELECT batch_id, model_version, tp + fp + fn + tn AS record_count, f1p AS fraud_
        (f1p * h1 + f1n * h0) / (h1 + h0) AS macro_f1, (tp + tn) / (tp + fp + fn + tn) AS accuracy
 FROM f
 """
+
+_LABELLED_CARD_SQL = """
+l AS (SELECT TRIM(json_extract_string(j, '$.model_version'), ' ') AS model_version,
+             CAST(json_extract(j, '$.true_label') AS INTEGER) AS y,
+             CAST(json_extract(j, '$.predicted_label') AS INTEGER) AS p,
+             TRY_CAST(json_extract_string(j, '$.predicted_probability') AS DOUBLE) AS s
+      FROM card)
+"""
+
+CLASSIFICATION_REPORT_BY_VERSION_SQL = "WITH " + FEED_EVENTS_SQL_CTE + "," + _LABELLED_CARD_SQL + r""",
+c AS (SELECT model_version,
+             COUNT(*) FILTER (WHERE y = 1 AND p = 1) AS tp, COUNT(*) FILTER (WHERE y <> 1 AND p = 1) AS fp,
+             COUNT(*) FILTER (WHERE y = 1 AND p <> 1) AS fn, COUNT(*) FILTER (WHERE y <> 1 AND p <> 1) AS tn
+      FROM l WHERE y IS NOT NULL AND p IS NOT NULL GROUP BY model_version),
+cls AS (SELECT model_version, '0' AS class_label, tn AS cor, tn + fn AS pred, tn + fp AS lab FROM c WHERE tn + fp + fn > 0
+        UNION ALL
+        SELECT model_version, '1', tp, tp + fp, tp + fn FROM c WHERE tp + fn + fp > 0),
+m AS (SELECT model_version, class_label, CASE WHEN pred = 0 THEN 0.0 ELSE cor / pred END AS precision,
+             CASE WHEN lab = 0 THEN 0.0 ELSE cor / lab END AS recall, lab AS support FROM cls),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+                     ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m)
+SELECT model_version, class_label, precision, recall, f1, support FROM f
+UNION ALL
+SELECT model_version, 'macro avg', AVG(precision), AVG(recall), AVG(f1), SUM(support) FROM f GROUP BY model_version
+UNION ALL
+SELECT model_version, 'weighted avg', SUM(precision * support) / SUM(support), SUM(recall * support) / SUM(support),
+       SUM(f1 * support) / SUM(support), SUM(support) FROM f GROUP BY model_version
+"""
+
+ROC_PR_BY_MODEL_VERSION_SQL = "WITH " + FEED_EVENTS_SQL_CTE + "," + _LABELLED_CARD_SQL + r""",
+v AS (SELECT model_version, s, COUNT(*) FILTER (WHERE y = 1) AS pos, COUNT(*) AS cnt
+      FROM l WHERE y IS NOT NULL AND s IS NOT NULL AND NOT isnan(s) GROUP BY model_version, s),
+cum AS (SELECT *, SUM(pos) OVER w AS pos_ge, SUM(cnt) OVER w AS all_ge,
+               SUM(pos) OVER (PARTITION BY model_version) AS P, SUM(cnt) OVER (PARTITION BY model_version) AS T
+        FROM v WINDOW w AS (PARTITION BY model_version ORDER BY s DESC
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT model_version, CAST(ANY_VALUE(P) AS BIGINT) AS positives, CAST(ANY_VALUE(T) - ANY_VALUE(P) AS BIGINT) AS negatives,
+       CASE WHEN ANY_VALUE(P) > 0 AND ANY_VALUE(T) > ANY_VALUE(P)
+            THEN SUM((cnt - pos) * (pos_ge - pos + 0.5 * pos)) / (ANY_VALUE(P) * (ANY_VALUE(T) - ANY_VALUE(P))) END AS roc_auc,
+       CASE WHEN ANY_VALUE(P) > 0 THEN SUM(pos * pos_ge / all_ge) / ANY_VALUE(P) END AS average_precision
+FROM cum GROUP BY model_version
+"""
