@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewatch import spec as S
 from tidewatch.functions.stats import chi2_upper_tail, ks_pvalue
 from tidewatch.operators.ecdf import DEFAULT_BUCKETS, bucket_bounds, bucketize, prefix_counts
+from tidewatch.operators.joins import checked_broadcast
 from tidewatch.operators.profile import N_BINS, bin_counts, bin_index
 
 
@@ -231,7 +232,7 @@ def categorical_drift(categories: DataFrame, baseline: DataFrame, keys: list,
     groups = categories.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("N"))
     base = baseline.select("feature", "category", F.col("proportion").alias("p"))
     k_base = base.groupBy("feature").agg(F.count(F.lit(1)).alias("k_base"))
-    expected = groups.select(*keys, "feature").join(F.broadcast(base), "feature")
+    expected = groups.select(*keys, "feature").join(checked_broadcast(base), "feature")
     cells = counts.join(expected, [*keys, "feature", "category"], "full_outer") \
         .join(groups, [*keys, "feature"]) \
         .select(*keys, "feature", "category", F.coalesce("c", F.lit(0)).alias("c"),

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import checked_broadcast
+
 DEFAULT_BUCKETS = 64
 BOUNDS_ACCURACY = 10_000
 
@@ -77,7 +79,7 @@ def bucketize(df: DataFrame, keys: list, value: str, bounds: DataFrame, out: str
                 cond = cond & (F.col(k) == F.lit(r[k])) if r[k] is not None else cond & F.col(k).isNull()
             expr = F.when(cond, _literal_search(F.col(value), sorted(r["_bounds"] or []))).otherwise(expr)
         return df.withColumn(out, expr)
-    return df.join(F.broadcast(bounds), keys).withColumn(
+    return df.join(checked_broadcast(bounds, 100_000), keys).withColumn(
         out, bucket_of(F.col(value), F.col("_bounds"), max_bounds)).drop("_bounds")
 
 

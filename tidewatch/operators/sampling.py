@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.stats import seeded_uniform
 from tidewatch.operators.ecdf import distinct_value_ranks
+from tidewatch.operators.joins import checked_broadcast
 
 DEFAULT_SEED = 42
 
@@ -40,7 +41,7 @@ def take_quota(df: DataFrame, groups: list, quota: DataFrame, id_col: str,
         largest = keyed.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
         if largest <= window_limit:
             w = Window.partitionBy(*groups).orderBy("_u", id_col)
-            ranked = keyed.join(F.broadcast(quota), groups).withColumn("_r", F.row_number().over(w))
+            ranked = keyed.join(checked_broadcast(quota), groups).withColumn("_r", F.row_number().over(w))
             return ranked.where(F.col("_r") <= F.col("_quota")).drop("_r", "_u", "_quota")
     if not groups:
         keyed = keyed.withColumn("_g", F.lit(0))
@@ -54,7 +55,7 @@ def take_quota(df: DataFrame, groups: list, quota: DataFrame, id_col: str,
     cut = ranks.join(quota, groups).where(
         (F.col("cum_lt") < F.col("_quota")) & (F.col("_quota") <= F.col("cum_le"))
     ).select(*groups, F.col("value").alias("_cut"), (F.col("_quota") - F.col("cum_lt")).alias("_need"))
-    joined = keyed.join(F.broadcast(cut), groups)
+    joined = keyed.join(checked_broadcast(cut), groups)
     below = joined.where(F.col("_u") < F.col("_cut"))
     at = joined.where(F.col("_u") == F.col("_cut"))
     tie = Window.partitionBy(*groups).orderBy(id_col)
