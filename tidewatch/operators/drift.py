@@ -64,14 +64,23 @@ SMALL_KS_REFERENCE = 2_000_000
 SMALL_KS_GROUP = 1_000_000
 
 
-def _ks_in_memory(values: DataFrame, reference: DataFrame, keys: list, n: DataFrame, m: DataFrame,
+def sorted_reference(reference: DataFrame) -> dict:
+    """Feature -> sorted NumPy array of the reference values (for a reference of checked size)."""
+    import numpy as np
+    rows = reference.groupBy("feature").agg(F.collect_list("value").alias("v")).collect()
+    return {r.feature: np.sort(np.asarray(r.v, dtype=float)) for r in rows}
+
+
+def _ks_in_memory(values: DataFrame, reference, keys: list, n: DataFrame, m: DataFrame,
                   pvalue: str = "asymptotic") -> DataFrame:
-    """Exact D per (keys, feature) with NumPy inside a grouped pandas UDF; sizes checked by the caller."""
+    """Exact D per (keys, feature) with NumPy inside a grouped pandas UDF; sizes checked by the caller.
+
+    ``reference`` is a (feature, value) DataFrame or an already sorted dict.
+    """
     import numpy as np
     import pandas as pd
     from pyspark.sql import types as T
-    ref_rows = reference.groupBy("feature").agg(F.collect_list("value").alias("v")).collect()
-    sorted_ref = {r.feature: np.sort(np.asarray(r.v, dtype=float)) for r in ref_rows}
+    sorted_ref = reference if isinstance(reference, dict) else sorted_reference(reference)
     bc = values.sparkSession.sparkContext.broadcast(sorted_ref)
     schema = T.StructType([values.schema[k] for k in keys] + [
         T.StructField("feature", T.StringType()), T.StructField("ks_stat", T.DoubleType())])
@@ -101,7 +110,8 @@ def _ks_in_memory(values: DataFrame, reference: DataFrame, keys: list, n: DataFr
 def ks_test(values: DataFrame, reference: DataFrame, keys: list,
             buckets: int = DEFAULT_BUCKETS, approx_points: int | None = None,
             approx_accuracy: int = 100_000, small_reference: int = SMALL_KS_REFERENCE,
-            small_group: int = SMALL_KS_GROUP, pvalue: str = "asymptotic") -> DataFrame:
+            small_group: int = SMALL_KS_GROUP, pvalue: str = "asymptotic",
+            sorted_ref: dict | None = None) -> DataFrame:
     """Two-sample KS distance and asymptotic p-value of each (keys, feature) against the reference.
 
     ``values`` is (keys..., feature, value); ``reference`` is (feature, value);
@@ -122,9 +132,17 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
 
     ``pvalue`` is 'asymptotic' (default), 'exact' or 'auto' (exact while both
     samples have at most 10,000 values); the exact tail runs once per
-    aggregated (keys, feature) row.
+    aggregated (keys, feature) row. A long-running caller (the stream
+    monitor) may pass ``sorted_ref`` from ``sorted_reference`` once instead
+    of collecting the same reference for every call.
     """
     m = reference.groupBy("feature").agg(F.count(F.lit(1)).alias("n_reference"))
+    if sorted_ref is not None and not approx_points:
+        n = values.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("n_values"))
+        if (n.agg(F.max("n_values")).first()[0] or 0) <= small_group:
+            counts = values.sparkSession.createDataFrame(
+                [(f, int(len(v))) for f, v in sorted_ref.items()], "feature string, n_reference bigint")
+            return _ks_in_memory(values, sorted_ref, keys, n, counts, pvalue)
     if small_reference and small_group:
         n = values.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("n_values"))
         largest = n.agg(F.max("n_values")).first()[0] or 0
@@ -194,7 +212,7 @@ def drift_status(is_drift: Column, psi: Column, th: S.DriftThresholds = S.DriftT
 def numeric_drift_report(events: DataFrame, values: DataFrame, profile: DataFrame,
                          reference: DataFrame, keys: list = ("batch_id",),
                          th: S.DriftThresholds = S.DriftThresholds(),
-                         approx_points: int | None = None) -> DataFrame:
+                         approx_points: int | None = None, sorted_ref: dict | None = None) -> DataFrame:
     """PSI, KS D and p, the dual gate and a status per (keys, feature).
 
     ``events`` gives the row count per key (batches under ``min_batch_rows``
@@ -205,7 +223,7 @@ def numeric_drift_report(events: DataFrame, values: DataFrame, profile: DataFram
         .where(F.col("record_count") >= th.min_batch_rows)
     vals = values.join(sizes.select(*keys), keys, "left_semi")
     psi = numeric_psi(vals, profile, keys).where(F.col("n_values") >= th.min_feature_values)
-    ks = ks_test(vals, reference, keys, approx_points=approx_points)
+    ks = ks_test(vals, reference, keys, approx_points=approx_points, sorted_ref=sorted_ref)
     rep = psi.join(ks.drop("n_values"), [*keys, "feature"]).join(sizes, keys)
     gate = drift_gate(F.col("psi"), F.col("ks_pvalue"), th)
     return rep.select(
