@@ -79,3 +79,9 @@ def test_monitor_picks_up_new_registry_versions(spark, sf_small):
     tagged = lake.where(F.col("registry_version") == "v_promoted")
     assert tagged.count() > 0
     assert tagged.where(F.col("epoch") == 0).count() == 0
+
+
+def test_empty_lake_reads_as_empty_table(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="lake-"), "lake")
+    df = ST.lake_events(spark, path)
+    assert df.count() == 0 and "event_id" in df.columns and "Amount" in df.columns
