@@ -85,3 +85,9 @@ def test_empty_lake_reads_as_empty_table(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="lake-"), "lake")
     df = ST.lake_events(spark, path)
     assert df.count() == 0 and "event_id" in df.columns and "Amount" in df.columns
+
+
+def test_bank_monitor_without_evaluated_batches_is_empty(spark, sf_tiny):
+    """At the smallest scale no hour holds 10 bank events: the result is an empty table, not an error."""
+    got = ST.monitor_bank_drift_stream(spark, sf_tiny)
+    assert got.count() == 0 and "drift_detected" in got.columns
