@@ -19,7 +19,7 @@ WORD_SLOTS = 1 << 15
 SIZE = 32
 #: Neighbours up to this far to either side count as context.
 REACH = 2
-#: Labelled documents that the network is fitted on, at most; drawn by hash.
+#: Labelled documents that the network is fitted on: all if there are no more than this, else about so many, drawn by hash.
 MOST_LABELLED = 20_000
 HIDDEN = 32
 THRESHOLD = 0.3
@@ -138,7 +138,7 @@ class Network:
 def train(docs: DataFrame, labels: DataFrame, text_column: str = "text"):
     """A column function that scores texts, trained on ``labels`` (``doc_id``, ``quality``) of ``docs``.
 
-    Word vectors cover all documents. The network is fitted on up to ``MOST_LABELLED`` labelled ones outside the
+    Word vectors cover all documents. The network is fitted on about ``MOST_LABELLED`` labelled ones at most, outside the
     held-out part; rows without label or id are not learned from. Without any labelled document every score is 0.5.
     """
     spark = docs.sparkSession
@@ -148,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, text_column: str = "text"):
         return pa.array([row.tobytes() for row in describe(texts, vectors.value)], pa.binary())
 
     known = labels.where(F.col("quality").isNotNull() & ~drawn("doc_id", 5, 0)).select("doc_id", F.col("quality").cast("int").alias("quality"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MOST_LABELLED)
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (MOST_LABELLED << 20) // max(known.count(), 1))
     sample = docs.select("doc_id", F.col(text_column).cast("string").alias("text")).join(F.broadcast(known), "doc_id")
     rows = sorted((quality, bytes(pooled)) for quality, pooled in sample.select("quality", F.arrow_udf(in_parts(pool), "binary")("text")).collect())
     if rows:
