@@ -13,13 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.near_duplicates import WORDS
 from tidewatch.llm.texts import PrefixHash, documents, drawn, durable, flat_bytes, separated_words, slices, summed
 
-#: Words that are symbols of their own.
+#: Words that are symbols of their own, at most.
 FREQUENT_WORDS = 60_000
 STATES = 8
 ROUNDS = 4
@@ -47,6 +47,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> list[Row]:
+    """The rows of the most frequent words, ``FREQUENT_WORDS`` at most: all from a certain class of counts on."""
+    level = F.floor(F.log2("n") * 16)
+    taken, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > FREQUENT_WORDS:
+            break
+        least = row["level"]
+    return sorted(counts.where(level >= least).collect()) if least is not None else []
+
+
 class Model:
     """Transition and emission probabilities; the last two symbols are any rarer word, and the end of a text."""
 
@@ -165,7 +177,7 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     counts = durable(word_counts(docs.where("not held_out")))
     texts = docs.where("not held_out").count()
     of_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    top = frequent_words(counts)
     frequent, n = np.array([row[0] for row in top], np.int64), np.array([row[1] for row in top], np.int64)
     rare_words, rare_distinct = of_words - int(n.sum()), distinct - len(n)
     total, vocabulary = of_words + texts, distinct + (texts > 0)
