@@ -57,23 +57,19 @@ def test_psi_and_ks_match_brute_force(spark, sf_small, frames):
     assert set(ks) == expected_keys
 
 
-def test_distributed_ks_path_matches_in_memory_path(spark, sf_small):
-    from tidewatch.operators import drift as D
-    from tidewatch.plans import inputs as I
-    values = I.card_event_values(I.card_events(spark, sf_small))
-    ref = I.card_history_values(spark, sf_small)
-    small = {(r.batch_id, r.feature): r for r in D.ks_test(values, ref, ["batch_id"]).collect()}
-    big = {(r.batch_id, r.feature): r for r in
-           D.ks_test(values, ref, ["batch_id"], small_reference=0, buckets=8).collect()}
-    assert set(small) == set(big)
-    for k in small:
-        assert abs(small[k].ks_stat - big[k].ks_stat) < 1e-12
-        assert abs(small[k].ks_pvalue - big[k].ks_pvalue) < 1e-12
-        assert small[k].n_values == big[k].n_values and small[k].n_reference == big[k].n_reference
-
-
 def test_approx_ks_within_bound(spark, sf_small):
     exact = {(r.batch_id, r.feature): r.ks_stat for r in card_drift.ks_test_by_batch(spark, sf_small).collect()}
     approx = {(r.batch_id, r.feature): r.ks_stat for r in card_drift.approx_ks_by_batch(spark, sf_small).collect()}
     assert set(exact) == set(approx)
     assert max(abs(exact[k] - approx[k]) for k in exact) <= 0.005
+
+
+def test_ranks_and_quality_of_groups_with_null_keys(spark):
+    from tidewatch.operators.ecdf import distinct_value_ranks
+    from tidewatch.operators.metrics import ranking_quality
+    rows = [(None, 0.1, 0), (None, 0.4, 1), (None, 0.4, 0), ("a", 0.2, 1), ("a", 0.1, 0)]
+    df = spark.createDataFrame(rows, "version string, value double, label int")
+    ranks = {(r.version, r.value): (r.cum_lt, r.cum_le, r.n) for r in distinct_value_ranks(df, ["version"]).collect()}
+    assert ranks == {(None, 0.1): (0, 1, 3), (None, 0.4): (1, 3, 3), ("a", 0.1): (0, 1, 2), ("a", 0.2): (1, 2, 2)}
+    quality = {r.version: r.roc_auc for r in ranking_quality(df, ["version"], "label", "value").collect()}
+    assert quality == {None: 0.75, "a": 1.0}

@@ -70,9 +70,8 @@ def test_ks_exact_pvalue_known_answers(spark):
     near = spark.createDataFrame([(1, "f", v + 0.5) for v in range(5, 15)], "g int, feature string, value double")
     r = D.ks_test(far, ref, ["g"], pvalue="exact").first()
     assert r.ks_stat == 1.0 and r.ks_pvalue == pytest.approx(1.082509e-05, rel=1e-6)
-    for kwargs in ({}, {"small_reference": 0, "buckets": 4}):
-        r = D.ks_test(near, ref, ["g"], pvalue="auto", **kwargs).first()
-        assert r.ks_pvalue == pytest.approx(0.167821, abs=1e-6)
+    r = D.ks_test(near, ref, ["g"], pvalue="auto").first()
+    assert r.ks_pvalue == pytest.approx(0.167821, abs=1e-6)
 
 
 def test_batch_quality_known_answers(spark):

@@ -91,3 +91,24 @@ def test_bank_monitor_without_evaluated_batches_is_empty(spark, sf_tiny):
     """At the smallest scale no hour holds 10 bank events: the result is an empty table, not an error."""
     got = ST.monitor_bank_drift_stream(spark, sf_tiny)
     assert got.count() == 0 and "drift_detected" in got.columns
+
+
+def test_an_earlier_record_replaces_the_landed_one(spark, sf_small):
+    """The made-up second copy of each event arrives first, and two hours later by its own time."""
+    src, root = tempfile.mkdtemp(prefix="feed-late-"), tempfile.mkdtemp(prefix="monitor-late-")
+    feed = read_table(spark, sf_small, "inference_feed").limit(400)
+    late = feed.withColumn("msg_ts", F.col("msg_ts") + F.expr("interval 2 hours")).withColumn("msg_offset", F.col("msg_offset") + 10_000_000)
+    paths, cfg = MON.MonitorPaths(root), MON.MonitorConfig(compute_metrics=False)
+    for part in (late, feed):
+        part.coalesce(1).write.mode("append").parquet(src)
+        MON.run_monitor(spark, src, paths, cfg)
+    columns = ["event_id", "batch_id", "msg_key"]
+    got = ST.lake_events(spark, paths.lake).select(columns)
+    want = ST.FD.card_events(feed).select(columns)
+    assert want.count() > 0 and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_delivered_onnx_model_scores_events(spark, sf_small):
+    from tidewatch.plans import models
+    r = models.score_with_onnx(spark, sf_small).agg(F.count(F.lit(1)).alias("n"), F.min("probability"), F.max("probability")).first()
+    assert r.n > 0 and 0 <= r[1] <= r[2] <= 1

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import spec as S
 from tidewatch.functions.stats import chi2_upper_tail, ks_pvalue
-from tidewatch.operators.ecdf import DEFAULT_BUCKETS, bucket_bounds, bucketize, prefix_counts
-from tidewatch.operators.joins import checked_broadcast
+from tidewatch.operators.ecdf import in_value_order, prefix_counts
 from tidewatch.operators.profile import N_BINS, bin_counts, bin_index
 
 
@@ -57,61 +56,8 @@ def _reference_grid(reference: DataFrame, points: int, accuracy: int) -> DataFra
         F.count(F.lit(1)).alias("rc"))
 
 
-# The in-memory KS path runs when the whole reference holds at most this many
-# values (it is broadcast) and every (keys, feature) group at most
-# SMALL_KS_GROUP values (one group is sorted by one task).
-SMALL_KS_REFERENCE = 2_000_000
-SMALL_KS_GROUP = 1_000_000
-
-
-def sorted_reference(reference: DataFrame) -> dict:
-    """Feature -> sorted NumPy array of the reference values (for a reference of checked size)."""
-    import numpy as np
-    rows = reference.groupBy("feature").agg(F.collect_list("value").alias("v")).collect()
-    return {r.feature: np.sort(np.asarray(r.v, dtype=float)) for r in rows}
-
-
-def _ks_in_memory(values: DataFrame, reference, keys: list, n: DataFrame, m: DataFrame,
-                  pvalue: str = "asymptotic") -> DataFrame:
-    """Exact D per (keys, feature) with NumPy inside a grouped pandas UDF; sizes checked by the caller.
-
-    ``reference`` is a (feature, value) DataFrame or an already sorted dict.
-    """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-    sorted_ref = reference if isinstance(reference, dict) else sorted_reference(reference)
-    bc = values.sparkSession.sparkContext.broadcast(sorted_ref)
-    schema = T.StructType([values.schema[k] for k in keys] + [
-        T.StructField("feature", T.StringType()), T.StructField("ks_stat", T.DoubleType())])
-
-    def one_group(pdf):
-        feature = pdf["feature"].iloc[0]
-        ref = bc.value.get(feature)
-        x = np.sort(pdf["value"].to_numpy(dtype=float))
-        if ref is None or len(ref) == 0:
-            d = 0.0
-        else:
-            pts = np.concatenate([x, ref])
-            d = float(np.max(np.abs(np.searchsorted(x, pts, side="right") / len(x)
-                                    - np.searchsorted(ref, pts, side="right") / len(ref))))
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out["feature"] = [feature]
-        out["ks_stat"] = [d]
-        return pd.DataFrame(out)
-
-    d = values.select(*keys, "feature", "value").groupBy(*keys, "feature").applyInPandas(one_group, schema)
-    out = d.join(n, [*keys, "feature"]).join(F.broadcast(m), "feature")
-    return out.select(
-        *keys, "feature", "n_values", "n_reference", "ks_stat",
-        ks_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference"), pvalue).alias("ks_pvalue"))
-
-
-def ks_test(values: DataFrame, reference: DataFrame, keys: list,
-            buckets: int = DEFAULT_BUCKETS, approx_points: int | None = None,
-            approx_accuracy: int = 100_000, small_reference: int = SMALL_KS_REFERENCE,
-            small_group: int = SMALL_KS_GROUP, pvalue: str = "asymptotic",
-            sorted_ref: dict | None = None) -> DataFrame:
+def ks_test(values: DataFrame, reference: DataFrame, keys: list, approx_points: int | None = None,
+            approx_accuracy: int = 100_000, pvalue: str = "asymptotic") -> DataFrame:
     """Two-sample KS distance and asymptotic p-value of each (keys, feature) against the reference.
 
     ``values`` is (keys..., feature, value); ``reference`` is (feature, value);
@@ -127,50 +73,22 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list,
     1/approx_points + 1/approx_accuracy while never scanning the reference
     at full resolution beyond the sketch.
 
-    When the counts (needed for the p-value anyway) show a small reference
-    and small groups, the exact D is computed in memory per group instead.
-
     ``pvalue`` is 'asymptotic' (default), 'exact' or 'auto' (exact while both
     samples have at most 10,000 values); the exact tail runs once per
-    aggregated (keys, feature) row. A long-running caller (the stream
-    monitor) may pass ``sorted_ref`` from ``sorted_reference`` once instead
-    of collecting the same reference for every call.
+    aggregated (keys, feature) row.
     """
     m = reference.groupBy("feature").agg(F.count(F.lit(1)).alias("n_reference"))
-    if sorted_ref is not None and not approx_points:
-        n = values.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("n_values"))
-        if (n.agg(F.max("n_values")).first()[0] or 0) <= small_group:
-            counts = values.sparkSession.createDataFrame(
-                [(f, int(len(v))) for f, v in sorted_ref.items()], "feature string, n_reference bigint")
-            return _ks_in_memory(values, sorted_ref, keys, n, counts, pvalue)
-    if small_reference and small_group:
-        n = values.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("n_values"))
-        largest = n.agg(F.max("n_values")).first()[0] or 0
-        if approx_points:
-            # The sketch grid (approx_points values per feature) stands in for the reference.
-            grid = _reference_grid(reference, approx_points, approx_accuracy)
-            cdf_ref = grid.select("feature", F.explode(F.array_repeat("value", F.col("rc").cast("int"))).alias("value"))
-            ref_size = approx_points * grid.select("feature").distinct().count()
-        else:
-            cdf_ref = reference
-            ref_size = sum(r.n_reference for r in m.collect())
-        if ref_size <= small_reference and largest <= small_group:
-            return _ks_in_memory(values, cdf_ref, keys, n, m, pvalue)
     if approx_points:
         ref_counts = _reference_grid(reference, approx_points, approx_accuracy)
     else:
         ref_counts = reference.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rc"))
     bat = values.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("bc"))
 
-    # 1. Reference and batch distinct values in one table, bucketed by value
-    #    with quantiles of the union (so drifted values spread too). It is
-    #    checkpointed once: four aggregations and windows read it.
+    # 1. Reference and batch distinct values in one table, in value order.
     key_nulls = [F.lit(None).cast(values.schema[k].dataType).alias(k) for k in keys]
     union = ref_counts.select(*key_nulls, "feature", "value", "rc", F.lit(0).cast("bigint").alias("bc")) \
         .unionByName(bat.select(*keys, "feature", "value", F.lit(0).cast("bigint").alias("rc"), "bc"))
-    union = union.checkpoint(eager=True)
-    bounds = bucket_bounds(union, ["feature"], "value", buckets)
-    union = bucketize(union, ["feature"], "value", bounds, "_bucket", buckets).checkpoint(eager=True)
+    union = in_value_order(union, ["feature"], "value")
     n = union.where(F.col("bc") > 0).groupBy(*keys, "feature").agg(F.sum("bc").alias("n_values"))
     ref_total = union.groupBy("feature").agg(F.sum("rc").alias("_m"))
     # 2. Reference counts at and below every value, per feature.
@@ -212,7 +130,7 @@ def drift_status(is_drift: Column, psi: Column, th: S.DriftThresholds = S.DriftT
 def numeric_drift_report(events: DataFrame, values: DataFrame, profile: DataFrame,
                          reference: DataFrame, keys: list = ("batch_id",),
                          th: S.DriftThresholds = S.DriftThresholds(),
-                         approx_points: int | None = None, sorted_ref: dict | None = None) -> DataFrame:
+                         approx_points: int | None = None) -> DataFrame:
     """PSI, KS D and p, the dual gate and a status per (keys, feature).
 
     ``events`` gives the row count per key (batches under ``min_batch_rows``
@@ -223,7 +141,7 @@ def numeric_drift_report(events: DataFrame, values: DataFrame, profile: DataFram
         .where(F.col("record_count") >= th.min_batch_rows)
     vals = values.join(sizes.select(*keys), keys, "left_semi")
     psi = numeric_psi(vals, profile, keys).where(F.col("n_values") >= th.min_feature_values)
-    ks = ks_test(vals, reference, keys, approx_points=approx_points, sorted_ref=sorted_ref)
+    ks = ks_test(vals, reference, keys, approx_points=approx_points)
     rep = psi.join(ks.drop("n_values"), [*keys, "feature"]).join(sizes, keys)
     gate = drift_gate(F.col("psi"), F.col("ks_pvalue"), th)
     return rep.select(
@@ -250,7 +168,7 @@ def categorical_drift(categories: DataFrame, baseline: DataFrame, keys: list,
     groups = categories.groupBy(*keys, "feature").agg(F.count(F.lit(1)).alias("N"))
     base = baseline.select("feature", "category", F.col("proportion").alias("p"))
     k_base = base.groupBy("feature").agg(F.count(F.lit(1)).alias("k_base"))
-    expected = groups.select(*keys, "feature").join(checked_broadcast(base), "feature")
+    expected = groups.select(*keys, "feature").join(base, "feature")
     cells = counts.join(expected, [*keys, "feature", "category"], "full_outer") \
         .join(groups, [*keys, "feature"]) \
         .select(*keys, "feature", "category", F.coalesce("c", F.lit(0)).alias("c"),

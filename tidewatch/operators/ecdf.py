@@ -2,136 +2,65 @@
 
 Exact ranks over a sorted column usually mean one window per group, which
 puts a whole group into one task. Here values are first collapsed to
-(group, distinct value, count), then cut into value-ordered buckets whose
-bounds come from approximate quantiles. Running counts are taken inside
-each (group, bucket) and shifted by the totals of earlier buckets, so no
-task ever holds more than one bucket, and a value repeated a billion times
-is a single row.
+(group, distinct value, count) and range-partitioned by group and value.
+Running counts are taken inside each partition and shifted by the totals of
+the partitions before it, so no task ever holds more than one partition of a
+group, and a value repeated a billion times is a single row. The number of
+partitions is Spark's own (``spark.sql.shuffle.partitions``, merged where
+they are small), so it grows with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.joins import checked_broadcast
+from tidewatch.operators.joins import null_safe_join
+from tidewatch.session import checkpoint_root
 
-DEFAULT_BUCKETS = 64
-BOUNDS_ACCURACY = 10_000
 
+def in_value_order(df: DataFrame, keys: list, value: str, out: str = "_bucket") -> DataFrame:
+    """Add ``out``: the number of the range partition, which never falls as ``value`` rises within ``keys``.
 
-def bucket_bounds(values: DataFrame, keys: list, value: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per group, ``buckets - 1`` approximate quantiles of ``value`` as ``_bounds``."""
-    probs = [i / buckets for i in range(1, buckets)]
-    return values.groupBy(*keys).agg(
-        F.array_distinct(
-            F.percentile_approx(value, probs, BOUNDS_ACCURACY)
-        ).alias("_bounds")
-    )
-
-
-def bucket_of(value: Column, bounds: Column, max_bounds: int = 1024) -> Column:
-    """Number of sorted ``bounds`` not greater than ``value``: a value-ordered bucket index.
-
-    A binary search (upper bound) over the array: log2(max_bounds) steps
-    per row instead of a scan of every bound. Positions past the end of the
-    array read as null and never advance the search.
+    The result is checkpointed, as a second run could draw other ranges.
     """
-    steps = []
-    step = 1
-    while step * 2 <= max_bounds:
-        step *= 2
-    while step >= 1:
-        steps.append(step)
-        step //= 2
-    return F.aggregate(
-        F.array(*[F.lit(s) for s in steps]), F.lit(0),
-        lambda pos, s: F.when(F.try_element_at(bounds, pos + s) <= value, pos + s).otherwise(pos))
-
-
-# Up to this many groups, bucket bounds are collected (groups x buckets
-# doubles) and compiled into literal comparisons that whole-stage codegen
-# handles; beyond it the search runs over a joined bounds array.
-LITERAL_BOUND_GROUPS = 64
-
-
-def _literal_search(value: Column, bounds: list) -> Column:
-    """Count of ``bounds`` <= value as a balanced tree of literal comparisons."""
-    def rec(lo, hi):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value >= F.lit(float(bounds[mid - 1])), rec(mid, hi)).otherwise(rec(lo, mid - 1))
-    return rec(0, len(bounds))
-
-
-def bucketize(df: DataFrame, keys: list, value: str, bounds: DataFrame, out: str = "_bucket",
-              max_bounds: int = 1024, literal_groups: int = LITERAL_BOUND_GROUPS) -> DataFrame:
-    """Add ``out``: the value-ordered bucket of ``value`` against its group's ``_bounds``."""
-    n_groups = bounds.count()
-    if n_groups <= literal_groups:
-        rows = bounds.collect()
-        expr = F.lit(0)
-        for r in rows:
-            cond = F.lit(True)
-            for k in keys:
-                cond = cond & (F.col(k) == F.lit(r[k])) if r[k] is not None else cond & F.col(k).isNull()
-            expr = F.when(cond, _literal_search(F.col(value), sorted(r["_bounds"] or []))).otherwise(expr)
-        return df.withColumn(out, expr)
-    return df.join(checked_broadcast(bounds, 100_000), keys).withColumn(
-        out, bucket_of(F.col(value), F.col("_bounds"), max_bounds)).drop("_bounds")
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*keys, value).withColumn(out, F.spark_partition_id()).checkpoint()
 
 
 def prefix_counts(df: DataFrame, keys: list, bucket: str, value: str,
-                  weight, out) -> DataFrame:
+                  weight, out, total=None) -> DataFrame:
     """Add ``out`` = total ``weight`` of rows of the same ``keys`` with value <= this value.
 
-    ``bucket`` must be non-decreasing in ``value`` within ``keys``.
-    ``weight`` and ``out`` may be lists of the same length.
+    ``bucket`` must be non-decreasing in ``value`` within ``keys``, and equal
+    values must share a bucket. ``total`` names columns for the weight of the
+    whole group. ``weight``, ``out`` and ``total`` may be lists of the same
+    length. Null keys form a group like any other.
     """
-    weights = [weight] if isinstance(weight, str) else list(weight)
-    outs = [out] if isinstance(out, str) else list(out)
+    weights, outs = ([x] if isinstance(x, str) else list(x) for x in (weight, out))
+    names = [total] if isinstance(total, str) else list(total or [])
     totals = df.groupBy(*keys, bucket).agg(*[F.sum(w).alias(f"_tot{i}") for i, w in enumerate(weights)])
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, bucket, *[
-        F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(weights))])
+    group = Window.partitionBy(*keys)
+    before = group.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, bucket, *[F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(weights))],
+        *[F.sum(f"_tot{i}").over(group).alias(name) for i, name in enumerate(names)])
     upto = Window.partitionBy(*keys, bucket).orderBy(value).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out_df = df.join(offsets, [*keys, bucket])
+    out_df = null_safe_join(df, offsets, [*keys, bucket])
     for i, (w, o) in enumerate(zip(weights, outs)):
         out_df = out_df.withColumn(o, F.col(f"_off{i}") + F.sum(w).over(upto))
     return out_df.drop(*[f"_off{i}" for i in range(len(weights))])
 
 
-def distinct_value_ranks(values: DataFrame, keys: list, value: str = "value",
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def distinct_value_ranks(values: DataFrame, keys: list, value: str = "value") -> DataFrame:
     """Per group and distinct value: ``cnt``, ``cum_le`` (rows <= value), ``cum_lt`` and ``n``."""
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    bounds = bucket_bounds(values, keys, value, buckets)
-    bucketed = bucketize(counts, keys, value, bounds, "_bucket", buckets)
-    ranked = prefix_counts(bucketed, keys, "_bucket", value, "cnt", "cum_le").drop("_bucket")
-    n = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
-    return ranked.withColumn("cum_lt", F.col("cum_le") - F.col("cnt")).join(n, keys)
-
-
-# Groups with at most this many distinct values use Spark's in-memory exact
-# ``percentile`` (a hash map of value counts per group); larger ones use the
-# bucketed ranks below. The check is an approximate distinct count (HLL,
-# a few percent error), so the limit keeps a wide margin below memory size.
-IN_MEMORY_DISTINCT_LIMIT = 200_000
+    ranked = prefix_counts(in_value_order(counts, keys, value), keys, "_bucket", value, "cnt", "cum_le", "n")
+    return ranked.drop("_bucket").withColumn("cum_lt", F.col("cum_le") - F.col("cnt"))
 
 
-def max_distinct_per_group(values: DataFrame, keys: list, value: str) -> int:
-    """Approximate largest number of distinct values in any group (one small aggregate)."""
-    row = values.groupBy(*keys).agg(F.approx_count_distinct(value).alias("_d")) \
-        .agg(F.max("_d").alias("_m")).first()
-    return int(row["_m"] or 0)
-
-
-def exact_percentiles(values: DataFrame, keys: list, probs: list, value: str = "value",
-                      buckets: int = DEFAULT_BUCKETS,
-                      in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+def exact_percentiles(values: DataFrame, keys: list, probs: list, value: str = "value") -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
     For a group of n values sorted as x_0..x_{n-1}, the p-th percentile is
@@ -139,16 +68,8 @@ def exact_percentiles(values: DataFrame, keys: list, probs: list, value: str = "
     hi = ceil(h). Each needed order statistic is picked by a conditional
     max over the ranked distinct values, a plain partial aggregation.
     Returns ``keys``, ``n`` and ``percentiles`` (array in the order of ``probs``).
-
-    When every group has few distinct values (checked first), Spark's
-    built-in exact ``percentile`` computes the same linear interpolation in
-    one aggregation.
     """
-    if in_memory_limit and max_distinct_per_group(values, keys, value) <= in_memory_limit:
-        return values.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile(value, [float(p) for p in probs]).alias("percentiles"))
-    ranked = distinct_value_ranks(values, keys, value, buckets)
+    ranked = distinct_value_ranks(values, keys, value)
     aggs = []
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("n") - 1)

@@ -1,24 +1,15 @@
-"""Broadcasts behind a size check."""
+"""Joins on keys that may be null."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (vocabularies, registries) above this many rows are not broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, required: bool = False) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
 
-    Otherwise the table is returned unmarked, so an equi-join falls back to
-    a shuffle join; with ``required`` (joins without an equality key) a
-    larger table is an error instead of a nested-loop join over big inputs.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    if required:
-        raise ValueError(f"table of {n} rows is too large to broadcast (limit {max_rows})")
-    return df
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "inner") -> DataFrame:
+    """An equi-join in which null keys match each other; the keys appear once."""
+    renamed = right.select(*[F.col(k).alias(f"_on_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_on_{k}")) for k in keys))
+    return left.join(renamed, same, how).drop(*[f"_on_{k}" for k in keys])

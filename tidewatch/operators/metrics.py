@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.ecdf import DEFAULT_BUCKETS, bucket_bounds, bucket_of, prefix_counts
+from tidewatch.operators.ecdf import in_value_order, prefix_counts
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -91,8 +91,7 @@ def classification_report(df: DataFrame, keys: list, label: str = "true_label",
         *keys, "_r.class_label", "_r.precision", "_r.recall", "_r.f1", F.col("_r.support").cast("bigint").alias("support"))
 
 
-def ranking_quality(df: DataFrame, keys: list, label: str, score: str,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranking_quality(df: DataFrame, keys: list, label: str, score: str) -> DataFrame:
     """Exact ROC AUC (ties count half) and step-wise average precision per key.
 
     Rows are collapsed to (key, distinct score) counts; cumulative counts
@@ -101,10 +100,8 @@ def ranking_quality(df: DataFrame, keys: list, label: str, score: str,
     valid = df.where(F.col(label).isNotNull() & F.col(score).isNotNull() & ~F.isnan(score))
     per = valid.groupBy(*keys, F.col(score).alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count(F.lit(1)).alias("cnt"))
-    totals = per.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum("cnt").alias("_t"))
-    bounds = bucket_bounds(per, keys, "s", buckets)
-    per = per.join(bounds, keys).withColumn("_b", bucket_of(F.col("s"), F.col("_bounds"), buckets)).drop("_bounds")
-    cum = prefix_counts(per, keys, "_b", "s", ["pos", "cnt"], ["pos_le", "cnt_le"]).join(totals, keys)
+    cum = prefix_counts(in_value_order(per, keys, "s"), keys, "_bucket", "s", ["pos", "cnt"], ["pos_le", "cnt_le"],
+                        ["positives", "_t"])
     P, T = F.col("positives"), F.col("_t")
     neg_s = F.col("cnt") - F.col("pos")
     pos_gt = P - F.col("pos_le")

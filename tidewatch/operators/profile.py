@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import spec as S
 from tidewatch.functions.rounding import round_exact
-from tidewatch.operators.ecdf import DEFAULT_BUCKETS, exact_percentiles
+from tidewatch.operators.ecdf import exact_percentiles
 
 EDGE_PROBS = [i / 10 for i in range(11)]
 DECILE_PROBS = [i / 10 for i in range(1, 10)]
@@ -53,7 +53,7 @@ def bin_counts(n_bins: int = N_BINS, bin_col: str = "_bin") -> list:
     return [F.count_if(F.col(bin_col) == i).alias(f"_c{i}") for i in range(n_bins)]
 
 
-def binned_profile(values: DataFrame, buckets: int = DEFAULT_BUCKETS,
+def binned_profile(values: DataFrame,
                    edges: DataFrame | None = None) -> DataFrame:
     """Per feature: 11 repaired, rounded percentile edges and the 10 bin shares.
 
@@ -63,7 +63,7 @@ def binned_profile(values: DataFrame, buckets: int = DEFAULT_BUCKETS,
     for example from approximate percentiles.
     """
     if edges is None:
-        edges = exact_percentiles(values, ["feature"], EDGE_PROBS, "value", buckets).drop("n")
+        edges = exact_percentiles(values, ["feature"], EDGE_PROBS, "value").drop("n")
     stored = edges.select(
         "feature",
         F.transform(repair_edges(F.col("percentiles")), lambda e: round_exact(e, 6)).alias("bin_edges"),
@@ -91,9 +91,9 @@ def approx_edges(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("value", EDGE_PROBS, accuracy).cast("array<double>").alias("percentiles"))
 
 
-def numeric_summary(values: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def numeric_summary(values: DataFrame) -> DataFrame:
     """Per feature: mean, sample std, min, max and the 9 inner deciles (ties kept)."""
-    q = exact_percentiles(values, ["feature"], DECILE_PROBS, "value", buckets).select(
+    q = exact_percentiles(values, ["feature"], DECILE_PROBS, "value").select(
         "feature", F.col("percentiles").alias("quantiles"))
     m = values.groupBy("feature").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),

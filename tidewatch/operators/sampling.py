@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.stats import seeded_uniform
 from tidewatch.operators.ecdf import distinct_value_ranks
-from tidewatch.operators.joins import checked_broadcast
+from tidewatch.operators.joins import null_safe_join
 
 DEFAULT_SEED = 42
 
@@ -22,27 +22,14 @@ def with_sample_key(df: DataFrame, id_col: str, seed: int = DEFAULT_SEED, out: s
     return df.withColumn(out, seeded_uniform(seed, F.col(id_col)))
 
 
-# Groups up to this size are ranked by a plain window (one sort per group,
-# held by one task); larger groups are cut at a rank found with the
-# bucketed ECDF so that no task sorts a whole group.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
 def take_quota(df: DataFrame, groups: list, quota: DataFrame, id_col: str,
-               seed: int = DEFAULT_SEED, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+               seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``quota`` rows per group, chosen uniformly without replacement.
 
     ``quota`` has the ``groups`` columns and ``_quota`` (an integer; groups
-    without a row take nothing). Returns the chosen rows of ``df``. The
-    strategy follows a size check of the largest group.
+    without a row take nothing). Returns the chosen rows of ``df``.
     """
     keyed = with_sample_key(df, id_col, seed)
-    if groups and window_limit:
-        largest = keyed.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-        if largest <= window_limit:
-            w = Window.partitionBy(*groups).orderBy("_u", id_col)
-            ranked = keyed.join(checked_broadcast(quota), groups).withColumn("_r", F.row_number().over(w))
-            return ranked.where(F.col("_r") <= F.col("_quota")).drop("_r", "_u", "_quota")
     if not groups:
         keyed = keyed.withColumn("_g", F.lit(0))
         quota = quota.withColumn("_g", F.lit(0))
@@ -52,10 +39,10 @@ def take_quota(df: DataFrame, groups: list, quota: DataFrame, id_col: str,
         drop_g = False
     ranks = distinct_value_ranks(keyed.select(*groups, F.col("_u").alias("value")), groups, "value")
     # The cut: the key value whose rank range holds the quota-th row.
-    cut = ranks.join(quota, groups).where(
+    cut = null_safe_join(ranks, quota, groups).where(
         (F.col("cum_lt") < F.col("_quota")) & (F.col("_quota") <= F.col("cum_le"))
     ).select(*groups, F.col("value").alias("_cut"), (F.col("_quota") - F.col("cum_lt")).alias("_need"))
-    joined = keyed.join(checked_broadcast(cut), groups)
+    joined = null_safe_join(keyed, cut, groups)
     below = joined.where(F.col("_u") < F.col("_cut"))
     at = joined.where(F.col("_u") == F.col("_cut"))
     tie = Window.partitionBy(*groups).orderBy(id_col)

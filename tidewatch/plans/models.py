@@ -21,6 +21,7 @@ from tidewatch.operators import profile as P
 from tidewatch.operators import registry as R
 from tidewatch.operators import sampling as SM
 from tidewatch.operators import treeshap as TS
+from tidewatch.operators.onnx_scoring import score_onnx
 from tidewatch.plans import inputs as I
 from tidewatch.plans.card_prep import drifted_eval_features
 from tidewatch.session import checkpoint_root
@@ -208,15 +209,16 @@ def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus_path = f"{store}/retrain_corpus"
     # The corpus is written once and read back, so training passes do not
     # re-parse the feed or redo the sampling.
-    _corpus(spark, base_dir).where(ML.complete_rows(FEATURES)).write.mode("overwrite").parquet(corpus_path)
-    corpus = spark.read.parquet(corpus_path)
+    _corpus(spark, base_dir).write.mode("overwrite").parquet(corpus_path)
+    everything = spark.read.parquet(corpus_path)
+    corpus = everything.where(ML.complete_rows(FEATURES))
     weighted = ML.balanced_weight(corpus, "label", "weight", base="copies")
     cand = ML.forest(FEATURES, depth=RETRAIN_DEPTH).fit(weighted)
     ML.save(cand, f"{store}/candidate")
     ev = eval_set(spark, base_dir)
     old, new = _f1(prod, ev).f1, _f1(cand, ev).f1
     ok = new >= old - PROMOTION_TOLERANCE
-    n_train = corpus.select(F.sum("copies")).first()[0]
+    n_train = everything.select(F.sum("copies")).first()[0]
     out = spark.createDataFrame(
         [(float(old), float(new), float(new - old), "SUCCESS" if ok else "REJECTED",
           "PROMOTED_TO_PRODUCTION" if ok else "REJECTED", int(n_train or 0))],
@@ -301,3 +303,11 @@ def train_bank_model(spark: SparkSession, base_dir: str) -> DataFrame:
                                  F.count_if(F.col("split") == "test").alias("test_samples"))
     return counts.join(m.join(r, "_k"), how="inner").select(
         "train_samples", "test_samples", "macro_f1", "precision", "recall", "roc_auc")
+
+
+def score_with_onnx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every complete card event scored with the newest model that was delivered as an ONNX file."""
+    files = spark.read.parquet(f"{base_dir.rstrip('/')}/fraud_model_files.parquet")
+    newest = files.orderBy(F.char_length("version").desc(), F.desc("version")).first()
+    events = I.card_events(spark, base_dir).where(ML.complete_rows(FEATURES))
+    return score_onnx(events, bytes(newest.model_onnx), FEATURES, ["event_id"])

@@ -8,8 +8,6 @@ replace exactly the files it wrote before, so at-least-once delivery of
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,30 +36,24 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list) -> None:
      .partitionBy(*partition_cols).parquet(path))
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def with_epoch(df: DataFrame, epoch: int) -> DataFrame:
+    return df.withColumn("epoch", F.lit(int(epoch)).cast("bigint"))
 
 
-def local_dir(path: str) -> str | None:
-    """The local folder of a file: path (None for remote file systems)."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if path.startswith("/"):
-        return path
-    return None
+#: Where a record stood in the feed; the earliest record of an event counts.
+COORDINATES = ["msg_ts", "msg_partition", "msg_offset"]
 
 
-def ensure_dir(path: str) -> None:
-    d = local_dir(path)
-    if d:
-        os.makedirs(d, exist_ok=True)
+def replaced_path(lake: str) -> str:
+    """The table of landed records whose event turned out to have an earlier one."""
+    return f"{lake}_replaced"
 
 
-def with_epoch(df: DataFrame, epoch: int) -> DataFrame:
-    return df.withColumn("epoch", F.lit(int(epoch)).cast("bigint"))
+def current_events(spark: SparkSession, lake: str, before: int | None = None) -> DataFrame:
+    """The lake's events, one record each; with ``before`` as they stood before that micro-batch."""
+    earlier = F.lit(True) if before is None else F.col("epoch") < before
+    events = spark.read.parquet(lake).where(earlier)
+    if not exists(spark, replaced_path(lake)):
+        return events
+    replaced = spark.read.parquet(replaced_path(lake)).where(earlier).select("event_id", *COORDINATES)
+    return events.join(replaced, ["event_id", *COORDINATES], "left_anti")
