@@ -95,6 +95,14 @@ def test_ranking_known_answers(spark):
     assert abs(a.roc_auc - 0.75) < 1e-3
 
 
+def test_approximate_area_tells_close_scores_apart(spark):
+    """20,000 made-up scores within one millionth of each other, a third of them equal."""
+    df = spark.range(20_000).selectExpr("1 AS k", "int(id % 7 = 0) AS y",
+                                        "1e-6 * IF(id % 3 = 0, 0.5, rand(5) + 0.3 * int(id % 7 = 0)) AS s").persist()
+    exact = M.ranking_quality(df, ["k"], "y", "s").first().roc_auc
+    assert exact > 0.6 and abs(M.approx_roc_auc(df, ["k"], "y", "s").first().roc_auc - exact) < 1e-3
+
+
 def test_sustained_alerts_fire_every_third(spark):
     flags = [True, True, False, True, True, True, True, True, True, True]
     df = spark.createDataFrame([("f", b, fl, 0.3, 0.01) for b, fl in enumerate(flags)],

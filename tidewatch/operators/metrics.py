@@ -117,23 +117,30 @@ def ranking_quality(df: DataFrame, keys: list, label: str, score: str) -> DataFr
         F.when(P > 0, F.col("_ap_num") / P).alias("average_precision"))
 
 
-def approx_roc_auc(df: DataFrame, keys: list, label: str, score: str, grid: int = 100_000) -> DataFrame:
-    """ROC AUC from scores bucketed on a fixed grid of [0, 1] (``grid`` buckets).
-
-    Pairs sharing a bucket count half, so the error is at most half the
-    share of (positive, negative) pairs that share a bucket with different
-    scores; scores with at most log10(grid) decimals give the exact value.
-    The per-key table has at most grid + 1 rows, whatever the data volume.
+def approx_roc_auc(df: DataFrame, keys: list, label: str, score: str, points: int = 2000) -> DataFrame:
+    """ROC AUC per key from ``points`` quantiles of the scores of each class, with exact counts.
+
+    The area is the chance that a random positive scores above a random
+    negative. Replacing a class by its quantiles moves its distribution by
+    at most 1 / (2 points), and the quantile sketch by 1 / (10 points) more,
+    so the error is at most 1.2 / points: 0.0006 by default, whatever the
+    scores look like. The events are read in one partial aggregation; what
+    is left per key are the quantiles.
     """
     valid = df.where(F.col(label).isNotNull() & F.col(score).isNotNull() & ~F.isnan(score))
-    b = F.floor(F.least(F.greatest(F.col(score), F.lit(0.0)), F.lit(1.0)) * grid + 1e-9)
-    per = valid.groupBy(*keys, b.alias("_b")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    w = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_pos_above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
-    agg = per.groupBy(*keys).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("neg") * (F.col("_pos_above") + 0.5 * F.col("pos"))).alias("_num"))
-    return agg.where((F.col("positives") > 0) & (F.col("negatives") > 0)).select(
-        *keys, "positives", "negatives",
-        (F.col("_num") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"))
+    at = F.lit([(i + 0.5) / points for i in range(points)])
+    positive = F.col(label) == 1
+    sketch = valid.groupBy(*keys).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"),
+        F.percentile_approx(F.when(positive, F.col(score)), at, 10 * points).alias("_pos"),
+        F.percentile_approx(F.when(~positive, F.col(score)), at, 10 * points).alias("_neg")
+    ).where((F.col("positives") > 0) & (F.col("negatives") > 0))
+    both = F.concat(
+        F.transform("_pos", lambda s: F.struct(s.alias("s"), F.lit(1).alias("pos"), F.lit(0).alias("neg"))),
+        F.transform("_neg", lambda s: F.struct(s.alias("s"), F.lit(0).alias("pos"), F.lit(1).alias("neg"))))
+    counts = [*keys, "positives", "negatives"]
+    per = sketch.select(*counts, F.inline(both)).groupBy(*counts, "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    below = Window.partitionBy(*counts).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    won = F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg")))
+    return per.groupBy(*counts).agg((won / float(points * points)).alias("roc_auc"))
