@@ -33,7 +33,8 @@ def test_bank_presets(spark, sf_small):
     assert (out.duration >= 10).all()
     assert (mild.age == (hist.loc[mild.index].age + 8).clip(18, 95)).all()
     assert np.allclose(severe.balance, 0.2 * hist.loc[severe.index].balance - 500)
-    assert set(severe.contact.dropna()) == {"cellular"}
+    assert (severe.contact == "cellular").all()
+    assert mild.contact.isna().sum() == hist.contact.isna().sum() > 0
     assert set(severe.housing) <= {"yes", "no"}
 
 
