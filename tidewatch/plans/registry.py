@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import alerts as A
 from tidewatch.operators import registry as R
 from tidewatch.plans import inputs as I
+from tidewatch.sources.feed import FEED_EVENTS_SQL_CTE
 from tidewatch.sources.tables import read_table
 from tidewatch.sources.versioned import write_version
 
@@ -74,6 +75,22 @@ def tag_active_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
          & (F.col("model_version") != F.col("version"))).alias("mismatch"))
 
 
+def stale_model_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client: how many of its events used an outdated model, and whether the last one still did.
+
+    The last event is the one whose record came last to the topic. Clients
+    that send no key share one row.
+    """
+    events = I.card_events(spark, base_dir, keep_coordinates=True)
+    tagged = A.as_of_version(events, "msg_ts", card_versions(spark, base_dir))
+    stale = F.coalesce(F.col("model_version") != F.col("version"), F.lit(False))
+    last = F.max_by(F.struct("model_version", stale.alias("stale")), F.struct("msg_ts", "msg_partition", "msg_offset"))
+    return tagged.groupBy("msg_key").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(stale).alias("stale_events"), last.alias("_last")).select(
+        "msg_key", "events", "stale_events", F.col("_last.model_version").alias("latest_version"),
+        (~F.col("_last.stale")).alias("up_to_date"))
+
+
 # Reference SQL (DuckDB dialect); tests compare the jobs with it.
 
 REGISTRY_HISTORY_SQL = """
@@ -86,3 +103,18 @@ SELECT entry_no,
        COALESCE(json_extract_string(entry_json, '$.trigger_reason'), 'Baseline training') AS reason
 FROM model_registry
 """
+
+STALE_MODEL_CLIENTS_SQL = "WITH " + FEED_EVENTS_SQL_CTE + r""",
+r AS (SELECT entry_no, json_extract_string(entry_json, '$.version') AS version,
+             TRY_CAST(COALESCE(json_extract_string(entry_json, '$.timestamp'),
+                               json_extract_string(entry_json, '$.trained_at')) AS TIMESTAMPTZ) AS t
+      FROM model_registry
+      WHERE COALESCE(json_extract_string(entry_json, '$.dataset'), 'creditcard') = 'creditcard'),
+e AS (SELECT msg_key, msg_ts, msg_partition, msg_offset, TRIM(json_extract_string(j, '$.model_version'), ' ') AS sent,
+             (SELECT ARG_MAX(version, (t, entry_no)) FROM r WHERE t <= CAST(msg_ts AS TIMESTAMPTZ)) AS registered
+      FROM card)
+SELECT msg_key, COUNT(*) AS events, COUNT(*) FILTER (WHERE sent <> registered) AS stale_events,
+       LAST(sent ORDER BY msg_ts, msg_partition, msg_offset) AS latest_version,
+       LAST(COALESCE(sent = registered, TRUE) ORDER BY msg_ts, msg_partition, msg_offset) AS up_to_date
+FROM e GROUP BY msg_key
+"""

@@ -105,6 +105,24 @@ def top_attribution_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
                        rank.cast("int").alias("rank"))
 
 
+def recovery_by_served_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live fraud F1 of each served model version, and its change from the version served before it.
+
+    A batch that was written again counts once, with its latest row. The
+    order of the versions is a window over one row per version.
+    """
+    log = _latest(_log(spark, base_dir, "accuracy_log"), ["batch_id", "model_version"])
+    weight = F.col("record_count")
+    versions = log.groupBy("model_version").agg(
+        F.min(_t()).alias("first_served"), F.count(F.lit(1)).alias("batches"),
+        F.sum(weight).cast("bigint").alias("events"),
+        F.try_divide(F.sum(F.col("fraud_f1") * weight), F.sum(weight)).alias("live_f1"))
+    order = Window.orderBy("first_served", "model_version")
+    return versions.withColumns({
+        "previous_version": F.lag("model_version").over(order),
+        "f1_change": F.col("live_f1") - F.lag("live_f1").over(order)})
+
+
 def attribution_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline against latest-batch attribution for every logged feature (missing = 0)."""
     log = _log(spark, base_dir, "attribution_log")
@@ -282,3 +300,15 @@ SELECT * FROM (
          CAST(NULL AS DOUBLE) AS psi_score, status, f1_recovery_delta
   FROM rr) WHERE rank <= 3
 """
+
+RECOVERY_BY_SERVED_VERSION_SQL = """
+WITH a AS (SELECT *, CAST(window_end AS TIMESTAMPTZ) AS t FROM accuracy_log),
+l AS (SELECT DISTINCT batch_id, model_version, t, record_count, fraud_f1 FROM a
+      QUALIFY RANK() OVER (PARTITION BY batch_id, model_version ORDER BY t DESC) = 1),
+v AS (SELECT model_version, MIN(t) AS first_served, COUNT(*) AS batches, SUM(record_count) AS events,
+             SUM(fraud_f1 * record_count) / NULLIF(SUM(record_count), 0) AS live_f1
+      FROM l GROUP BY model_version)
+SELECT model_version, CAST(first_served AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_served, batches, CAST(events AS BIGINT) AS events,
+       live_f1, LAG(model_version) OVER w AS previous_version, live_f1 - LAG(live_f1) OVER w AS f1_change
+FROM v WINDOW w AS (ORDER BY first_served, model_version)
+"""

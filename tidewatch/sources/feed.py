@@ -224,7 +224,7 @@ usable AS (SELECT * FROM recs WHERE CASE WHEN json_valid(j) THEN json_type(j) =
 dataset_events AS (
   SELECT * FROM (
     SELECT json_extract_string(j, '$.event_id') AS event_id, json_extract_string(j, '$.dataset') AS dataset,
-           msg_ts, msg_partition, msg_offset, j,
+           msg_ts, msg_partition, msg_offset, msg_key, j,
            CAST(FLOOR(epoch_us(msg_ts - TIMESTAMPTZ '2026-11-02 00:00:00+00') / 3600000000.0) AS BIGINT) AS batch_id,
            ROW_NUMBER() OVER (PARTITION BY json_extract_string(j, '$.event_id')
                               ORDER BY msg_ts, msg_partition, msg_offset) AS rn
