@@ -10,8 +10,10 @@ from tidewatch.operators import alerts as A
 from tidewatch.plans import card_drift
 from tidewatch.plans import streams as ST
 from tidewatch.plans import inputs as I
+from tidewatch.streaming import lake as L
 from tidewatch.streaming import monitor as MON
 from tidewatch.sources.tables import read_table
+from tidewatch.sources.versioned import write_version
 
 
 def test_stream_restart_matches_batch(spark, sf_small):
@@ -35,7 +37,7 @@ def test_stream_restart_matches_batch(spark, sf_small):
     assert lake.count() == batch_events.count() == lake.select("event_id").distinct().count()
     assert lake.select("event_id", "batch_id").exceptAll(batch_events.select("event_id", "batch_id")).count() == 0
 
-    got = spark.read.parquet(paths.drift_log).select("batch_id", "feature", "psi", "ks_stat", "is_drift")
+    got = L.read_batches(spark, paths.drift_log).select("batch_id", "feature", "psi", "ks_stat", "is_drift")
     want = card_drift.numeric_drift_report(spark, sf_small).select("batch_id", "feature", "psi", "ks_stat", "is_drift")
     g = {(r.batch_id, r.feature): r for r in got.collect()}
     w = {(r.batch_id, r.feature): r for r in want.collect()}
@@ -43,12 +45,13 @@ def test_stream_restart_matches_batch(spark, sf_small):
     for k in w:
         assert abs(g[k].psi - w[k].psi) < 1e-12 and abs(g[k].ks_stat - w[k].ks_stat) < 1e-12
         assert g[k].is_drift == w[k].is_drift
-    alerts = spark.read.parquet(paths.alert_log)
+    alerts = L.current_alerts(spark, paths.alert_log)
     assert alerts.count() == alerts.select("feature", "batch_id").distinct().count()
     assert alerts.where(F.col("batch_id").isNull()).count() == 0
-    # Appended alerts are final: each equals an alert of the batch answer.
+    # The log comes to the alerts of the batch answer, those of the newest batch included.
     batch_alerts = A.alerts_from_metrics(card_drift.numeric_drift_report(spark, sf_small))
     assert alerts.select("feature", "batch_id").exceptAll(batch_alerts.select("feature", "batch_id")).count() == 0
+    assert alerts.count() == batch_alerts.count()
     derived = ST.alerts_of(spark, paths).select("feature", "batch_id", "psi_score")
     assert derived.exceptAll(batch_alerts.select("feature", "batch_id", "psi_score")).count() == 0
     assert batch_alerts.select("feature", "batch_id", "psi_score").exceptAll(derived).count() == 0
@@ -63,16 +66,15 @@ def test_monitor_picks_up_new_registry_versions(spark, sf_small):
     table = pq.read_table(os.path.join(sf_small, "inference_feed.parquet")).sort_by("msg_ts")
     half = table.num_rows // 2
     reg = R.normalize(read_table(spark, sf_small, "model_registry"))
-    reg.write.mode("overwrite").parquet(reg_path)
+    write_version(reg, reg_path)
     paths = MON.MonitorPaths(root)
     cfg = MON.MonitorConfig(compute_metrics=False, registry_path=reg_path)
     pq.write_table(table.slice(0, half), os.path.join(src, "part-0.parquet"))
     MON.run_monitor(spark, src, paths, cfg)
     cut = table.slice(half, 1).column("msg_ts")[0].as_py()
-    promoted = R.upsert(spark.read.parquet(reg_path), {"dataset": "creditcard", "version": "v_promoted",
+    promoted = R.upsert(reg, {"dataset": "creditcard", "version": "v_promoted",
                                                        "registered_at": cut.isoformat()})
-    promoted.write.mode("overwrite").parquet(reg_path + "_next")
-    spark.read.parquet(reg_path + "_next").write.mode("overwrite").parquet(reg_path)
+    write_version(promoted, reg_path)
     pq.write_table(table.slice(half, table.num_rows - half), os.path.join(src, "part-1.parquet"))
     MON.run_monitor(spark, src, paths, cfg)
     lake = spark.read.parquet(paths.lake)

@@ -1,10 +1,9 @@
 """Scoring with a supplied ONNX model as a Spark job.
 
-The model bytes are broadcast once; each Python worker builds one ONNX
-Runtime session per model and reuses it for every Arrow batch it scores.
-A model with one input gets a float32 matrix of the feature columns in the
-given order; a model with several inputs gets one column per input name.
-Probabilities may come back as an array or as one map per row.
+Each Python worker builds one ONNX Runtime session per model and reuses it
+for every Arrow batch it scores. A model gets a float32 matrix of the feature
+columns in the given order and returns labels and class probabilities, these
+as an array or as one map per row.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SESSIONS: dict = {}
 
@@ -39,37 +38,26 @@ def _probabilities(raw, n: int) -> np.ndarray:
     return arr.reshape(n, -1)
 
 
-def score_onnx(df: DataFrame, model_bytes: bytes, features: list, keys: list,
-               positive_index: int = 1) -> DataFrame:
-    """Add ``label`` (class index) and ``probability`` of class ``positive_index``.
+def onnx_scores(models: dict, version: Column, features: list) -> Column:
+    """``prediction`` (the model's own label) and ``probability`` (class 1) as a struct column.
 
-    The model's second output must hold the class probabilities.
+    ``models`` maps versions to the content of ONNX files; it goes to every
+    executor, so it should hold the versions in use only. Each row is scored
+    with the model of its ``version``; both fields are null if there is none
+    or if a feature is null or NaN.
     """
-    bc = df.sparkSession.sparkContext.broadcast(model_bytes)
-    schema = T.StructType([df.schema[k] for k in keys] + [
-        T.StructField("label", T.LongType()), T.StructField("probability", T.DoubleType())])
-
-    def run(batches):
-        sess = _session(bc.value)
-        inputs = sess.get_inputs()
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = pdf[features].to_numpy(dtype=np.float32)
-            if len(inputs) == 1:
-                feed = {inputs[0].name: x}
-            else:
-                feed = {i.name: pdf[i.name].to_numpy(dtype=np.float32).reshape(-1, 1) for i in inputs}
-            probs = sess.run(None, feed)[1]
-            p = _probabilities(probs, len(pdf))
-            out = pdf[keys].copy()
-            # Binary models: class 1 when its probability is at least 0.5, the
-            # rule used for MLlib scores; otherwise the most probable class.
-            if p.shape[1] == 2:
-                out["label"] = (p[:, 1] >= 0.5).astype(np.int64)
-            else:
-                out["label"] = np.argmax(p, axis=1).astype(np.int64)
-            out["probability"] = p[:, positive_index]
-            yield out
-
-    return df.select(*keys, *features).mapInPandas(run, schema)
+    @F.pandas_udf("prediction int, probability double")
+    def run(versions: pd.Series, rows: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame({"prediction": pd.Series(pd.NA, versions.index, "Int32"), "probability": np.nan}, versions.index)
+        whole = rows.notna().all(axis=1)
+        for name in versions[whole].dropna().unique():
+            if name in models:
+                at = whole & (versions == name)
+                session = _session(models[name])
+                label, raw = session.run(None, {session.get_inputs()[0].name: rows[at].to_numpy(dtype=np.float32)})[:2]
+                out.loc[at, "prediction"] = np.asarray(label).reshape(-1).astype(np.int32)
+                out.loc[at, "probability"] = _probabilities(raw, int(at.sum()))[:, 1]
+        out["probability"] = out["probability"].astype("Float64")
+        return out
+
+    return run(version, F.struct(*[F.col(f).cast("double").alias(f) for f in features]))

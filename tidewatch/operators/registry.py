@@ -60,22 +60,13 @@ def upsert(reg: DataFrame, entry: dict) -> DataFrame:
     """The registry after writing ``entry``: it becomes active, others of its dataset superseded.
 
     An entry with the same dataset and version is replaced in place;
-    otherwise the entry gets max(entry_no) + 1. Idempotent.
+    otherwise the entry gets max(entry_no) + 1. Idempotent. ``entry`` may name
+    any column of the registry; those it leaves out are null in its row.
     """
-    cols = ["entry_no", "dataset", "version", "model_type", "status", "f1", "precision", "recall",
-            "registered_at"]
-    base = reg.select(*cols)
     same = (F.col("dataset") == F.lit(entry["dataset"])) & (F.col("version") == F.lit(entry["version"]))
-    existing_no = base.where(same).select(F.min("entry_no")).scalar()
-    next_no = base.select(F.max("entry_no") + 1).scalar()
-    new_row = reg.sparkSession.range(1).select(
-        F.coalesce(existing_no, next_no, F.lit(1)).cast("int").alias("entry_no"),
-        F.lit(entry["dataset"]).alias("dataset"), F.lit(entry["version"]).alias("version"),
-        F.lit(entry.get("model_type")).cast("string").alias("model_type"), F.lit("active").alias("status"),
-        F.lit(entry.get("f1")).cast("double").alias("f1"),
-        F.lit(entry.get("precision")).cast("double").alias("precision"),
-        F.lit(entry.get("recall")).cast("double").alias("recall"),
-        F.lit(entry.get("registered_at")).cast("timestamp").alias("registered_at"))
-    kept = base.where(~same).withColumn(
+    number = F.coalesce(reg.where(same).select(F.min("entry_no")).scalar(), reg.select(F.max("entry_no") + 1).scalar(), F.lit(1))
+    values = {c: F.lit(entry.get(c)) for c in reg.columns} | {"entry_no": number, "status": F.lit("active")}
+    new_row = reg.sparkSession.range(1).select(*[v.cast(reg.schema[c].dataType).alias(c) for c, v in values.items()])
+    kept = reg.where(~F.coalesce(same, F.lit(False))).withColumn(
         "status", F.when(F.col("dataset") == F.lit(entry["dataset"]), F.lit("superseded")).otherwise(F.col("status")))
     return kept.unionByName(new_row)

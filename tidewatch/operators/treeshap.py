@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.operators.models import complete_rows
+from tidewatch.operators.sampling import sample_n_per_group
+
 
 def forest_tables(spark: SparkSession, model_path: str) -> list:
     """Trees of a saved forest as dicts of arrays, read from the model's Parquet node data."""
@@ -172,3 +175,24 @@ def attributions(df: DataFrame, features: list, trees: list, keys: list) -> Data
 
 def mean_abs_attribution(attr: DataFrame, keys: list) -> DataFrame:
     return attr.groupBy(*keys, "feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
+
+
+def attribution_drift(events: DataFrame, features: list, monitored: list, trees: list, baseline: DataFrame,
+                      min_rows: int, sample: int, missing_baseline: float = 1e-4) -> DataFrame:
+    """Per batch of at least ``min_rows`` events: how far each monitored feature's mean absolute attribution moved.
+
+    Attributions come from up to ``sample`` seeded events of the batch that
+    have every feature; a batch without such events has attribution 0.
+    ``baseline`` holds ``mean_abs_shap`` per feature.
+    """
+    sizes = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    complete = events.where(complete_rows(features)).join(sizes.select("batch_id"), "batch_id", "left_semi")
+    chosen = sample_n_per_group(complete, ["batch_id"], sample, "event_id")
+    now = mean_abs_attribution(attributions(chosen, features, trees, ["batch_id", "event_id"]), ["batch_id"])
+    grid = sizes.select("batch_id", F.explode(F.lit(list(monitored))).alias("feature"))
+    before, after = F.col("baseline_shap"), F.col("batch_shap")
+    return grid.join(now, ["batch_id", "feature"], "left").join(
+        baseline.select("feature", F.col("mean_abs_shap").alias("_before")), "feature", "left").select(
+        "batch_id", "feature", F.coalesce("_before", F.lit(missing_baseline)).alias("baseline_shap"),
+        F.coalesce("mean_abs_shap", F.lit(0.0)).alias("batch_shap")).withColumn(
+        "drift_ratio", F.abs(after - before) / (before + 1e-6))

@@ -1,16 +1,17 @@
 """Model jobs: train, store, score, explain, retrain and promote.
 
-Trained models live in a model store under ``spark.checkpoint.dir`` keyed
-by the input folder, so scoring and attribution jobs reuse the model that
-``train_fraud_models`` fitted instead of training again.
+Trained models live in a model store (``sources.model_store``); its registry
+says which version is in production. Pass ``store`` to keep them for good;
+by default each application has a store under ``spark.checkpoint.dir`` for
+every input folder.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +22,14 @@ from tidewatch.operators import profile as P
 from tidewatch.operators import registry as R
 from tidewatch.operators import sampling as SM
 from tidewatch.operators import treeshap as TS
-from tidewatch.operators.onnx_scoring import score_onnx
+from tidewatch.operators.onnx_scoring import onnx_scores
 from tidewatch.plans import inputs as I
-from tidewatch.plans.card_prep import drifted_eval_features
+from tidewatch.plans.card_prep import REFERENCE_ROWS, drifted_eval_features
 from tidewatch.session import checkpoint_root
+from tidewatch.sources.feed import BANK_DATASET, CARD_DATASET
+from tidewatch.sources.model_store import ModelStore, new_version
 from tidewatch.sources.tables import read_table
-from tidewatch.streaming import lake as L
+from tidewatch.streaming.lake import exists
 
 FEATURES = list(S.CARD_FEATURES)
 PROMOTION_TOLERANCE = 0.05
@@ -34,18 +37,19 @@ RETRAIN_DEPTH = 16
 RETRAIN_NEGATIVES = 50_000
 LAKE_POSITIVE_TARGET = 100
 SHAP_BATCH_SAMPLE = 50
-MISSING_BASELINE_SHAP = 1e-4
 
 
-def store_dir(spark: SparkSession, base_dir: str) -> str:
-    """Model store of this application for one input folder.
-
-    Keyed by the Spark application id, so every file in it was written by
-    this run (later jobs of the run reuse the trained models).
-    """
+def model_store(spark: SparkSession, base_dir: str) -> ModelStore:
+    """The model store of this application for one input folder, with the registry of that folder to start from."""
     digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    app = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark)}/model-store/{app}/{digest}"
+    store = ModelStore(spark, f"{checkpoint_root(spark)}/model-store/{spark.sparkContext.applicationId}/{digest}")
+    return with_registry(store, base_dir)
+
+
+def with_registry(store: ModelStore, base_dir: str) -> ModelStore:
+    """``store``, whose registry begins with the entries of ``model_registry`` if it has none yet."""
+    store.once("registry", lambda: R.normalize(read_table(store.spark, base_dir, "model_registry")))
+    return store
 
 
 def labelled_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,122 +59,149 @@ def labelled_history(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("class").alias("label"))
 
 
-def _split(spark, base_dir, store):
-    path = f"{store}/split"
-    if not L.exists(spark, path):
-        hist = labelled_history(spark, base_dir)
-        # Written once: later jobs read the table instead of recomputing the split.
-        SM.stratified_split(hist, "label", "row_no", 0.2, SM.DEFAULT_SEED).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _evaluate(scored: DataFrame, model_type: str) -> DataFrame:
-    m = M.binary_metrics(M.confusion(scored.withColumn("_k", F.lit(model_type)), ["_k"], "label", "prediction"), ["_k"])
-    r = M.ranking_quality(scored.withColumn("_k", F.lit(model_type)), ["_k"], "label", "probability")
-    return m.join(r, "_k").select(F.col("_k").alias("model_type"), "precision", "recall", "f1", "roc_auc",
-                                  F.col("average_precision").alias("pr_auc"))
-
-
-def train_fraud_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the forest and boosted candidates, evaluate on the test split, keep and register the champion."""
-    store = store_dir(spark, base_dir)
-    split = _split(spark, base_dir, store)
-    train = split.where((F.col("split") == "train") & ML.complete_rows(FEATURES))
-    test = split.where(F.col("split") == "test")
-    rf = ML.forest(FEATURES).fit(ML.balanced_weight(train))
-    gbt = ML.boosted(FEATURES).fit(ML.scale_pos_weight(train))
-    ML.save(rf, f"{store}/random_forest")
-    ML.save(gbt, f"{store}/boosted_trees")
-    rf.stages[-1].write().overwrite().save(f"{store}/random_forest_trees")
-    n_test = test.count()
-    evals = _evaluate(ML.score(rf, test, FEATURES), "random_forest").unionByName(
-        _evaluate(ML.score(gbt, test, FEATURES), "boosted_trees"))
-    rows = {r.model_type: r for r in evals.collect()}
-    champion = "random_forest" if rows["random_forest"].f1 >= rows["boosted_trees"].f1 else "boosted_trees"
-    ML.save(rf if champion == "random_forest" else gbt, f"{store}/champion")
-    meta = {"champion": champion, "version": f"{champion}-{store.rsplit('/', 1)[-1][:8]}",
-            "f1": rows[champion].f1, "precision": rows[champion].precision, "recall": rows[champion].recall}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").parquet(f"{store}/champion_meta")
-    _register(spark, base_dir, store, meta)
-    return evals.withColumns({"test_samples": F.lit(n_test).cast("bigint"),
-                              "champion": F.col("model_type") == F.lit(champion)})
-
-
-def _register(spark, base_dir, store, meta):
-    reg = R.normalize(read_table(spark, base_dir, "model_registry"))
-    entry = {"dataset": "creditcard", "version": meta["version"], "model_type": meta["champion"],
-             "f1": meta["f1"], "precision": meta["precision"], "recall": meta["recall"],
-             "registered_at": datetime.now(timezone.utc).isoformat()}
-    R.upsert(reg, entry).write.mode("overwrite").parquet(f"{store}/registry")
-
-
-def champion(spark: SparkSession, base_dir: str):
-    """The stored champion and its metadata, training first if the store is empty."""
-    store = store_dir(spark, base_dir)
-    if not L.exists(spark, f"{store}/champion_meta"):
-        train_fraud_models(spark, base_dir).collect()
-    meta = json.loads(spark.read.parquet(f"{store}/champion_meta").first()["meta"])
-    return ML.load(f"{store}/champion"), meta
-
-
-def score_feed_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def _split_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SM.stratified_split(labelled_history(spark, base_dir), "label", "row_no", 0.2, SM.DEFAULT_SEED)
+
+
+def _judged(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Scores of labelled rows for metrics: a row that cannot be scored counts as not flagged."""
+    return ML.score(model, rows, FEATURES).fillna({"probability": 0.0, "prediction": 0}).withColumn("_k", F.lit(1))
+
+
+def quality_of(model: PipelineModel, rows: DataFrame):
+    """Precision, recall, F1 and accuracy of a model over every row of ``rows``."""
+    return M.binary_metrics(M.confusion(_judged(model, rows), ["_k"], "label", "prediction"), ["_k"]).first()
+
+
+def _now() -> str:
+    return datetime.now(timezone.utc).isoformat()
+
+
+def train_fraud_models(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Fit the forest and boosted candidates, evaluate the saved models on the test split and register the champion."""
+    store = store or model_store(spark, base_dir)
+    split = store.once("split", lambda: _split_history(spark, base_dir))
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    n_test, rows, versions = test.count(), [], {}
+    for kind, fitted in (("random_forest", ML.forest(FEATURES).fit(ML.balanced_weight(train))),
+                         ("boosted_trees", ML.boosted(FEATURES).fit(ML.scale_pos_weight(train)))):
+        versions[kind] = new_version(kind)
+        store.save(fitted, versions[kind])
+        scored = _judged(store.load(versions[kind]), test).select("_k", "label", "prediction", "probability").persist()
+        m = M.binary_metrics(M.confusion(scored, ["_k"], "label", "prediction"), ["_k"]).first()
+        r = M.ranking_quality(scored, ["_k"], "label", "probability").first()
+        scored.unpersist()
+        rows.append((kind, m.precision, m.recall, m.f1, r.roc_auc, r.average_precision, n_test))
+    best = max(rows, key=lambda row: row[3])[0]
+    for kind, precision, recall, f1, roc_auc, pr_auc, _ in rows:
+        if kind == best:
+            store.register({"dataset": CARD_DATASET, "version": versions[kind], "model_type": kind, "f1": f1,
+                            "precision": precision, "recall": recall, "roc_auc": roc_auc, "pr_auc": pr_auc,
+                            "train_samples": train.count(), "test_samples": n_test, "numeric_features": FEATURES,
+                            "registered_at": _now()})
+    # The forest explains scores even while boosted trees are in production.
+    store.write("explained_by", spark.createDataFrame([(versions["random_forest"],)], "version string"))
+    return spark.createDataFrame(
+        rows, "model_type string, precision double, recall double, f1 double, roc_auc double, pr_auc double, "
+              "test_samples bigint").withColumn("champion", F.col("model_type") == best)
+
+
+def champion(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> tuple:
+    """The model in production and its version, training first if the store has none."""
+    store = store or model_store(spark, base_dir)
+    if store.active(CARD_DATASET) is None:
+        train_fraud_models(spark, base_dir, store)
+    version = store.active(CARD_DATASET)
+    return store.load(version), version
+
+
+def score_feed_events(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Class-1 probability and prediction of every card event with the production model."""
-    model, meta = champion(spark, base_dir)
+    model, version = champion(spark, base_dir, store)
     events = I.card_events(spark, base_dir)
     return ML.score(model, events, FEATURES).select(
-        "event_id", "probability", "prediction", F.lit(meta["version"]).alias("model_version"))
+        "event_id", "probability", "prediction", F.lit(version).alias("model_version"))
 
 
-def forest_trees(spark: SparkSession, base_dir: str) -> list:
-    """Node arrays of the stored fraud forest (trained first if needed)."""
-    champion(spark, base_dir)
-    return TS.forest_tables(spark, f"{store_dir(spark, base_dir)}/random_forest_trees")
+def explained_forest(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> tuple:
+    """Node arrays and version of the forest that explains scores: the one in production, or else the last one trained."""
+    store = store or model_store(spark, base_dir)
+    _, version = champion(spark, base_dir, store)
+    if not store.is_forest(version):
+        version = store.read("explained_by").first().version
+    return store.trees(version), version
 
 
 def tree_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """TreeSHAP values of the fraud forest's class-1 probability for every complete card event."""
     events = I.card_events(spark, base_dir).where(ML.complete_rows(FEATURES))
-    return TS.attributions(events, FEATURES, forest_trees(spark, base_dir), ["event_id"])
+    return TS.attributions(events, FEATURES, explained_forest(spark, base_dir)[0], ["event_id"])
+
+
+def attribution_baseline(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Mean absolute attribution per feature over a class-capped history sample; top 5 are monitored.
 
+    It is stored with the version of the forest it belongs to, and made once per version.
+    """
+    store = store or model_store(spark, base_dir)
+    trees, version = explained_forest(spark, base_dir, store)
+
+    def ranked():
+        hist = labelled_history(spark, base_dir).where(ML.complete_rows(FEATURES))
+        quota = SM.capped_total_quota(hist, "label", 1000, 50)
+        sample = SM.take_quota(hist, ["label"], quota, "row_no", SM.DEFAULT_SEED)
+        mean = TS.mean_abs_attribution(TS.attributions(sample, FEATURES, trees, ["row_no"]), [])
+        # A window over the 29 per-feature rows.
+        rank = F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature")))
+        return mean.select("feature", "mean_abs_shap", rank.cast("int").alias("rank")).withColumns(
+            {"monitored": F.col("rank") <= 5, "model_version": F.lit(version)})
+
+    return store.once(f"attribution_baseline/{version}", ranked).select("feature", "mean_abs_shap", "rank", "monitored")
 
-def attribution_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean absolute attribution per feature over a class-capped history sample; top 5 are monitored."""
-    hist = labelled_history(spark, base_dir).where(ML.complete_rows(FEATURES))
-    quota = SM.capped_total_quota(hist, "label", 1000, 50)
-    sample = SM.take_quota(hist, ["label"], quota, "row_no", SM.DEFAULT_SEED)
-    attr = TS.attributions(sample, FEATURES, forest_trees(spark, base_dir), ["row_no"])
-    mean = TS.mean_abs_attribution(attr, [])
-    rank = F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature")))
-    # A window over the 29 per-feature rows.
-    return mean.select("feature", "mean_abs_shap", rank.cast("int").alias("rank")).withColumn(
-        "monitored", F.col("rank") <= 5)
 
+def build_monitoring_baseline(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Binned profiles of the five features that the fraud forest relies on most.
 
-def attribution_drift_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    The profiles and the reference sample of these features are stored
+    beside the attribution baseline, all with the version of the forest.
+    """
+    store = store or model_store(spark, base_dir)
+    ranking = attribution_baseline(spark, base_dir, store).where("monitored")
+    version = explained_forest(spark, base_dir, store)[1]
+    chosen = {r.feature: S.history_column(r.feature) for r in ranking.collect()}
+    marked = F.lit(version).alias("model_version")
+    sample = SM.sample_n(read_table(spark, base_dir, "card_history"), REFERENCE_ROWS, "row_no", SM.DEFAULT_SEED)
+    store.write("reference_sample", P.long_values(sample, chosen, ["row_no"]).select("feature", "row_no", "value", marked))
+    profile = P.binned_profile(P.long_values(read_table(spark, base_dir, "card_history"), chosen))
+    stored = store.write("monitoring_profile", profile.join(ranking, "feature").select("*", marked))
+    return stored.select("feature", "rank", "mean_abs_shap", "n_values", "bin_edges", "expected_proportions")
+
+
+def attribution_drift_by_batch(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Per batch: change of each monitored feature's mean absolute attribution against the baseline."""
-    events = I.card_events(spark, base_dir).where(ML.complete_rows(FEATURES))
-    sizes = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= S.MIN_BATCH_ROWS)
-    complete = events.join(sizes.select("batch_id"), "batch_id", "left_semi")
-    sample = SM.sample_n_per_group(complete, ["batch_id"], SHAP_BATCH_SAMPLE, "event_id")
-    attr = TS.attributions(sample, FEATURES, forest_trees(spark, base_dir), ["batch_id", "event_id"])
-    cur = TS.mean_abs_attribution(attr, ["batch_id"]).where(F.col("feature").isin(S.MONITORED_FEATURES))
-    base = attribution_baseline(spark, base_dir).select("feature", F.col("mean_abs_shap").alias("baseline_shap"))
-    grid = sizes.select("batch_id", F.explode(F.array(*[F.lit(f) for f in S.MONITORED_FEATURES])).alias("feature"))
-    out = grid.join(cur, ["batch_id", "feature"], "left").join(F.broadcast(base), "feature", "left").select(
-        "batch_id", "feature",
-        F.coalesce("baseline_shap", F.lit(MISSING_BASELINE_SHAP)).alias("baseline_shap"),
-        F.coalesce("mean_abs_shap", F.lit(0.0)).alias("batch_shap"))
-    return out.withColumn("drift_ratio", F.abs(F.col("batch_shap") - F.col("baseline_shap"))
-                          / (F.col("baseline_shap") + 1e-6))
-
-
-def _corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = store or model_store(spark, base_dir)
+    events = I.parsed_once(I.card_events(spark, base_dir), ["batch_id", "event_id", *FEATURES])
+    return TS.attribution_drift(events, FEATURES, S.MONITORED_FEATURES, explained_forest(spark, base_dir, store)[0],
+                                attribution_baseline(spark, base_dir, store), S.MIN_BATCH_ROWS, SHAP_BATCH_SAMPLE)
+
+
+def baseline_rows(split: DataFrame, normals: int = RETRAIN_NEGATIVES) -> DataFrame:
+    """All frauds and up to ``normals`` seeded normals; those of the training part come first.
+
+    So the normals that judge a retrained model are not among those it
+    learned from, unless the history has too few others.
+    """
+    per = split.groupBy("label", "split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("label").orderBy(F.desc("split")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.greatest(F.lit(normals) - F.coalesce(F.sum("_n").over(earlier), F.lit(0)), F.lit(0))
+    quota = F.when(F.col("label") == 0, F.least(F.col("_n"), left)).otherwise(F.col("_n"))
+    return SM.take_quota(split, ["label", "split"], per.select("label", "split", quota.alias("_quota")), "row_no", SM.DEFAULT_SEED)
+
+
+def _corpus(spark: SparkSession, base_dir: str, split: DataFrame) -> DataFrame:
     """Baseline rows (all frauds + up to 50,000 seeded normals) and lake events with a copy weight."""
-    hist = labelled_history(spark, base_dir)
-    base = SM.take_quota(hist, ["label"], SM.class_quota(hist, "label", {0: RETRAIN_NEGATIVES}), "row_no",
-                         SM.DEFAULT_SEED)
-    base = base.select(F.lit("baseline").alias("source"), F.col("row_no").cast("string").alias("id"),
-                       *FEATURES, "label", F.lit(1).alias("copies"))
+    base = baseline_rows(split).select(F.lit("baseline").alias("source"), F.col("row_no").cast("string").alias("id"),
+                                       *FEATURES, "label", F.lit(1).alias("copies"))
     lake = I.card_events(spark, base_dir).where(F.col("true_label").isNotNull())
     positives = lake.select(F.count_if(F.col("true_label") == 1)).scalar()
     w = F.greatest(F.lit(1), F.floor(F.lit(float(LAKE_POSITIVE_TARGET)) / F.greatest(F.lit(1), positives))).cast("int")
@@ -181,97 +212,94 @@ def _corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retrain_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows (copies counted), distinct ids and copy weight per source and label of the retraining corpus."""
-    return _corpus(spark, base_dir).groupBy("source", "label").agg(
+    return _corpus(spark, base_dir, _split_history(spark, base_dir)).groupBy("source", "label").agg(
         F.sum("copies").cast("bigint").alias("rows"), F.count_distinct("id").alias("distinct_ids"),
         F.max("copies").cast("int").alias("weight"))
 
 
-def eval_set(spark: SparkSession, base_dir: str) -> DataFrame:
+def eval_set(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
     """The drifted evaluation set with model feature names, written once to the model store."""
-    path = f"{store_dir(spark, base_dir)}/drifted_eval_set"
-    if not L.exists(spark, path):
-        drifted_eval_features(spark, base_dir).select(
-            *[F.col(c).alias(f) for f, c in zip(S.CARD_FEATURES, S.CARD_HISTORY_COLUMNS)],
-            F.col("class").alias("label")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _f1(model, df) -> float:
-    s = ML.score(model, df, FEATURES)
-    m = M.binary_metrics(M.confusion(s.withColumn("_k", F.lit(1)), ["_k"], "label", "prediction"), ["_k"]).first()
-    return m
-
-
-def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Retrain on baseline + lake, compare with production on the drifted set, promote or reject."""
-    store = store_dir(spark, base_dir)
-    prod, meta = champion(spark, base_dir)
-    corpus_path = f"{store}/retrain_corpus"
-    # The corpus is written once and read back, so training passes do not
-    # re-parse the feed or redo the sampling.
-    _corpus(spark, base_dir).write.mode("overwrite").parquet(corpus_path)
-    everything = spark.read.parquet(corpus_path)
-    corpus = everything.where(ML.complete_rows(FEATURES))
+    store = store or model_store(spark, base_dir)
+    return store.once("drifted_eval_set", lambda: drifted_eval_features(spark, base_dir).select(
+        *[F.col(c).alias(f) for f, c in zip(S.CARD_FEATURES, S.CARD_HISTORY_COLUMNS)], F.col("class").alias("label")))
+
+
+def retrain_and_promote(spark: SparkSession, base_dir: str, store: ModelStore | None = None,
+                        promoted_at: str | None = None) -> DataFrame:
+    """Retrain on baseline + lake, compare with production on the drifted set, promote or reject.
+
+    A promoted version is the active one of the store's registry from
+    ``promoted_at`` (now, by default), for later jobs and for streams that
+    follow the registry.
+    """
+    store = store or model_store(spark, base_dir)
+    production, before = champion(spark, base_dir, store)
+    split = store.once("split", lambda: _split_history(spark, base_dir))
+    # Written once and read back, so training passes do not parse the feed or sample again.
+    corpus = store.write("retrain_corpus", _corpus(spark, base_dir, split))
     weighted = ML.balanced_weight(corpus, "label", "weight", base="copies")
-    cand = ML.forest(FEATURES, depth=RETRAIN_DEPTH).fit(weighted)
-    ML.save(cand, f"{store}/candidate")
-    ev = eval_set(spark, base_dir)
-    old, new = _f1(prod, ev).f1, _f1(cand, ev).f1
-    ok = new >= old - PROMOTION_TOLERANCE
-    n_train = everything.select(F.sum("copies")).first()[0]
+    version = new_version("retrained_forest")
+    store.save(ML.forest(FEATURES, depth=RETRAIN_DEPTH).fit(weighted), version)
+    judged_on = eval_set(spark, base_dir, store)
+    old, new = quality_of(production, judged_on), quality_of(store.load(version), judged_on)
+    ok = new.f1 >= old.f1 - PROMOTION_TOLERANCE
+    n_train = int(corpus.select(F.sum("copies")).first()[0] or 0)
     out = spark.createDataFrame(
-        [(float(old), float(new), float(new - old), "SUCCESS" if ok else "REJECTED",
-          "PROMOTED_TO_PRODUCTION" if ok else "REJECTED", int(n_train or 0))],
+        [(old.f1, new.f1, new.f1 - old.f1, "SUCCESS" if ok else "REJECTED",
+          "PROMOTED_TO_PRODUCTION" if ok else "REJECTED", n_train)],
         "baseline_f1 double, retrained_f1 double, f1_recovery_delta double, status string, action string, "
         "train_samples bigint")
-    log = out.select(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("logged_at"),
-                     "status", F.col("baseline_f1").alias("baseline_v1_f1"),
-                     F.col("retrained_f1").alias("retrained_v2_f1"), "f1_recovery_delta",
-                     F.when(F.lit(ok), F.lit(f"{store}/candidate")).alias("model_artifact"), "action")
-    log.write.mode("append").parquet(f"{store}/retrain_log")
+    out.select(F.lit(_now()).alias("logged_at"), "status", F.col("baseline_f1").alias("baseline_v1_f1"),
+               F.col("retrained_f1").alias("retrained_v2_f1"), "f1_recovery_delta", "action",
+               F.lit(before).alias("baseline_version"), F.lit(version).alias("candidate_version"),
+               ).write.mode("append").parquet(store.path("retrain_log"))
     if ok:
-        reg = spark.read.parquet(f"{store}/registry") if L.exists(spark, f"{store}/registry") else \
-            R.normalize(read_table(spark, base_dir, "model_registry"))
-        version = f"retrained-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S')}"
-        R.upsert(reg, {"dataset": "creditcard", "version": version, "model_type": "random_forest", "f1": new,
-                       "registered_at": datetime.now(timezone.utc).isoformat()}) \
-            .write.mode("overwrite").parquet(f"{store}/registry_next")
+        store.register({"dataset": CARD_DATASET, "version": version, "model_type": "random_forest", "f1": new.f1,
+                        "precision": new.precision, "recall": new.recall, "accuracy": new.accuracy,
+                        "train_samples": n_train, "test_samples": new.record_count, "numeric_features": FEATURES,
+                        "trigger_reason": "Sustained drift", "registered_at": promoted_at or _now()})
     return out
 
 
-def compare_candidate_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Production against the retraining candidate on the drifted evaluation set, metric by metric."""
-    store = store_dir(spark, base_dir)
-    prod, _ = champion(spark, base_dir)
-    if not L.exists(spark, f"{store}/candidate"):
-        retrain_and_promote(spark, base_dir).collect()
-    cand = ML.load(f"{store}/candidate")
-    ev = eval_set(spark, base_dir)
-
-    def metrics(model, name):
-        s = ML.score(model, ev, FEATURES).withColumn("_k", F.lit(name))
-        m = M.binary_metrics(M.confusion(s, ["_k"], "label", "prediction"), ["_k"])
-        return m.select(F.explode(F.array(*[F.struct(F.lit(k).alias("metric"), F.col(k).alias("value"))
-                                            for k in ["f1", "precision", "recall", "accuracy"]])).alias("_m")) \
-            .select("_m.metric", F.col("_m.value").alias(name))
-
-    both = metrics(prod, "old_value").join(metrics(cand, "new_value"), "metric")
+def compare_candidate_models(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """The last retrained model against the one it was to replace, metric by metric, on the drifted evaluation set."""
+    store = store or model_store(spark, base_dir)
+    if not exists(spark, store.path("retrain_log")):
+        retrain_and_promote(spark, base_dir, store)
+    last = spark.read.parquet(store.path("retrain_log")).orderBy(F.desc("logged_at")).first()
+    rows = eval_set(spark, base_dir, store)
+    old, new = (quality_of(store.load(v), rows) for v in (last.baseline_version, last.candidate_version))
     delta = F.col("new_value") - F.col("old_value")
-    return both.select("metric", "old_value", "new_value", delta.alias("delta"),
-                       (delta / F.greatest(F.col("old_value"), F.lit(1e-6))).alias("relative_change"))
+    return spark.createDataFrame([(m, old[m], new[m]) for m in ("f1", "precision", "recall", "accuracy")],
+                                 "metric string, old_value double, new_value double").withColumns(
+        {"delta": delta, "relative_change": delta / F.greatest(F.col("old_value"), F.lit(1e-6))})
+
 
+def scored_by_registry(store: ModelStore):
+    """A scorer for streams: each event is scored with the stored model of its ``registry_version``.
 
-def train_bank_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    Events whose version has no model in the store get nulls.
+    """
+    def score(events: DataFrame) -> DataFrame:
+        version = F.col("registry_version")
+        served = [r[0] for r in events.select(version).distinct().collect() if store.has(r[0])]
+        scored = events.where(version.isNull() | ~version.isin(served)).withColumns(
+            {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
+        for v in served:
+            scored = scored.unionByName(ML.score(store.load(v), events.where(version == v), FEATURES))
+        return scored
+    return score
+
+
+def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Scaled numerics + one-hot categories + a random forest for term deposits, on a seeded split."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from tidewatch.plans.bank import validate_bank_history
     data = validate_bank_history(spark, base_dir)
-    split = SM.stratified_split(data, "label", "row_no", 0.2, SM.DEFAULT_SEED)
-    store = store_dir(spark, base_dir)
-    split.write.mode("overwrite").parquet(f"{store}/bank_split")
-    split = spark.read.parquet(f"{store}/bank_split")
+    store = store or model_store(spark, base_dir)
+    split = store.write("bank_split", SM.stratified_split(data, "label", "row_no", 0.2, SM.DEFAULT_SEED))
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     cats = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
     moments = train.agg(*[F.avg(c).alias(f"m_{c}") for c in S.BANK_NUMERIC],
@@ -290,10 +318,11 @@ def train_bank_model(spark: SparkSession, base_dir: str) -> DataFrame:
         RandomForestClassifier(labelCol="label", numTrees=100, maxDepth=12, minInstancesPerNode=5,
                                seed=SM.DEFAULT_SEED)])
     model = pipe.fit(scaled(train))
-    ML.save(model, f"{store}/bank_model")
-    P.numeric_summary(P.long_values(train, {c: c for c in S.BANK_NUMERIC})).write.mode("overwrite") \
-        .parquet(f"{store}/bank_numeric_profile")
-    P.categorical_profile(train, {c: c for c in cats}).write.mode("overwrite").parquet(f"{store}/bank_categorical_profile")
+    version = new_version("bank_forest")
+    store.save(model, version)
+    marked = F.lit(version).alias("model_version")
+    store.write("bank_numeric_profile", P.numeric_summary(P.long_values(train, {c: c for c in S.BANK_NUMERIC})).select("*", marked))
+    store.write("bank_categorical_profile", P.categorical_profile(train, {c: c for c in cats}).select("*", marked))
     from pyspark.ml.functions import vector_to_array
     scored = model.transform(scaled(test)).withColumn("probability", vector_to_array("probability")[1]) \
         .withColumn("prediction", F.col("prediction").cast("int")).withColumn("_k", F.lit(1))
@@ -301,13 +330,38 @@ def train_bank_model(spark: SparkSession, base_dir: str) -> DataFrame:
     r = M.ranking_quality(scored, ["_k"], "label", "probability")
     counts = split.groupBy().agg(F.count_if(F.col("split") == "train").alias("train_samples"),
                                  F.count_if(F.col("split") == "test").alias("test_samples"))
-    return counts.join(m.join(r, "_k"), how="inner").select(
-        "train_samples", "test_samples", "macro_f1", "precision", "recall", "roc_auc")
+    row = counts.join(m.join(r, "_k"), how="inner").first()
+    store.register({"dataset": BANK_DATASET, "version": version, "model_type": "random_forest", "f1": row.f1,
+                    "precision": row.precision, "recall": row.recall, "roc_auc": row.roc_auc, "accuracy": row.accuracy,
+                    "train_samples": row.train_samples, "test_samples": row.test_samples,
+                    "numeric_features": list(S.BANK_NUMERIC), "categorical_features": cats, "registered_at": _now()})
+    names = ["train_samples", "test_samples", "macro_f1", "precision", "recall", "roc_auc"]
+    return spark.createDataFrame([tuple(row[n] for n in names)], "train_samples bigint, test_samples bigint, "
+                                 "macro_f1 double, precision double, recall double, roc_auc double")
+
+
+def delivered_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud models that were delivered as ONNX files: ``version`` and ``model_onnx``."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/fraud_model_files.parquet")
 
 
 def score_with_onnx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every complete card event scored with the newest model that was delivered as an ONNX file."""
-    files = spark.read.parquet(f"{base_dir.rstrip('/')}/fraud_model_files.parquet")
-    newest = files.orderBy(F.char_length("version").desc(), F.desc("version")).first()
+    newest = delivered_models(spark, base_dir).orderBy(F.char_length("version").desc(), F.desc("version")).first()
     events = I.card_events(spark, base_dir).where(ML.complete_rows(FEATURES))
-    return score_onnx(events, bytes(newest.model_onnx), FEATURES, ["event_id"])
+    scores = onnx_scores({newest.version: bytes(newest.model_onnx)}, F.lit(newest.version), FEATURES)
+    return events.select("event_id", scores.alias("_s")).select(
+        "event_id", F.col("_s.prediction").cast("bigint").alias("label"), "_s.probability")
+
+
+def scored_by_delivered_files(spark: SparkSession, base_dir: str):
+    """A scorer for streams: each event is scored with the delivered file of its ``registry_version``.
+
+    Only the files of versions that occur among the events are loaded.
+    """
+    def score(events: DataFrame) -> DataFrame:
+        served = [r[0] for r in events.select("registry_version").distinct().collect() if r[0] is not None]
+        files = delivered_models(spark, base_dir).where(F.col("version").isin(served)).collect()
+        scores = onnx_scores({r.version: bytes(r.model_onnx) for r in files}, F.col("registry_version"), FEATURES)
+        return events.withColumn("_s", scores).select("*", "_s.*").drop("_s")
+    return score

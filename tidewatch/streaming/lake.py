@@ -36,6 +36,27 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list) -> None:
      .partitionBy(*partition_cols).parquet(path))
 
 
+def write_batches(df: DataFrame, path: str, batch_ids: list) -> None:
+    """Replace the log rows of ``batch_ids``; a batch without new rows keeps a row of nulls in place of its old ones."""
+    ids = df.sparkSession.createDataFrame([(b,) for b in batch_ids], "batch_id bigint")
+    write_partitions(ids.join(df, "batch_id", "left"), path, ["batch_id"])
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """A log written by ``write_batches``; every real row has its ``window_end``."""
+    log = spark.read.parquet(path).where("window_end is not null")
+    return log.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
+def current_alerts(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Alerts of the append-only alert log that were not withdrawn; with ``before`` as of that micro-batch."""
+    log = spark.read.parquet(path)
+    if before is not None:
+        log = log.where(F.col("epoch") < before)
+    last = log.groupBy("feature", "batch_id").agg(F.max_by(F.struct("*"), "epoch").alias("_last")).select("_last.*")
+    return last.where("not withdrawn").drop("withdrawn", "epoch")
+
+
 def with_epoch(df: DataFrame, epoch: int) -> DataFrame:
     return df.withColumn("epoch", F.lit(int(epoch)).cast("bigint"))
 
