@@ -2,6 +2,8 @@
 
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from tidewatch.sources import feed as FD
 from tidewatch.sources.tables import SCHEMAS
 
@@ -32,3 +34,26 @@ def test_quarantine_reasons_and_events(spark):
     assert e1.V1 != e1.V1 and e1.V14 == 1.5 and e1.V2 is None
     d = {r.event_id: r for r in FD.delivery_counts(feed).collect()}
     assert (d["e1"].deliveries, d["e1"].archive_copies, d["e1"].kept_offset) == (2, 1, 1)
+
+
+def test_topic_records_read_as_feed_records(spark):
+    """A made-up record in the columns of the Kafka source, and an event on its way out."""
+    sent = FD.to_topic(spark.createDataFrame([('{"event_id": "e1", "dataset": "creditcard"}',)], "payload string"))
+    assert sent.first()["key"] == "e1"
+    records = sent.selectExpr("encode(key, 'utf-8') AS key", "encode(value, 'utf-8') AS value", "'events' AS topic", "3 AS partition",
+                              "7L AS offset", "TIMESTAMP '2026-11-02 05:30:00Z' AS timestamp", "0 AS timestampType")
+    feed = FD.from_topic(records)
+    assert {f.name: f.dataType for f in feed.schema} == {f.name: f.dataType for f in SCHEMAS["inference_feed"]}
+    event = FD.card_events(feed).first()
+    assert (event.event_id, event.batch_id, event.msg_key) == ("e1", 5, "e1")
+
+
+def test_times_without_offset_are_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        texts = ["2026-11-02T05:30:00.25", "2026-11-02T05:30:00.25Z", "2026-11-02T07:30:00.25+02:00", "soon", None]
+        times = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_millis(FD.utc_time(F.col("t"))).alias("ms")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.ms for r in times] == [1793597400250] * 3 + [None] * 2

@@ -60,22 +60,11 @@ def _is_json_object(parsed: Column, payload: Column) -> Column:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the records over the cluster when the scan has fewer splits than cores.
-
-    A small archive can be a single file split, which would parse every
-    payload in one task; large inputs already have enough splits and are
-    left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add ``evt`` (the parsed payload) and ``usable_json`` to feed records."""
     parsed = F.from_json(F.col("payload"), EVENT_SCHEMA, _JSON_OPTIONS)
     return (
-        spread(feed).withColumn("evt", parsed)
+        feed.withColumn("evt", parsed)
         .withColumn("usable_json", _is_json_object(F.col("evt"), F.col("payload")))
     )
 
@@ -87,8 +76,9 @@ def batch_id_col(ts: Column, feed_spec: S.FeedSpec = S.FeedSpec()) -> Column:
 
 
 def utc_time(text: Column) -> Column:
-    """ISO-8601 text (offset or Z, with or without fraction) as a timestamp; null if unreadable."""
-    return text.try_cast(T.TimestampType())
+    """ISO-8601 text, with or without fraction, as a timestamp; UTC where it names no offset, null if unreadable."""
+    no_offset = r"^(\s*\d+-\d+-\d+[T ]\d+:\d+(:\d+(\.\d*)?)?)\s*$"
+    return F.regexp_replace(text, no_offset, "$1Z").try_cast(T.TimestampType())
 
 
 def _earliest_per_event(df: DataFrame) -> DataFrame:
@@ -98,6 +88,36 @@ def _earliest_per_event(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def earliest_in_stream(events: DataFrame) -> DataFrame:
+    """The earliest record of each event of a stream, given again only when an earlier one arrives.
+
+    ``events`` has the feed coordinates and ``batch_id``. The record kept per
+    event is state of the stream, so a micro-batch costs no more as the feed
+    grows. ``void_batches`` lists the batches where a later record of the
+    event may have been given before; it is empty for a new event. To be
+    written with output mode ``update``.
+    """
+    # The time of the micro-batch is the same for all its rows, also when it is repeated after a failure.
+    seen = events.withColumn("_seen", F.current_timestamp())
+    kept = seen.groupBy("event_id").agg(
+        F.min_by(F.struct(*[c for c in seen.columns if c != "event_id"]), F.struct(*ORDER_KEYS, "_seen")).alias("_first"),
+        F.min("_seen").alias("_since"), F.max("_seen").alias("_now"), F.collect_set("batch_id").alias("_batches"))
+    void = F.when(F.col("_since") < F.col("_now"), F.col("_batches")).otherwise(F.array().cast("array<bigint>"))
+    return kept.where("_first._seen = _now").select("event_id", "_first.*", void.alias("void_batches")).drop("_seen")
+
+
+def from_topic(records: DataFrame) -> DataFrame:
+    """Records of Spark's Kafka source in the columns of the archived feed."""
+    return records.select(
+        F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"), F.col("timestamp").alias("msg_ts"),
+        F.col("key").cast("string").alias("msg_key"), "topic", F.col("value").cast("string").alias("payload"))
+
+
+def to_topic(events: DataFrame) -> DataFrame:
+    """Events with a ``payload`` in the columns of Spark's Kafka sink, keyed by event id."""
+    return events.select(F.get_json_object("payload", "$.event_id").alias("key"), F.col("payload").alias("value"))
+
+
 def dataset_events(feed: DataFrame, dataset: str,
                    feed_spec: S.FeedSpec = S.FeedSpec(), dedup: bool = True) -> DataFrame:
     """Usable events of one dataset with their feed coordinates, one per event_id.

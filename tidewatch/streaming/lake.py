@@ -31,8 +31,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list) -> None:
-    """Replace exactly the partitions present in ``df``; leave the others untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df``; leave the others untouched.
+
+    Rows are first brought together by partition, large partitions in parts, so that files are few.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -61,20 +64,16 @@ def with_epoch(df: DataFrame, epoch: int) -> DataFrame:
     return df.withColumn("epoch", F.lit(int(epoch)).cast("bigint"))
 
 
-#: Where a record stood in the feed; the earliest record of an event counts.
-COORDINATES = ["msg_ts", "msg_partition", "msg_offset"]
-
-
-def replaced_path(lake: str) -> str:
+def void_path(lake: str) -> str:
     """The table of landed records whose event turned out to have an earlier one."""
-    return f"{lake}_replaced"
+    return f"{lake}_void"
 
 
-def current_events(spark: SparkSession, lake: str, before: int | None = None) -> DataFrame:
-    """The lake's events, one record each; with ``before`` as they stood before that micro-batch."""
-    earlier = F.lit(True) if before is None else F.col("epoch") < before
-    events = spark.read.parquet(lake).where(earlier)
-    if not exists(spark, replaced_path(lake)):
+def current_events(spark: SparkSession, lake: str) -> DataFrame:
+    """The lake's events, one record each. A filter on ``batch_id`` prunes all folders that are read."""
+    events = spark.read.parquet(lake)
+    if not exists(spark, void_path(lake)):
         return events
-    replaced = spark.read.parquet(replaced_path(lake)).where(earlier).select("event_id", *COORDINATES)
-    return events.join(replaced, ["event_id", *COORDINATES], "left_anti")
+    void = spark.read.parquet(void_path(lake)).withColumnRenamed("epoch", "void_from")
+    same = [events[c] == void[c] for c in ("batch_id", "event_id")]
+    return events.join(void, [*same, events["epoch"] < void["void_from"]], "left_anti")
