@@ -12,6 +12,7 @@ import hashlib
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from tidewatch.streaming.lake import exists
 FEATURES = list(S.CARD_FEATURES)
 PROMOTION_TOLERANCE = 0.05
 RETRAIN_DEPTH = 16
+BANK_TREES = 100
 RETRAIN_NEGATIVES = 50_000
 LAKE_POSITIVE_TARGET = 100
 SHAP_BATCH_SAMPLE = 50
@@ -295,7 +297,7 @@ def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | Non
     """Scaled numerics + one-hot categories + a random forest for term deposits, on a seeded split."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
     from tidewatch.plans.bank import validate_bank_history
     data = validate_bank_history(spark, base_dir)
     store = store or model_store(spark, base_dir)
@@ -304,28 +306,23 @@ def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | Non
     cats = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
     moments = train.agg(*[F.avg(c).alias(f"m_{c}") for c in S.BANK_NUMERIC],
                         *[F.stddev_pop(c).alias(f"s_{c}") for c in S.BANK_NUMERIC]).first()
-
-    def scaled(df):
-        return df.withColumns({f"z_{c}": F.coalesce(
-            (F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(moments[f"s_{c}"] or 1.0), F.lit(0.0))
-            for c in S.BANK_NUMERIC})
+    scaled = [f"coalesce(({c} - {moments[f'm_{c}'] or 0.0!r}D) / {moments[f's_{c}'] or 1.0!r}D, 0D) AS z_{c}" for c in S.BANK_NUMERIC]
     pipe = Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__"),
         StringIndexer(inputCols=cats, outputCols=[f"i_{c}" for c in cats], handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=[f"i_{c}" for c in cats], outputCols=[f"o_{c}" for c in cats], dropLast=True),
         VectorAssembler(inputCols=[f"z_{c}" for c in S.BANK_NUMERIC] + [f"o_{c}" for c in cats],
                         outputCol="features"),
-        RandomForestClassifier(labelCol="label", numTrees=100, maxDepth=12, minInstancesPerNode=5,
+        RandomForestClassifier(labelCol="label", numTrees=BANK_TREES, maxDepth=12, minInstancesPerNode=5,
                                seed=SM.DEFAULT_SEED)])
-    model = pipe.fit(scaled(train))
+    model = pipe.fit(train)
     version = new_version("bank_forest")
     store.save(model, version)
     marked = F.lit(version).alias("model_version")
     store.write("bank_numeric_profile", P.numeric_summary(P.long_values(train, {c: c for c in S.BANK_NUMERIC})).select("*", marked))
     store.write("bank_categorical_profile", P.categorical_profile(train, {c: c for c in cats}).select("*", marked))
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(scaled(test)).withColumn("probability", vector_to_array("probability")[1]) \
-        .withColumn("prediction", F.col("prediction").cast("int")).withColumn("_k", F.lit(1))
+    scored = _with_scores(model, test).withColumn("_k", F.lit(1))
     m = M.binary_metrics(M.confusion(scored, ["_k"], "label", "prediction"), ["_k"])
     r = M.ranking_quality(scored, ["_k"], "label", "probability")
     counts = split.groupBy().agg(F.count_if(F.col("split") == "train").alias("train_samples"),
@@ -340,6 +337,20 @@ def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | Non
                                  "macro_f1 double, precision double, recall double, roc_auc double")
 
 
+def _with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``prediction`` and the ``probability`` of class 1."""
+    return model.transform(rows).withColumns(
+        {"probability": vector_to_array("probability")[1], "prediction": F.col("prediction").cast("int")})
+
+
+def score_bank_rows(spark: SparkSession, base_dir: str, rows: DataFrame, store: ModelStore | None = None) -> DataFrame:
+    """Validated bank rows scored with the active term-deposit model, which is trained first if there is none."""
+    store = store or model_store(spark, base_dir)
+    if store.active(BANK_DATASET) is None:
+        train_bank_model(spark, base_dir, store)
+    return _with_scores(store.load(store.active(BANK_DATASET)), rows).select(*rows.columns, "prediction", "probability")
+
+
 def delivered_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraud models that were delivered as ONNX files: ``version`` and ``model_onnx``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/fraud_model_files.parquet")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import spec as S
 from tidewatch.operators import inject as INJ
 from tidewatch.operators.ecdf import distinct_value_ranks
 from tidewatch.plans.card_prep import card_sigmas
+from tidewatch.sources.feed import to_topic
 from tidewatch.sources.tables import read_table
 
 EVENT_SPACING_S = 0.1
@@ -19,6 +20,13 @@ PHASES = [INJ.NORMAL, INJ.MILD, INJ.SEVERE]
 REPLAY_VERSION = "v1"
 
 
+def stable_uuid(*parts: Column) -> Column:
+    """An id in the form of a UUID that depends on ``parts`` alone."""
+    digest = F.sha2(F.concat_ws("|", *parts), 256)
+    return F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
+                       F.substring(digest, 17, 4), F.substring(digest, 21, 12))
+
+
 def replay_events(history: DataFrame, sigma: dict, start: datetime, phase_seconds: float = PHASE_SECONDS,
                   seed: int = INJ.DEFAULT_SEED) -> DataFrame:
     """One event per history row: time start + k * 0.1 s, phase cycling every ``phase_seconds``.
@@ -39,9 +47,7 @@ def replay_events(history: DataFrame, sigma: dict, start: datetime, phase_second
     start_us = int(start.timestamp() * 1_000_000)
     event_time = F.timestamp_micros(F.lit(start_us) + (F.col("k") * F.lit(int(EVENT_SPACING_S * 1_000_000))))
     feats = F.struct(*[(drifted.get(c, F.col(c))).alias(f) for f, c in zip(S.CARD_FEATURES, S.CARD_HISTORY_COLUMNS)])
-    digest = F.sha2(F.concat_ws("|", F.lit(str(seed)), F.col("row_no").cast("string")), 256)
-    event_id = F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
-                           F.substring(digest, 17, 4), F.substring(digest, 21, 12))
+    event_id = stable_uuid(F.lit(str(seed)), F.col("row_no").cast("string"))
     payload = F.to_json(F.struct(
         event_id.alias("event_id"), F.lit("creditcard").alias("dataset"), F.col("phase").alias("phase"),
         F.date_format(event_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
@@ -57,6 +63,9 @@ def replay_history_as_events(spark: SparkSession, base_dir: str, start: datetime
     return replay_events(hist, card_sigmas(spark, base_dir), start, phase_seconds)
 
 
-def publish_events(events: DataFrame, out_path: str) -> None:
-    """Write payloads as a topic-shaped text sink (one JSON event per line); the folder must be new."""
-    events.select(F.col("payload").alias("value")).write.mode("errorifexists").text(out_path)
+def publish_events(events: DataFrame, out_path: str | None = None, topic: dict | None = None) -> None:
+    """Send payloads to a topic (``topic``: options of Spark's Kafka sink), or else write them as lines to a new folder."""
+    if topic:
+        to_topic(events).write.format("kafka").options(**topic).save()
+    else:
+        to_topic(events).select("value").write.mode("errorifexists").text(out_path)
