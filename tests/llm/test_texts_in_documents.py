@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tidewatch.llm import decontamination, exact_duplicates, hidden_markov, languages, near_duplicates, repeated_passages, secrets
 from tidewatch.llm.components import components
+from tidewatch.llm.texts import PrefixHash
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -126,6 +128,27 @@ def test_repeated_passages_against_all_strings(spark, docs, rows):
     assert {r.doc_id: r.text for r in found.collect()} == kept
 
 
+def test_a_common_passage_fills_no_bucket():
+    random = np.random.default_rng(5)
+    letters = lambda n: random.integers(97, 123, n).astype(np.uint8).tobytes()
+    passage, length, buckets = letters(600), 400, 50
+    hashed = PrefixHash(np.frombuffer(passage, np.uint8))
+    common = np.sort(hashed.between(np.arange(585), np.arange(585) + 16))
+    dealer = repeated_passages.Dealer(length, buckets, common)
+    entries, found = Counter(), 0
+    for part in range(4):
+        texts = [letters(300) + passage + letters(300) for _ in range(100)]
+        of, numbers = np.repeat(np.arange(100), 801), np.tile(np.arange(801), 100)
+        for batch in dealer.deal(pa.array(texts), np.arange(100) + 100 * part, numbers, of, of * 1200 + numbers):
+            for row in batch.to_pylist():
+                entries[row["bucket"]] += (len(row["strings"]) + len(row["repeated"])) // 8
+                sizes = np.frombuffer(row["sizes"], np.int32)
+                found -= sizes[sizes < 0].sum()
+    assert 400 * 201 <= found < 400 * 205  # a few more, as letters beside the passage agree by chance
+    assert 400 * 801 - found < sum(entries.values()) < 400 * 801 - found + 500
+    assert max(entries.values()) < 2 * 400 * 600 / buckets
+
+
 def test_cover_has_every_difference():
     places = repeated_passages.COVER
     assert {(a - b) % repeated_passages.PERIOD for a in places for b in places} == set(range(repeated_passages.PERIOD))

@@ -3,7 +3,8 @@
 The suffixes are never all held at once. A difference cover picks a few places in each period, such that any two
 equal passages have a place in common; only where the text at such a place repeats can a passage begin that
 repeats. The remaining suffixes are dealt into buckets by their least piece of text, equal ones together, and sorted
-one set of buckets after another, so memory and disk hold only a part of them at any time.
+one set of buckets after another, so memory and disk hold only a part of them at any time. Each distinct text is
+searched once, and a text held by several rows repeats throughout.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ ROUNDS = 6
 BUCKET_BYTES = 24 << 20
 #: Length of the pieces whose least one decides the bucket.
 PIECE = 16
+#: One in so many texts is looked at for common pieces.
+SAMPLED = 3000
 
 RUNS = "array<struct<first: int, n: int>>"
 
@@ -59,49 +62,106 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:len(values)], back[width - 1:width - 1 + len(values)])
 
 
-def _dealt(texts: pa.Array, keys: np.ndarray, numbers: np.ndarray, of: np.ndarray, places: np.ndarray, length: int,
-           buckets: int, turn: int, turns: int) -> pa.RecordBatch | None:
-    """The strings of ``length`` bytes at ``places``, hashed and dealt into buckets, as runs of consecutive ``numbers``.
+def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Which hashes are among the sorted ``members``; a table of their first bits settles most of them."""
+    if not len(members):
+        return np.zeros(len(values), bool)
+    table = np.zeros(1 << 22, bool)
+    table[members >> np.uint64(42)] = True
+    found = table[values >> np.uint64(42)]
+    at = np.flatnonzero(found)
+    found[at] = members[np.minimum(np.searchsorted(members, values[at]), len(members) - 1)] == values[at]
+    return found
 
-    ``of`` is the text of each place. Only those buckets are given whose turn it is.
+
+def _run_starts(*changes: np.ndarray) -> np.ndarray:
+    """Where runs begin, given what changes from each entry to the next; the first array has one value an entry."""
+    entries, *changes = changes
+    return np.flatnonzero(np.concatenate((np.ones(min(len(entries), 1), bool), reduce(np.logical_or, changes))))
+
+
+class Dealer:
+    """Hashes the strings of one task and deals them into buckets, as runs of consecutive numbers.
+
+    A string seen to repeat within the task goes to its bucket once, however often it occurs, and its places are given
+    as found (runs of negative size, without strings). ``common`` pieces decide no bucket, so that texts which share
+    them do not meet in one. Only those buckets are given whose turn it is.
     """
-    data, _ = flat_bytes(texts)
-    if not len(places):
-        return None
-    hashed = PrefixHash(data)
-    every = np.arange(len(data) - PIECE + 1)
-    least = _least(hashed.between(every, every + PIECE), length - PIECE + 1)[places] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(24)
-    bucket = np.where(least % np.uint64(turns) == turn, (least // np.uint64(turns) % np.uint64(buckets)).astype(np.int64), -1)
-    new = np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (of[1:] != of[:-1]) | (numbers[1:] != numbers[:-1] + 1)))
-    first = np.flatnonzero(new)
-    size = np.diff(np.append(first, len(places)))
-    order = np.argsort(bucket[first], kind="stable")
-    order = order[np.searchsorted(bucket[first][order], 0):]
-    first, size = first[order], size[order]
-    chosen = places[_expand(first, size)]
-    strings = hashed.between(chosen, chosen + length).tobytes()
-    ends, filled = np.searchsorted(bucket[first], np.arange(buckets + 1)), np.concatenate(([0], np.cumsum(size))) * 8
-    columns = [[], [], [], [], []]
-    for number, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
-        if b > a:
-            for column, value in zip(columns, (number, keys[of[first[a:b]]].tobytes(), numbers[first[a:b]].astype(np.int32).tobytes(),
-                                               size[a:b].astype(np.int32).tobytes(), strings[filled[a]:filled[b]])):
-                column.append(value)
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], DEALT_NAMES)
-
-
-DEALT_NAMES = ["bucket", "keys", "firsts", "sizes", "strings"]
-DEALT = "bucket int, keys binary, firsts binary, sizes binary, strings binary"
+
+    def __init__(self, length: int, buckets: int, common: np.ndarray, turn: int = 0, turns: int = 1):
+        self.length, self.buckets, self.common, self.turn, self.turns = length, buckets, common, turn, turns
+        self.known = np.zeros(0, np.uint64)
+
+    def _spread(self, hashed: PrefixHash, size: int, places: np.ndarray) -> np.ndarray:
+        """A number for each string that decides its bucket: mostly the same for neighbours, always for equal strings."""
+        every = np.arange(size - PIECE + 1)
+        pieces = hashed.between(every, every + PIECE)
+        none = np.iinfo(np.uint64).max
+        pieces[_among(pieces, self.common)] = none
+        least = _least(pieces, self.length - PIECE + 1)[places]
+        alone = np.flatnonzero(least == none)
+        least[alone] = hashed.between(places[alone], places[alone] + self.length)
+        return least * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(24)
+
+    def deal(self, texts: pa.Array, keys: np.ndarray, numbers: np.ndarray, of: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The strings at ``places``; ``of`` is the text of each place."""
+        if not len(places):
+            return
+        data, _ = flat_bytes(texts)
+        hashed = PrefixHash(data)
+        spread = self._spread(hashed, len(data), places)
+        mine = np.flatnonzero(spread % np.uint64(self.turns) == self.turn)
+        bucket = (spread[mine] // np.uint64(self.turns) % np.uint64(self.buckets)).astype(np.int64)
+        numbers, of, places = numbers[mine], of[mine], places[mine]
+        strings = hashed.between(places, places + self.length)
+
+        ordered = np.sort(strings)
+        known = _among(strings, self.known)
+        again = known | _among(strings, ordered[1:][ordered[1:] == ordered[:-1]])
+        fresh = np.flatnonzero(again & ~known)
+        values, at = np.unique(strings[fresh], return_index=True)
+        self.known = np.sort(np.concatenate((self.known, values)), kind="stable")
+        fresh = fresh[at][np.argsort(bucket[fresh[at]], kind="stable")]
+
+        once, found = np.flatnonzero(~again), np.flatnonzero(again)
+        gap = lambda i: (of[i][1:] != of[i][:-1]) | (numbers[i][1:] != numbers[i][:-1] + 1)
+        first = _run_starts(once, gap(once), bucket[once][1:] != bucket[once][:-1])
+        size = np.diff(np.append(first, len(once)))
+        order = np.argsort(bucket[once[first]], kind="stable")
+        first, size = first[order], size[order]
+        run, sent = once[first], strings[once[_expand(first, size)]].tobytes()
+        filled = np.concatenate(([0], np.cumsum(size))) * 8
+        ends, fresh_ends = (np.searchsorted(bucket[i], np.arange(self.buckets + 1)).tolist() for i in (run, fresh))
+        rows = [(number, keys[of[run[a:b]]], numbers[run[a:b]], size[a:b], sent[filled[a]:filled[b]], strings[fresh[c:d]])
+                for number, (a, b, c, d) in enumerate(zip(ends, ends[1:], fresh_ends, fresh_ends[1:])) if b > a or d > c]
+        if len(found):
+            first = _run_starts(found, gap(found))
+            run = found[first]
+            rows.append((int(keys[of[run[0]]]) % self.buckets, keys[of[run]], numbers[run], -np.diff(np.append(first, len(found))), b"", strings[:0]))
+        if rows:
+            number, key, start, size, sent, repeated = zip(*rows)
+            binary = [[k.tobytes() for k in key], [n.astype(np.int32).tobytes() for n in start], [n.astype(np.int32).tobytes() for n in size],
+                      sent, [s.tobytes() for s in repeated]]
+            yield pa.RecordBatch.from_arrays([pa.array(number, pa.int32()), *(pa.array(c, pa.binary()) for c in binary)], DEALT_NAMES)
+
+
+DEALT_NAMES = ["bucket", "keys", "firsts", "sizes", "strings", "repeated"]
+DEALT = "bucket int, keys binary, firsts binary, sizes binary, strings binary, repeated binary"
 
 
 def _repeated(bucket: pa.Table) -> pa.Table:
-    """Runs of numbers, for each key, whose strings occur more than once in the bucket."""
-    keys, firsts, sizes, strings = (np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in
-                                    zip(DEALT_NAMES[1:], (np.int64, np.int32, np.int32, np.uint64)))
-    order = np.argsort(strings)
-    same = np.concatenate(([False], strings[order][1:] == strings[order][:-1], [False]))
-    again = np.zeros(len(strings), bool)
+    """Runs of numbers, for each key, whose strings occur more than once in the bucket or were found before."""
+    keys, firsts, sizes, strings, repeated = (np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in
+                                              zip(DEALT_NAMES[1:], (np.int64, np.int32, np.int32, np.uint64, np.uint64)))
+    found = sizes < 0
+    found_runs = keys[found], firsts[found], -sizes[found]
+    keys, firsts, sizes = keys[~found], firsts[~found], sizes[~found]
+    every = np.concatenate((strings, repeated))
+    order = np.argsort(every)
+    same = np.concatenate(([False], every[order][1:] == every[order][:-1], [False]))
+    again = np.zeros(len(every), bool)
     again[order] = same[:-1] | same[1:]
+    again = again[:len(strings)]
     inner = np.zeros(len(strings) + 1, bool)
     inner[np.cumsum(sizes) - sizes] = True
     starts = np.flatnonzero(again & (inner[:-1] | ~np.concatenate(([False], again[:-1]))))
@@ -109,17 +169,33 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     ends = np.flatnonzero(again & (inner[1:] | ~np.concatenate((again[1:], [False])))) + 1
     run = np.searchsorted(np.cumsum(sizes), starts, "right")
     number = firsts[run] + starts - (np.cumsum(sizes) - sizes)[run]
-    key, size = keys[run], ends - starts
+    key, number, size = (np.concatenate(pair) for pair in zip((keys[run], number, ends - starts), found_runs))
     order = np.lexsort((number, key))
     key, number, size = key[order], number[order], size[order]
-    other = np.ones(len(key), bool)  # copies of a text give the same runs
-    other[1:] = (key[1:] != key[:-1]) | (number[1:] != number[:-1])
-    key, number, size = key[other], number[other], size[other]
-    first = np.flatnonzero(np.concatenate((np.ones(min(len(key), 1), bool), key[1:] != key[:-1])))
+    first = _run_starts(key, key[1:] != key[:-1])
     runs = pa.StructArray.from_arrays([pa.array(number.astype(np.int32)), pa.array(size.astype(np.int32))], ["first", "n"])
     return pa.table({"key": key[first], "runs": pa.ListArray.from_arrays(pa.array(np.append(first, len(key)).astype(np.int32)), runs)})
 
 
+def _common_pieces(texts: DataFrame) -> np.ndarray:
+    """Hashes of the pieces found in so many texts that the strings around them would overfill a bucket.
+
+    They are estimated from a sample, as they only balance the buckets and change no result.
+    """
+
+    def pieces(batches):
+        for part in slices(batches, "text"):
+            data, offsets = flat_bytes(part.column("text"))
+            hashed = PrefixHash(data)
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                every = np.arange(a, b - PIECE + 1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashed.between(every, every + PIECE)).view(np.int64))], ["piece"])
+
+    sample = texts.where(F.pmod("key", F.lit(SAMPLED)) == 0).select("text").mapInArrow(pieces, "piece long")
+    common = sample.groupBy("piece").count().where(F.col("count") * SAMPLED * PASSAGE_BYTES > BUCKET_BYTES).select("piece").toArrow()
+    return np.sort(common["piece"].to_numpy().view(np.uint64))
+
+
 def _cover_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many places of the cover leave room for a comparison in texts of these lengths, and all such places."""
     room = np.maximum(lengths - (PASSAGE_BYTES - PERIOD), 0)
@@ -128,18 +204,17 @@ def _cover_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts, number // len(COVER) * PERIOD + COVER[number % len(COVER)]
 
 
-def _repeated_cover(texts: DataFrame, buckets: int) -> DataFrame:
+def _repeated_cover(texts: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
     """For each text (``key``) the numbers of its cover places whose following text occurs elsewhere, too."""
 
     def deal(batches):
+        dealer = Dealer(PASSAGE_BYTES - PERIOD + 1, buckets, common)
         for part in slices(batches, "text"):
             keys, (_, offsets) = part.column("key").to_numpy(), flat_bytes(part.column("text"))
             counts, places = _cover_places(np.diff(offsets))
             of = np.repeat(np.arange(len(keys)), counts)
             numbers = _expand(np.zeros(len(keys), np.int64), counts)
-            batch = _dealt(part.column("text"), keys, numbers, of, places + offsets[of], PASSAGE_BYTES - PERIOD + 1, buckets, 0, 1)
-            if batch:
-                yield batch
+            yield from dealer.deal(part.column("text"), keys, numbers, of, places + offsets[of])
 
     return texts.select("key", "text").mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(_repeated, f"key long, runs {RUNS}")
 
@@ -158,10 +233,11 @@ def _runs(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), counts), flat.field("first").to_numpy().astype(np.int64), flat.field("n").to_numpy().astype(np.int64)
 
 
-def _repeated_passages(suspects: DataFrame, buckets: int, turn: int) -> DataFrame:
+def _repeated_passages(suspects: DataFrame, buckets: int, common: np.ndarray, turn: int) -> DataFrame:
     """For each text the places of one set of buckets where a passage begins that occurs elsewhere, too."""
 
     def deal(batches):
+        dealer = Dealer(PASSAGE_BYTES, buckets, common, turn, ROUNDS)
         for part in slices(batches, "text"):
             keys, (data, offsets) = part.column("key").to_numpy(), flat_bytes(part.column("text"))
             row, first, n = _runs(part.column("runs"))
@@ -172,9 +248,7 @@ def _repeated_passages(suspects: DataFrame, buckets: int, turn: int) -> DataFram
             of = np.searchsorted(offsets, places, "right") - 1
             fits = places + PASSAGE_BYTES <= offsets[of + 1]
             places, of = places[fits], of[fits]
-            batch = _dealt(part.column("text"), keys, places - offsets[of], of, places, PASSAGE_BYTES, buckets, turn, ROUNDS)
-            if batch:
-                yield batch
+            yield from dealer.deal(part.column("text"), keys, places - offsets[of], of, places)
 
     return suspects.mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(_repeated, f"key long, runs {RUNS}")
 
@@ -201,11 +275,18 @@ def mark_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(text).alias("key"))
+    long = rows.select("key", "text").where(F.octet_length("text") >= PASSAGE_BYTES)
+    texts = long.groupBy("key").agg(F.first("text").alias("text"))
+    lengths = long.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("length"))
+    throughout = F.array(F.struct(F.lit(0).alias("first"), (F.col("length") - (PASSAGE_BYTES - 1)).alias("n")))
     with _shuffles_removed(docs.sparkSession):
-        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        places = durable(_by_text(_repeated_cover(rows, size // BUCKET_BYTES + 1)))
-        suspects = durable(rows.select("key", "text").join(places, "key"))
-        found = [durable(_repeated_passages(suspects, size // BUCKET_BYTES // ROUNDS + 1, turn)) for turn in range(ROUNDS)]
+        lengths = durable(lengths)
+        size = lengths.agg(F.sum("length")).first()[0] or 0
+        common = _common_pieces(texts)
+        places = durable(_by_text(_repeated_cover(texts, size // BUCKET_BYTES + 1, common)))
+        suspects = durable(texts.join(places, "key"))
+        found = [durable(_repeated_passages(suspects, size // BUCKET_BYTES // ROUNDS + 1, common, turn)) for turn in range(ROUNDS)]
+        found.append(lengths.where("copies > 1").select("key", throughout.alias("runs")))
     return rows.join(_by_text(reduce(DataFrame.unionAll, found)), "key", "left").select("row", "text", "runs")
 
 
