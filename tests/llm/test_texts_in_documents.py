@@ -202,6 +202,25 @@ def test_secrets(spark):
     assert found[4] == [("random", loose)]
 
 
+def test_a_random_key_is_found_without_others_of_its_length(spark):
+    # All keys here are made up for the test.
+    r = np.random.default_rng(8)
+    letters = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+    keys = ["".join(r.choice(letters, round(20 * 2 ** (i / 2)) + 1)) for i in range(10)]  # each in a length class of its own
+    docs = spark.createDataFrame([(i, f"see {key} there") for i, key in enumerate(keys)], "doc_id long, text string")
+    found = {r.row.doc_id: [(s.name, s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [("random", 4, 4 + len(key))] for i, key in enumerate(keys)}
+
+
+def test_random_strings_are_found_however_few():
+    r = np.random.default_rng(9)
+    for n in (1, 5, 10, 1000):
+        draws = [r.random(n) for _ in range(300)]
+        limits = [secrets.least_percent(np.bincount((p * 100).astype(int), minlength=100).tolist()) / 100 for p in draws]
+        assert np.mean([(p >= limit).mean() for p, limit in zip(draws, limits)]) > 0.95
+    assert secrets.least_percent([0] + [20] * 49 + [1] * 50) == 50
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (exact_duplicates.exact_duplicates(no_docs), near_duplicates.near_duplicates(no_docs), decontamination.find_passages(no_docs, benchmark),

@@ -8,7 +8,9 @@ many are random, and the rest of each length class tells from which p-value on a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from math import sqrt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.texts import documents, durable
@@ -86,17 +88,32 @@ def length_class(string: Column) -> Column:
     return F.floor(2 * F.log2(F.char_length(string))).cast("int")
 
 
+def least_percent(counts: list[int]) -> int:
+    """The first percent, up to 50, from which on no more than ``FALSE_SHARE`` of the strings are seen to be structured.
+
+    ``counts`` has the number of strings at each percent. Few strings scatter widely around what is expected of random
+    ones, so only an excess of over two standard errors counts; a single string is judged by its own p-value.
+    """
+    high = sum(counts[50:])
+    for percent in range(1, 50):
+        above = sum(counts[percent:])
+        upper = 0.5 / (1 - percent / 100)  # share of the random strings above this percent that is above one half
+        if above - high / upper <= FALSE_SHARE * above + 2 * sqrt(above * (1 - upper) / upper):
+            return percent
+    return 50
+
+
 def least_p_values(strings: DataFrame) -> dict[int, float]:
-    """For each length class the p-value from which on at most ``FALSE_SHARE`` of the strings are structured.
+    """For each length class the p-value from which on strings pass for random.
 
-    ``strings`` has ``value`` and ``p``. Each distinct string counts once; at most a few dozen classes come back.
+    ``strings`` has ``value`` and ``p``. Each distinct string counts once; at most 100 counts for each of a few dozen
+    classes come back.
     """
-    graded = strings.distinct().groupBy(length_class(F.col("value")).alias("length"), F.floor(F.least("p", F.lit(0.99)) * 100).alias("percent")).count()
-    whole = Window.partitionBy("length")
-    above = F.sum("count").over(whole.orderBy(F.desc("percent")))
-    random = 2 * F.sum(F.when(F.col("percent") >= 50, F.col("count")).otherwise(0)).over(whole) * (1 - F.col("percent") / 100)
-    good = graded.withColumn("good", above - random <= FALSE_SHARE * above).where("good and percent between 1 and 50")
-    return {row[0]: row[1] / 100 for row in good.groupBy("length").agg(F.min("percent")).collect()}
+    graded = strings.distinct().groupBy(length_class(F.col("value")), F.floor(F.least("p", F.lit(0.99)) * 100).cast("int")).count()
+    counts: dict[int, list[int]] = {}
+    for length, percent, count in graded.collect():
+        counts.setdefault(length, [0] * 100)[percent] = count
+    return {length: least_percent(c) / 100 for length, c in counts.items()}
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
