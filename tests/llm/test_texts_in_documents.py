@@ -212,6 +212,16 @@ def test_a_random_key_is_found_without_others_of_its_length(spark):
     assert found == {i: [("random", 4, 4 + len(key))] for i, key in enumerate(keys)}
 
 
+def test_random_keys_without_digits_are_found(spark):
+    # All keys here are made up for the test.
+    r = np.random.default_rng(10)
+    keys = ["".join(r.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), n)) for n in (20, 40, 60)]
+    words_ = ["internationalization-and-localization", "Donaudampfschifffahrtsgesellschaft", "home/user/documents/reports/summary"]
+    docs = spark.createDataFrame([(i, f"see {value} there") for i, value in enumerate(keys + words_)], "doc_id long, text string")
+    found = {r.row.doc_id: [(s.name, s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [("random", 4, 4 + len(key))] for i, key in enumerate(keys)} | {i: [] for i in range(3, 6)}
+
+
 def test_random_strings_are_found_however_few():
     r = np.random.default_rng(9)
     for n in (1, 5, 10, 1000):

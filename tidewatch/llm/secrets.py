@@ -21,11 +21,13 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-#: Strings that may be random: at least 20 characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: Strings that may be random: at least 20 characters with a digit, or a capital right after a small letter, among them.
+#: Letters of one case are left out, as the tests take many long words for random.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_-]{20,}+={0,2}"
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings by the characters they use, the narrowest first.
-ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", DIGITS + UPPER, DIGITS + LOWER, DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/", DIGITS + UPPER + LOWER + "-_+/")
+ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", DIGITS + UPPER, DIGITS + LOWER, UPPER + LOWER,
+             DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/", DIGITS + UPPER + LOWER + "-_+/")
 #: Structured strings among those reported as random, at most.
 FALSE_SHARE = 0.05
 
@@ -85,7 +87,9 @@ def randomness(string: Column) -> Column:
 
 
 def length_class(string: Column) -> Column:
-    return F.floor(2 * F.log2(F.char_length(string))).cast("int")
+    """Twice the binary logarithm of the length; negative without digits, so that joined words raise no other limits."""
+    length = F.floor(2 * F.log2(F.char_length(string))).cast("int")
+    return F.when(string.rlike("[0-9]"), length).otherwise(-length)
 
 
 def least_percent(counts: list[int]) -> int:
