@@ -28,10 +28,9 @@ def test_token_files_hold_every_id(spark, docs, rows, tmp_path, by_piece):
         start += len(ids)
         everything += ids
     read = [token_files.TokenFile(str(tmp_path / name)) for name, _ in files]
-    sequences = [file[i] for file in read for i in reversed(range(len(file)))][::-1]
+    sequences = [file[i] for file in read[::-1] for i in reversed(range(len(file)))][::-1]
     assert all(len(ids) == len(mask) == 16 for ids, mask in sequences)
-    backwards = [file[i] for file in read[::-1] for i in reversed(range(len(file)))][::-1]
-    assert np.concatenate([ids[mask == 1] for ids, mask in backwards]).tolist() == everything
+    assert [i for ids, mask in sequences for i in ids.filter(mask).to_pylist()] == everything
 
 
 def test_no_documents_give_no_files(spark, no_docs, tmp_path):

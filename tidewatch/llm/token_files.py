@@ -1,9 +1,10 @@
 """Token ids of a corpus in Arrow files of equal sequences, for training jobs that read any sequence at once.
 
 A file holds record batches of ``BATCH`` sequences each (the last has fewer). A sequence is a fixed-size list of
-``LENGTH`` ids with a mask that is 1 for ids and 0 for the padding at the end of the file, so a memory-mapped file gives
-every sequence without copying (``TokenFile``). Documents follow each other without gaps, each ended by an id of its own;
-the ``documents`` column lists those that begin in each sequence.
+``LENGTH`` ids with a mask of as many bits, which are true but for the padding at the end of the file. So a memory-mapped
+file gives every sequence and its mask without copying (``TokenFile``). Ids take two bytes where the vocabulary allows it.
+Documents follow each other without gaps, each ended by an id of its own; the ``documents`` column lists those that begin
+in each sequence.
 """
 
 from __future__ import annotations
@@ -108,20 +109,20 @@ def _encoder(definition: str, by_piece: bool) -> Encoder:
 class _Writer:
     """Writes the documents of one task to one file. It gets its name only when it is complete, so a repeated task replaces it."""
 
-    def __init__(self, folder: str, name: str, id_type: pa.DataType, length: int, batch: int):
+    def __init__(self, folder: str, name: str, id_type: pa.DataType, kind: str, length: int, batch: int):
         self.store, root = fs.FileSystem.from_uri(folder)
         self.path, self.draft = f"{root}/{name}", f"{root}/_{name}.{uuid.uuid4().hex}"
-        self.length, self.batch, self.written, self.filled = length, batch, 0, 0
+        self.kind, self.length, self.batch, self.written, self.filled = kind, length, batch, 0, 0
         self.waiting: list[np.ndarray] = []
         self.documents = pa.list_(pa.struct([("id", id_type), ("first", pa.int64())]))
         self.starts: list[tuple[pa.Array, np.ndarray]] = []
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", self.documents)])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", self.documents)])
         self.stream = self.store.open_output_stream(self.draft)
         self.file = pa.ipc.new_file(self.stream, self.schema)
 
     def add(self, names: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
         self.starts.append((names, self.written + self.filled + np.cumsum(counts) - counts))
-        self.waiting.append(ids)
+        self.waiting.append(ids.astype(self.kind))
         self.filled += len(ids)
         if self.filled >= self.batch * self.length:
             self._write(self.filled // (self.batch * self.length) * self.batch)
@@ -131,12 +132,12 @@ class _Writer:
         names, firsts = pa.concat_arrays([n for n, _ in self.starts]), np.concatenate([f for _, f in self.starts])
         self.waiting, here = [ids[size:]], ids[:size]
         mask = np.arange(size) < len(here)
-        here = np.concatenate((here, np.zeros(size - len(here), np.uint32)))
+        here = np.concatenate((here, np.zeros(size - len(here), self.kind)))
         bounds = np.searchsorted(firsts, self.written + np.arange(sequences + 1) * self.length)
         self.starts = [(names[bounds[-1]:], firsts[bounds[-1]:])]
         begun = pa.StructArray.from_arrays([names[:bounds[-1]], pa.array(firsts[:bounds[-1]])], fields=list(self.documents.value_type))
         listed = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), begun)
-        table = pa.table([pa.FixedSizeListArray.from_arrays(pa.array(a), self.length) for a in (here, mask.astype(np.uint8))] + [listed], schema=self.schema)
+        table = pa.table([pa.FixedSizeListArray.from_arrays(pa.array(a), self.length) for a in (here, mask)] + [listed], schema=self.schema)
         self.file.write_table(table, self.batch)
         self.written, self.filled = self.written + size, len(self.waiting[0])
 
@@ -161,11 +162,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, by_piece: bo
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    kind = "uint16" if max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1) < 1 << 16 else "uint32"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, name, encoder = None, f"part-{TaskContext.get().partitionId():06d}.arrow", _encoder(definition, by_piece)
         for part in slices(batches, "text"):
-            writer = writer or _Writer(folder, name, part.schema.field("doc_id").type, length, batch)
+            writer = writer or _Writer(folder, name, part.schema.field("doc_id").type, kind, length, batch)
             ids, counts = encoder.encode(part.column("text"))
             writer.add(part.column("doc_id"), np.insert(ids, np.cumsum(counts), end_id), counts + 1)
         if writer:
@@ -188,19 +190,19 @@ class TokenFile:
     def __len__(self) -> int:
         return self.size
 
-    def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of a sequence."""
+    def __getitem__(self, number: int) -> tuple[pa.Array, pa.BooleanArray]:
+        """Ids and mask of a sequence, as views of the file."""
         if not 0 <= number < self.size:
             raise IndexError(number)
         rows = self.file.get_batch(number // self.batch)
-        return tuple(rows.column(c)[number % self.batch].values.to_numpy() for c in ("ids", "mask"))
+        return tuple(rows.column(c)[number % self.batch].values for c in ("ids", "mask"))
 
     def documents(self) -> Iterator[tuple[object, int, int, int]]:
         """Id, first place, number of ids and checksum of each document, one batch of sequences at a time."""
         name, first, check, at = None, None, 0, 0
         for number in range(self.file.num_record_batches):
             rows = self.file.get_batch(number)
-            ids = rows.column("ids").flatten().to_numpy()[:int(rows.column("mask").flatten().to_numpy().sum())].astype("<u4", copy=False)
+            ids = rows.column("ids").flatten().to_numpy()[:rows.column("mask").flatten().true_count].astype("<u4")
             begun = rows.column("documents").flatten()
             starts = begun.field("first").to_numpy()
             cuts = [0, *(starts - at).tolist(), len(ids)]
