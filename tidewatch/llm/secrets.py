@@ -8,6 +8,7 @@ many are random, and the rest of each length class tells from which p-value on a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,9 +50,14 @@ def find(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda state: state["spans"])).otherwise(F.array().cast(SPANS))
 
 
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out once, also where ``result`` uses it for each element of an array."""
+    return F.transform(F.array(value), result)[0]
+
+
 def upper_tail(z: Column) -> Column:
     """Probability that a standard normal value exceeds ``z``, to about 0.0002."""
-    return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0))))
+    return given(z, lambda z: 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0)))))
 
 
 def randomness(string: Column) -> Column:
@@ -68,22 +74,20 @@ def randomness(string: Column) -> Column:
         spread = 2 / (9 * (size - 1))
         uneven_z = (F.cbrt(uneven / (size - 1)) - 1 + spread) / F.sqrt(spread)
         above = F.transform(codes, lambda c: (c > size / 2).cast("double"))
-        high = total(above)
         neighbours = lambda values: F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         runs = 1 + total(F.transform(neighbours(above), lambda p: F.abs(p["a"] - p["b"])))
-        pairs = 2 * high * (n - high)
-        runs_z = (runs - pairs / n - 1) / F.sqrt(F.greatest(pairs * (pairs - n) / (n * n * (n - 1)), F.lit(0.01)))
+        spread_runs = lambda pairs: (runs - pairs / n - 1) / F.sqrt(F.greatest(pairs * (pairs - n) / (n * n * (n - 1)), F.lit(0.01)))
+        runs_z = given(total(above), lambda high: given(2 * high * (n - high), spread_runs))
+        together = lambda off: total(F.transform(neighbours(off), lambda p: p["a"] * p["b"]))
+        serial = lambda off: F.sqrt(n) * together(off) / F.greatest(total(F.transform(off, lambda c: c * c)), F.lit(1e-9))
         mean = total(F.transform(codes, lambda c: c.cast("double"))) / n
-        off = F.transform(codes, lambda c: c - mean)
-        together = total(F.transform(neighbours(off), lambda p: p["a"] * p["b"]))
-        serial_z = F.sqrt(n) * together / F.greatest(total(F.transform(off, lambda c: c * c)), F.lit(1e-9))
+        serial_z = given(given(mean, lambda m: F.transform(codes, lambda c: c - m)), serial)
         p_values = (upper_tail(uneven_z), 2 * upper_tail(F.abs(runs_z)), 2 * upper_tail(F.abs(serial_z)))
         half = -sum(F.log(F.greatest(p, F.lit(1e-300))) for p in p_values)
-        return F.exp(-half) * (1 + half + half * half / 2)
+        return given(half, lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
-    codes = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c))
-    inputs = F.array(F.struct(codes.alias("codes"), F.char_length(alphabet).alias("size")))
-    return F.transform(inputs, tests)[0]
+    codes = lambda letters: F.transform(F.split(plain, ""), lambda c: F.instr(letters, c))
+    return given(given(alphabet, lambda letters: F.struct(codes(letters).alias("codes"), F.char_length(letters).alias("size"))), tests)
 
 
 def length_class(string: Column) -> Column:
@@ -124,7 +128,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``row`` (all columns of ``docs``), ``base`` (spans of the known patterns) and ``spans`` (also random strings).
 
     A span has ``start``, ``kind`` (its place among the kinds), ``name`` and ``end``, in characters, and lists are in
-    that order. Random strings that touch a known secret are part of it. Null and empty texts have no spans.
+    that order. Random strings that touch a known secret are part of it. Null and empty texts have no spans. Repeated
+    rows are searched each, but count once for what passes as random. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.struct(*[c for c in docs.columns if c != text_column]).alias("row"), text.alias("text"))
