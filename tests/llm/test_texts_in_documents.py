@@ -240,6 +240,6 @@ def test_empty_tables_give_empty_results(spark, no_docs):
 
 
 def test_a_very_long_key_is_found(spark):
-    key = "".join(np.random.default_rng(7).choice(list("ABCDEFGHabcdefgh01234567"), 300_000))  # made up for the test
+    key = "".join(np.random.default_rng(7).choice(list(secrets.UPPER + secrets.LOWER + secrets.DIGITS), 300_000))  # made up for the test
     found = secrets.find_secrets(spark.createDataFrame([(1, f"x {key} y"), (1, f"x {key} y")], "row int, text string")).collect()
     assert [[(s.name, s.start, s.end) for s in r.spans] for r in found] == [[("random", 2, 300_002)]] * 2
