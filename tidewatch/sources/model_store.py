@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import registry as R
 from tidewatch.operators import treeshap as TS
-from tidewatch.sources.versioned import latest_version, read_latest, write_version
+from tidewatch.sources.versioned import latest_version, read_latest, update, write_version
 from tidewatch.streaming.lake import exists
 
 
@@ -65,8 +65,8 @@ class ModelStore:
         return self.write(table, make()) if found is None else found
 
     def register(self, entry: dict) -> None:
-        """Make ``entry`` the only active version of its dataset."""
-        self.write("registry", R.upsert(self.read("registry"), entry))
+        """Make ``entry`` the only active version of its dataset; entries that others register meanwhile stay."""
+        update(self.spark, self.path("registry"), lambda registry: R.upsert(registry, entry))
 
     def active(self, dataset: str) -> str | None:
         """The active version of a dataset whose model is in the store."""
