@@ -13,6 +13,7 @@ from tidewatch import spec as S
 from tidewatch.functions.stats import chi2_upper_tail, ks_pvalue
 from tidewatch.operators.ecdf import in_value_order, prefix_counts
 from tidewatch.operators.profile import N_BINS, bin_counts, bin_index
+from tidewatch.operators.stored_ranks import StoredRanks
 
 
 # ---------------------------------------------------------------- numeric PSI
@@ -56,6 +57,31 @@ def _reference_grid(reference: DataFrame, points: int, accuracy: int) -> DataFra
         F.count(F.lit(1)).alias("rc"))
 
 
+def _ks_from_ranks(ranked: DataFrame, n: DataFrame, sizes: DataFrame, keys: list, total: str, pvalue: str) -> DataFrame:
+    """D and its p-value from each distinct batch value with its reference ranks and its count (``bc``).
+
+    D is the largest gap at a batch value or just before it; ``total`` is the column that ends the reference ranks.
+    """
+    cdf = prefix_counts(ranked, [*keys, "feature"], "_bucket", "value", "bc", "bat_le")
+    cdf = cdf.join(n, [*keys, "feature"]).join(F.broadcast(sizes), "feature")
+    fb = F.col("bat_le") / F.col("n_values")
+    fb_before = (F.col("bat_le") - F.col("bc")) / F.col("n_values")
+    fr = F.col("ref_le") / F.col(total)
+    fr_before = F.col("ref_lt") / F.col(total)
+    gap = F.greatest(F.abs(fb - fr), F.abs(fb_before - fr_before))
+    d = cdf.groupBy(*keys, "feature", "n_values", "n_reference").agg(F.max(gap).alias("ks_stat"))
+    return d.select(
+        *keys, "feature", "n_values", "n_reference", "ks_stat",
+        ks_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference"), pvalue).alias("ks_pvalue"))
+
+
+def ks_test_against_stored(values: DataFrame, reference: StoredRanks, keys: list, pvalue: str = "asymptotic") -> DataFrame:
+    """``ks_test`` against stored ranks: the same result, but only the values are sorted, not the reference."""
+    counts = in_value_order(values.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("bc")), ["feature"], "value")
+    n = counts.groupBy(*keys, "feature").agg(F.sum("bc").alias("n_values"))
+    return _ks_from_ranks(reference.add(counts), n, reference.sizes(), keys, "n_reference", pvalue)
+
+
 def ks_test(values: DataFrame, reference: DataFrame, keys: list, approx_points: int | None = None,
             approx_accuracy: int = 100_000, pvalue: str = "asymptotic") -> DataFrame:
     """Two-sample KS distance and asymptotic p-value of each (keys, feature) against the reference.
@@ -96,22 +122,8 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list, approx_points:
     at_value = Window.partitionBy("feature", "_bucket").orderBy("value").rangeBetween(0, 0)
     ranked = ranked.withColumn("ref_lt", F.col("ref_le") - F.sum("rc").over(at_value))
     batch_rows = ranked.where(F.col("bc") > 0).drop("rc")
-    #    Running batch counts per (keys, feature), within the same buckets.
-    cdf = prefix_counts(batch_rows, [*keys, "feature"], "_bucket", "value", "bc", "bat_le")
-
-    # 3. D = max over batch values of the gap at the value and just before it.
-    cdf = cdf.join(n, [*keys, "feature"]).join(F.broadcast(ref_total), "feature")
-    fb = F.col("bat_le") / F.col("n_values")
-    fb_before = (F.col("bat_le") - F.col("bc")) / F.col("n_values")
-    fr = F.col("ref_le") / F.col("_m")
-    fr_before = F.col("ref_lt") / F.col("_m")
-    gap = F.greatest(F.abs(fb - fr), F.abs(fb_before - fr_before))
-    d = cdf.groupBy(*keys, "feature").agg(F.max(gap).alias("ks_stat"))
-    out = d.join(n, [*keys, "feature"]).join(F.broadcast(m), "feature")
-    return out.select(
-        *keys, "feature", "n_values", "n_reference", "ks_stat",
-        ks_pvalue(F.col("ks_stat"), F.col("n_values"), F.col("n_reference"), pvalue).alias("ks_pvalue"),
-    )
+    # 3. Running batch counts per (keys, feature), within the same buckets, and D.
+    return _ks_from_ranks(batch_rows, n, ref_total.join(m, "feature"), keys, "_m", pvalue)
 
 
 # ---------------------------------------------------------------- gates
@@ -128,20 +140,22 @@ def drift_status(is_drift: Column, psi: Column, th: S.DriftThresholds = S.DriftT
 
 
 def numeric_drift_report(events: DataFrame, values: DataFrame, profile: DataFrame,
-                         reference: DataFrame, keys: list = ("batch_id",),
+                         reference: DataFrame | StoredRanks, keys: list = ("batch_id",),
                          th: S.DriftThresholds = S.DriftThresholds(),
                          approx_points: int | None = None) -> DataFrame:
     """PSI, KS D and p, the dual gate and a status per (keys, feature).
 
     ``events`` gives the row count per key (batches under ``min_batch_rows``
-    are dropped); ``values`` is the long table of valid feature values.
+    are dropped); ``values`` is the long table of valid feature values. With
+    stored ranks as ``reference`` a small batch reads only a part of them.
     """
     keys = list(keys)
     sizes = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("record_count")) \
         .where(F.col("record_count") >= th.min_batch_rows)
     vals = values.join(sizes.select(*keys), keys, "left_semi")
     psi = numeric_psi(vals, profile, keys).where(F.col("n_values") >= th.min_feature_values)
-    ks = ks_test(vals, reference, keys, approx_points=approx_points)
+    ks = (ks_test_against_stored(vals, reference, keys) if isinstance(reference, StoredRanks)
+          else ks_test(vals, reference, keys, approx_points=approx_points))
     rep = psi.join(ks.drop("n_values"), [*keys, "feature"]).join(sizes, keys)
     gate = drift_gate(F.col("psi"), F.col("ks_pvalue"), th)
     return rep.select(
