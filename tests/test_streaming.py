@@ -6,11 +6,13 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.sqlcheck import assert_same_rows
 from tidewatch.operators import alerts as A
 from tidewatch.plans import card_drift
 from tidewatch.plans import streams as ST
 from tidewatch.plans import inputs as I
 from tidewatch.streaming import lake as L
+from tidewatch.streaming import landing as N
 from tidewatch.streaming import monitor as MON
 from tidewatch.sources.tables import read_table
 from tidewatch.sources.versioned import write_version
@@ -110,6 +112,24 @@ def test_an_earlier_record_replaces_the_landed_one(spark, sf_small):
     assert want.count() > 0 and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+def test_landing_table(spark, sf_tiny, odd_dir):
+    for folder in (sf_tiny, odd_dir):
+        assert_same_rows(ST.land_inference_feed(spark, folder), folder, ST.LAND_INFERENCE_FEED_SQL, ["topic", "msg_partition", "msg_offset"])
+
+
+def test_monitors_share_the_landing_table(spark, sf_tiny):
+    root = tempfile.mkdtemp(prefix="monitor-shared-")
+    card, bank = MON.MonitorPaths(f"{root}/card"), MON.MonitorPaths(f"{root}/bank", landed_at=f"{root}/card/landed")
+    ST.run_card_monitor(spark, sf_tiny, card, MON.MonitorConfig(compute_metrics=False))
+    ST.run_bank_monitor(spark, "no folder", bank, MON.MonitorConfig(dataset=ST.FD.BANK_DATASET, compute_metrics=False, lands_feed=False))
+    feed = read_table(spark, sf_tiny, "inference_feed")
+    for paths, events in ((card, ST.FD.card_events(feed)), (bank, ST.FD.bank_events(feed))):
+        got = L.current_events(spark, paths.lake).select("event_id", "batch_id", "true_label").collect()
+        assert sorted(map(str, got)) == sorted(map(str, events.select("event_id", "batch_id", "true_label").collect()))
+    rejected = N.landed(spark, card.landed).where(F.col("kind") == N.REJECTED).select("msg_offset", "reason", "payload").collect()
+    assert sorted(map(str, rejected)) == sorted(map(str, ST.FD.quarantine(feed, keep_payload=True).select("msg_offset", "reason", "payload").collect()))
+
+
 def test_delivered_onnx_model_scores_events(spark, sf_small):
     from tidewatch.plans import models
     r = models.score_with_onnx(spark, sf_small).agg(F.count(F.lit(1)).alias("n"), F.min("probability"), F.max("probability")).first()

@@ -88,24 +88,6 @@ def _earliest_per_event(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def earliest_in_stream(events: DataFrame) -> DataFrame:
-    """The earliest record of each event of a stream, given again only when an earlier one arrives.
-
-    ``events`` has the feed coordinates and ``batch_id``. The record kept per
-    event is state of the stream, so a micro-batch costs no more as the feed
-    grows. ``void_batches`` lists the batches where a later record of the
-    event may have been given before; it is empty for a new event. To be
-    written with output mode ``update``.
-    """
-    # The time of the micro-batch is the same for all its rows, also when it is repeated after a failure.
-    seen = events.withColumn("_seen", F.current_timestamp())
-    kept = seen.groupBy("event_id").agg(
-        F.min_by(F.struct(*[c for c in seen.columns if c != "event_id"]), F.struct(*ORDER_KEYS, "_seen")).alias("_first"),
-        F.min("_seen").alias("_since"), F.max("_seen").alias("_now"), F.collect_set("batch_id").alias("_batches"))
-    void = F.when(F.col("_since") < F.col("_now"), F.col("_batches")).otherwise(F.array().cast("array<bigint>"))
-    return kept.where("_first._seen = _now").select("event_id", "_first.*", void.alias("void_batches")).drop("_seen")
-
-
 def from_topic(records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source in the columns of the archived feed."""
     return records.select(
@@ -152,7 +134,7 @@ def card_events(feed: DataFrame, feed_spec: S.FeedSpec = S.FeedSpec(),
                 dedup: bool = True, keep_coordinates: bool = False) -> DataFrame:
     """Card-fraud events: one row per event_id with flat feature columns."""
     ev = dataset_events(feed, CARD_DATASET, feed_spec, dedup)
-    coords = ["msg_ts", "msg_partition", "msg_offset"] if keep_coordinates else []
+    coords = [*ORDER_KEYS, "topic"] if keep_coordinates else []
     return ev.select(
         "event_id",
         utc_time(F.col("evt.timestamp")).alias("event_time"),
@@ -168,7 +150,7 @@ def bank_events(feed: DataFrame, feed_spec: S.FeedSpec = S.FeedSpec(),
                 dedup: bool = True, keep_coordinates: bool = False) -> DataFrame:
     """Bank-marketing events: typed numeric and categorical columns."""
     ev = dataset_events(feed, BANK_DATASET, feed_spec, dedup)
-    coords = ["msg_ts", "msg_partition", "msg_offset"] if keep_coordinates else []
+    coords = [*ORDER_KEYS, "topic"] if keep_coordinates else []
     return ev.select(
         "event_id",
         utc_time(F.col("evt.timestamp")).alias("event_time"),

@@ -69,11 +69,15 @@ def void_path(lake: str) -> str:
     return f"{lake}_void"
 
 
-def current_events(spark: SparkSession, lake: str) -> DataFrame:
-    """The lake's events, one record each. A filter on ``batch_id`` prunes all folders that are read."""
-    events = spark.read.parquet(lake)
+def current_events(spark: SparkSession, lake: str, before: int | None = None) -> DataFrame:
+    """The lake's events, one record each; with ``before`` as of that micro-batch.
+
+    A filter on ``batch_id`` prunes all folders that are read.
+    """
+    upto = F.lit(True) if before is None else F.col("epoch") < before
+    events = spark.read.parquet(lake).where(upto)
     if not exists(spark, void_path(lake)):
         return events
-    void = spark.read.parquet(void_path(lake)).withColumnRenamed("epoch", "void_from")
+    void = spark.read.parquet(void_path(lake)).where(upto).withColumnRenamed("epoch", "void_from")
     same = [events[c] == void[c] for c in ("batch_id", "event_id")]
     return events.join(void, [*same, events["epoch"] < void["void_from"]], "left_anti")
