@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import models as ML
 from tidewatch.plans import models as PM
-from tidewatch.plans import production, registry
+from tidewatch.plans import closed_loop, production, registry
 from tidewatch.sources.model_store import ModelStore
 from tidewatch.streaming import lake as L
 from tidewatch.streaming import monitor as MON
@@ -96,3 +96,25 @@ def test_events_are_scored_by_the_version_in_force(spark, sf_small):
     scored = found.where("probability is not null")
     assert scored.count() > 0 and scored.where(~F.col("registry_version").isin(files)).count() == 0
     assert found.where("(prediction is null) != (probability is null)").count() == 0
+
+
+def test_a_request_in_the_middle_of_the_feed_changes_the_model(spark, sf_small, small_models, monkeypatch):
+    monkeypatch.setattr(PM, "PROMOTION_TOLERANCE", 2.0)  # promoted whatever it scores
+    root = tempfile.mkdtemp(prefix="loop-")
+    paths, store = MON.MonitorPaths(f"{root}/run"), closed_loop.replay_store(spark, sf_small, f"{root}/models")
+    monkeypatch.setattr(closed_loop, "new_run_dir", lambda *_: paths.root)
+    steps = closed_loop.closed_loop_replay(spark, sf_small, store).collect()
+    assert steps and all(s.status == "SUCCESS" for s in steps)
+    versions = [steps[0].version_before, *[s.version_after for s in steps]]
+    assert [s.version_before for s in steps] == versions[:-1] and len(set(versions)) == len(versions)
+    scored = L.current_events(spark, paths.lake).groupBy("registry_version").agg(F.min("batch_id").alias("first"), F.count("probability").alias("n"))
+    served = {r.registry_version: r for r in scored.collect()}
+    assert steps[0].batch_id < served[versions[1]].first and served[versions[1]].n > 0
+    requests = spark.read.parquet(paths.retrain_requests).select("model_version").collect()
+    assert {r[0] for r in requests} == {s.version_before for s in steps}
+    active = store.read("registry").where("status = 'active'").select("version").collect()
+    assert [r.version for r in active] == versions[-1:]
+    for s in steps:
+        later = L.current_events(spark, paths.lake).where((F.col("batch_id") > s.batch_id) & F.col("true_label").isNotNull())
+        judged = PM.quality_of(store.load(s.version_after), later.drop("probability", "prediction").withColumn("label", F.col("true_label")))
+        assert s.live_f1_after == (judged.f1 if judged else 0.0) and s.live_events == later.count()

@@ -39,6 +39,8 @@ BANK_TREES = 100
 RETRAIN_NEGATIVES = 50_000
 LAKE_POSITIVE_TARGET = 100
 SHAP_BATCH_SAMPLE = 50
+#: What the log keeps of a retraining request.
+REQUEST = {"model_version": "string", "batch_id": "bigint", "feature": "string"}
 
 
 def model_store(spark: SparkSession, base_dir: str) -> ModelStore:
@@ -200,11 +202,14 @@ def baseline_rows(split: DataFrame, normals: int = RETRAIN_NEGATIVES) -> DataFra
     return SM.take_quota(split, ["label", "split"], per.select("label", "split", quota.alias("_quota")), "row_no", SM.DEFAULT_SEED)
 
 
-def _corpus(spark: SparkSession, base_dir: str, split: DataFrame) -> DataFrame:
-    """Baseline rows (all frauds + up to 50,000 seeded normals) and lake events with a copy weight."""
+def _corpus(spark: SparkSession, base_dir: str, split: DataFrame, lake: DataFrame | None = None) -> DataFrame:
+    """Baseline rows (all frauds + up to 50,000 seeded normals) and lake events with a copy weight.
+
+    Without a ``lake`` all card events of the feed are taken.
+    """
     base = baseline_rows(split).select(F.lit("baseline").alias("source"), F.col("row_no").cast("string").alias("id"),
                                        *FEATURES, "label", F.lit(1).alias("copies"))
-    lake = I.card_events(spark, base_dir).where(F.col("true_label").isNotNull())
+    lake = (I.card_events(spark, base_dir) if lake is None else lake).where(F.col("true_label").isNotNull())
     positives = lake.select(F.count_if(F.col("true_label") == 1)).scalar()
     w = F.greatest(F.lit(1), F.floor(F.lit(float(LAKE_POSITIVE_TARGET)) / F.greatest(F.lit(1), positives))).cast("int")
     lake = lake.select(F.lit("lake").alias("source"), F.col("event_id").alias("id"), *FEATURES,
@@ -227,9 +232,11 @@ def eval_set(spark: SparkSession, base_dir: str, store: ModelStore | None = None
 
 
 def retrain_and_promote(spark: SparkSession, base_dir: str, store: ModelStore | None = None,
-                        promoted_at: str | None = None) -> DataFrame:
+                        promoted_at: str | None = None, lake: DataFrame | None = None, request=None) -> DataFrame:
     """Retrain on baseline + lake, compare with production on the drifted set, promote or reject.
 
+    The outcome is logged, with the ``request`` that it answers, if any.
+
     A promoted version is the active one of the store's registry from
     ``promoted_at`` (now, by default), for later jobs and for streams that
     follow the registry.
@@ -238,7 +245,7 @@ def retrain_and_promote(spark: SparkSession, base_dir: str, store: ModelStore |
     production, before = champion(spark, base_dir, store)
     split = store.once("split", lambda: _split_history(spark, base_dir))
     # Written once and read back, so training passes do not parse the feed or sample again.
-    corpus = store.write("retrain_corpus", _corpus(spark, base_dir, split))
+    corpus = store.write("retrain_corpus", _corpus(spark, base_dir, split, lake))
     weighted = ML.balanced_weight(corpus, "label", "weight", base="copies")
     version = new_version("retrained_forest")
     store.save(ML.forest(FEATURES, depth=RETRAIN_DEPTH).fit(weighted), version)
@@ -254,7 +261,7 @@ def retrain_and_promote(spark: SparkSession, base_dir: str, store: ModelStore |
     out.select(F.lit(_now()).alias("logged_at"), "status", F.col("baseline_f1").alias("baseline_v1_f1"),
                F.col("retrained_f1").alias("retrained_v2_f1"), "f1_recovery_delta", "action",
                F.lit(before).alias("baseline_version"), F.lit(version).alias("candidate_version"),
-               ).write.mode("append").parquet(store.path("retrain_log"))
+               *[F.lit(request and request[c]).cast(kind).alias(f"request_{c}") for c, kind in REQUEST.items()]).write.mode("append").parquet(store.path("retrain_log"))
     if ok:
         store.register({"dataset": CARD_DATASET, "version": version, "model_type": "random_forest", "f1": new.f1,
                         "precision": new.precision, "recall": new.recall, "accuracy": new.accuracy,
