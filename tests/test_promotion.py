@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,25 @@ def test_promoted_model_scores_the_next_events_of_a_stream(spark, sf_small, stor
     assert compared["f1"].old_value == result.baseline_f1 and compared["f1"].new_value == result.retrained_f1
 
 
+def test_boosted_decisions_are_explained_whole(spark, sf_small, store):
+    found = PM.explain_boosted_decisions(spark, sf_small, store).toPandas()
+    events = PM.I.card_events(spark, sf_small).select("event_id", *PM.FEATURES).toPandas()
+    known = found["probability"].notna()
+    assert len(found) == len(events) and known.sum() == events[PM.FEATURES].notna().all(axis=1).sum()
+    assert found.loc[~known].drop(columns="event_id").isna().all(axis=None) and found["base_value"][known].nunique() == 1
+    p, parts = found["probability"][known], np.array(found["contributions"][known].tolist())
+    assert np.abs(found["base_value"][known] + parts.sum(axis=1) - np.log(p / (1 - p))).max() < 1e-6
+    assert found["main_feature"][known].tolist() == [PM.FEATURES[i] for i in parts.argmax(axis=1)]
+
+
+def test_forest_attributions_give_the_probability(spark, sf_small, store):
+    trees, version = PM.explained_forest(spark, sf_small, store)
+    events = PM.I.card_events(spark, sf_small).where(ML.complete_rows(PM.FEATURES)).limit(300).select("event_id", *PM.FEATURES)
+    found = PM.TS.contributions(ML.score(store.load(version), events, PM.FEATURES), PM.FEATURES, trees).toPandas()
+    total = PM.TS.expected_value(trees) + np.array(found["contributions"].tolist()).sum(axis=1)
+    assert np.abs(total - found["probability"]).max() < 1e-9
+
+
 def test_normals_of_the_training_part_come_first(spark):
     split = spark.range(100).selectExpr("id AS row_no", "int(id % 10 = 0) AS label", "IF(id < 30, 'test', 'train') AS split")
     few = PM.baseline_rows(split, 40)

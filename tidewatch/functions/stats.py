@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,9 +75,6 @@ def ks_exact_pvalue_numpy(d: float, n: int, m: int) -> float:
     floating range and the scale is carried as a logarithm. Accurate to
     about 1e-15 absolute (smaller p-values come out as 0).
     """
-    import math
-
-    import numpy as np
     if n <= 0 or m <= 0:
         return 1.0
     # A lattice point is inside when |i m - j n| < d n m; with integer
@@ -111,19 +111,97 @@ def ks_exact_pvalue_numpy(d: float, n: int, m: int) -> float:
     return min(1.0, max(0.0, p))
 
 
+#: Above this distance in steps of 1/n, the series is as good as the matrix (an error of about 1/n^2).
+_MATRIX_STEPS = 250
+
+
+def _kolmogorov_matrix(d: float, n: int) -> float:
+    """P(D < d) for n draws, by powers of the transition matrix of Marsaglia, Tsang and Wang (2003)."""
+    k = int(n * d) + 1
+    size, h = 2 * k - 1, k - n * d
+    steps = np.arange(size)[:, None] - np.arange(size)[None, :] + 1
+    log_fact = np.concatenate(([0.0], np.cumsum(np.log(np.arange(1, size + 1)))))
+    inverse = np.where(steps >= 0, np.exp(-log_fact[np.maximum(steps, 0)]), 0.0)
+    edge = h ** np.arange(1, size + 1) * np.exp(-log_fact[1:])
+    inverse[:, 0] -= edge
+    inverse[-1, :] -= edge[::-1]
+    if h > 0.5:
+        inverse[-1, 0] += (2 * h - 1) ** size * np.exp(-log_fact[size])
+    result, power, log_scale, power_scale, left = np.eye(size), inverse, 0.0, 0.0, n
+    while left:
+        if left & 1:
+            result, log_scale = result @ power, log_scale + power_scale
+        power, power_scale, left = power @ power, 2 * power_scale, left >> 1
+        for_power, for_result = np.abs(power).max(), np.abs(result).max()
+        power, power_scale = power / for_power, power_scale + math.log(for_power)
+        result, log_scale = result / for_result, log_scale + math.log(for_result)
+    inside = result[k - 1, k - 1]
+    return math.exp(math.log(inside) + log_scale + math.lgamma(n + 1) - n * math.log(n)) if inside > 0 else 0.0
+
+
+def _kolmogorov_series(d: float, n: int) -> float:
+    """P(D < d) for many draws, by the expansion of Pelz and Good (1976) in powers of 1 / sqrt(n)."""
+    z = d * math.sqrt(n)
+    z2, whole = z * z, np.arange(-30, 31)
+    a, b = (math.pi * (whole + 0.5)) ** 2, (math.pi * whole) ** 2
+    at, of = np.exp(-a / (2 * z2)), np.exp(-b / (2 * z2))
+    root = math.sqrt(math.pi / 2)
+    terms = (
+        root / z * at.sum(),
+        root / (6 * z ** 4) * ((a - z2) * at).sum(),
+        root / (72 * z ** 7) * ((6 * z ** 6 + 2 * z ** 4 + a * (2 * z ** 4 - 5 * z2) + a ** 2 * (1 - 2 * z2)) * at).sum()
+        - root / (36 * z ** 3) * (b * of).sum(),
+        root / (6480 * z ** 10) * ((a ** 3 * (5 - 30 * z2) + a ** 2 * (212 * z ** 4 - 60 * z2) + a * (135 * z ** 4 - 96 * z ** 6)
+                                    - 30 * z ** 6 - 90 * z ** 8) * at).sum()
+        + root / (108 * z ** 6) * ((3 * b * z2 - b ** 2) * of).sum())
+    return sum(term / n ** (power / 2) for power, term in enumerate(terms))
+
+
+def kolmogorov_pvalue(d: float, n: int) -> float:
+    """P(D >= d) for the largest distance D between n independent draws and their own continuous distribution.
+
+    Exact for the finite n up to about 1e-9. Values below 1e-10 may be given as 0.
+    """
+    if n * d <= 0.5:
+        return 1.0
+    if d >= 1 or n * d * d > 12:
+        return 0.0
+    if n * d * d > 4:  # twice the one-sided tail, as both sides at once are negligible here
+        return 2 * math.exp(-(6 * n * d + 1) ** 2 / (18 * n)) if n > 1_000_000 else min(1.0, 2 * _one_sided_tail(d, n))
+    inside = _kolmogorov_matrix(d, n) if n * d < _MATRIX_STEPS else _kolmogorov_series(d, n)
+    return min(1.0, max(0.0, 1 - inside))
+
+
+def _one_sided_tail(d: float, n: int) -> float:
+    """P(D+ >= d) for n draws, by Smirnov's sum."""
+    j = np.arange(int(n * (1 - d)) + 1, dtype=float)
+    log_factorial = np.concatenate(([0.0], np.cumsum(np.log(np.arange(1, n + 1)))))
+    some = j.astype(int)
+    rest = np.maximum(1 - d - j / n, 0)
+    with np.errstate(divide="ignore"):
+        terms = log_factorial[n] - log_factorial[some] - log_factorial[n - some] + (n - j) * np.log(rest) + (j - 1) * np.log(d + j / n)
+    return float(d * np.exp(terms).sum())
+
+
 EXACT_KS_LIMIT = 10_000
 
 
 def ks_exact_pvalue(d: Column, n: Column, m: Column, limit: int = EXACT_KS_LIMIT) -> Column:
-    """Exact two-sided KS p-value on aggregated rows (one per group); null above ``limit`` values."""
+    """Two-sided KS p-value for the finite sample sizes, on aggregated rows (one per group).
+
+    Up to ``limit`` values in each sample it counts the ways to divide them; beyond, it is that of
+    n m / (n + m) draws against their own distribution.
+    """
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("double")
     def exact(ds: pd.Series, ns: pd.Series, ms: pd.Series) -> pd.Series:
         out = []
         for dv, nv, mv in zip(ds, ns, ms):
-            if pd.isna(dv) or max(int(nv), int(mv)) > limit:
+            if pd.isna(dv):
                 out.append(None)
+            elif max(int(nv), int(mv)) > limit and min(int(nv), int(mv)) > 0:
+                out.append(kolmogorov_pvalue(float(dv), max(1, round(int(nv) * int(mv) / (int(nv) + int(mv))))))
             else:
                 out.append(ks_exact_pvalue_numpy(float(dv), int(nv), int(mv)))
         return pd.Series(out, dtype="float64")
@@ -132,12 +210,9 @@ def ks_exact_pvalue(d: Column, n: Column, m: Column, limit: int = EXACT_KS_LIMIT
 
 
 def ks_pvalue(d: Column, n: Column, m: Column, method: str = "asymptotic") -> Column:
-    """KS p-value by ``method``: 'asymptotic', 'exact', or 'auto' (exact up to 10,000 values per sample)."""
+    """KS p-value by ``method``: 'asymptotic', or 'exact' (also 'auto') for the sizes at hand (see ``ks_exact_pvalue``)."""
     if method == "asymptotic":
         return ks_asymptotic_pvalue(d, n, m)
-    exact = ks_exact_pvalue(d, n, m)
-    if method == "exact":
-        return exact
-    if method == "auto":
-        return F.coalesce(exact, ks_asymptotic_pvalue(d, n, m))
+    if method in ("exact", "auto"):
+        return ks_exact_pvalue(d, n, m)
     raise ValueError(f"unknown KS p-value method: {method}")

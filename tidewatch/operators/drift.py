@@ -99,9 +99,8 @@ def ks_test(values: DataFrame, reference: DataFrame, keys: list, approx_points:
     1/approx_points + 1/approx_accuracy while never scanning the reference
     at full resolution beyond the sketch.
 
-    ``pvalue`` is 'asymptotic' (default), 'exact' or 'auto' (exact while both
-    samples have at most 10,000 values); the exact tail runs once per
-    aggregated (keys, feature) row.
+    ``pvalue`` is 'asymptotic' (default) or 'exact' for the finite sizes; the
+    exact tail runs once per aggregated (keys, feature) row.
     """
     m = reference.groupBy("feature").agg(F.count(F.lit(1)).alias("n_reference"))
     if approx_points:

@@ -1,4 +1,4 @@
-"""Exact path-dependent TreeSHAP for MLlib random forests, as a Spark job.
+"""Exact path-dependent TreeSHAP for MLlib random forests and boosted trees, as a Spark job.
 
 Implements the polynomial-time algorithm of Lundberg, Erion and Lee
 (2018, arXiv:1802.03888, Algorithm 2). The traversal visits every node of
@@ -7,8 +7,9 @@ branch?) depends on the row, so one traversal per tree serves a whole Arrow
 batch of rows with NumPy vectors. Trees (model-sized) are broadcast; rows
 are split across tasks by ``mapInPandas``.
 
-Explained output: the forest's class-1 probability, the mean over trees of
-the leaf's class-1 share. Cover is the weighted training count of a node.
+Explained output: a forest's class-1 probability, the mean over trees of the
+leaf's class-1 share, or the log-odds of a boosted model, twice the weighted sum
+of its trees. Cover is the weighted training count of a node.
 """
 
 from __future__ import annotations
@@ -24,11 +25,22 @@ from tidewatch.operators.sampling import sample_n_per_group
 
 def forest_tables(spark: SparkSession, model_path: str) -> list:
     """Trees of a saved forest as dicts of arrays, read from the model's Parquet node data."""
+    return _tables(spark, model_path, lambda tree, stats, _: (
+        stats.sum(), stats[1] / stats.sum() if stats.sum() > 0 and len(stats) > 1 else 0.0))
+
+
+def boosted_tables(spark: SparkSession, model_path: str) -> list:
+    """Trees of a saved boosted classifier, with values whose mean over the trees is the log-odds of class 1."""
+    weights = {r.tree: r.weight for r in spark.read.parquet(f"{model_path}/treesMetadata").toDF("tree", "metadata", "weight").collect()}
+    return _tables(spark, model_path, lambda tree, stats, prediction: (stats[0], 2 * len(weights) * weights[tree] * prediction))
+
+
+def _tables(spark: SparkSession, model_path: str, cover_and_value) -> list:
     nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID", "nodeData.id", "nodeData.impurityStats", "nodeData.leftChild", "nodeData.rightChild",
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats", "nodeData.leftChild", "nodeData.rightChild",
         "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold").toPandas()
     trees = []
-    for _, t in nodes.groupby("treeID"):
+    for tree, t in nodes.groupby("treeID"):
         t = t.sort_values("id")
         n = int(t["id"].max()) + 1
         left = np.full(n, -1, dtype=np.int64)
@@ -40,8 +52,7 @@ def forest_tables(spark: SparkSession, model_path: str) -> list:
         for r in t.itertuples(index=False):
             i = int(r.id)
             stats = np.asarray(r.impurityStats, dtype=float)
-            cover[i] = stats.sum()
-            value[i] = stats[1] / stats.sum() if stats.sum() > 0 and len(stats) > 1 else 0.0
+            cover[i], value[i] = cover_and_value(tree, stats, r.prediction)
             if r.leftChild >= 0:
                 left[i], right[i] = int(r.leftChild), int(r.rightChild)
                 feat[i] = int(r.featureIndex)
@@ -173,6 +184,20 @@ def attributions(df: DataFrame, features: list, trees: list, keys: list) -> Data
     return df.select(*keys, *features).mapInPandas(run, out_schema)
 
 
+def contributions(df: DataFrame, features: list, trees: list, out: str = "contributions") -> DataFrame:
+    """``df`` with an array of each row's attributions in the order of ``features``; null where a feature is missing."""
+    bc = df.sparkSession.sparkContext.broadcast(trees)
+
+    @F.pandas_udf("array<double>")
+    def explain(values: pd.DataFrame) -> pd.Series:
+        x = values.to_numpy(dtype=float)
+        known = ~np.isnan(x).any(axis=1)
+        found = iter(forest_shap(x[known], bc.value))
+        return pd.Series([next(found) if complete else None for complete in known], dtype=object)
+
+    return df.withColumn(out, explain(F.struct(*features)))
+
+
 def mean_abs_attribution(attr: DataFrame, keys: list) -> DataFrame:
     return attr.groupBy(*keys, "feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch import spec as S
 from tidewatch.operators import drift as D
+from tidewatch.operators import growing_profile as G
 from tidewatch.operators import profile as P
 from tidewatch.plans import inputs as I
 from tidewatch.sources.feed import FEED_EVENTS_SQL_CTE
-from tidewatch.session import checkpoint_root
+from tidewatch.session import checkpoint_root, new_run_dir
+from tidewatch.sources.tables import read_table
+from tidewatch.sources.versioned import read_latest, write_version
 
 
 def profile_card_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,6 +28,33 @@ def approx_baseline_edges(spark: SparkSession, base_dir: str) -> DataFrame:
         "feature", "bin_edges", "expected_proportions")
 
 
+def extend_card_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The baseline profile of the monitored features after each batch of card events that is added to the history.
+
+    The sketches of the history and of every batch are stored, and the profile after each batch is, too.
+    """
+    root = new_run_dir(spark, "growing-baseline")
+    history = read_table(spark, base_dir, "card_history").withColumn("batch_id", F.lit(G.START))
+    G.add_batches(history, f"{root}/sketches", I.monitored_history_columns())
+    G.add_batches(I.card_events(spark, base_dir), f"{root}/sketches", {f: f for f in S.MONITORED_FEATURES})
+    write_version(G.profiles(spark, f"{root}/sketches"), f"{root}/profiles")
+    return read_latest(spark, f"{root}/profiles").where(F.col("batch_id") != G.START).select(
+        "feature", "batch_id", "n_values", "bin_edges", "expected_proportions")
+
+
+def screen_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KS distance of every model input between all card events and the history, with its p-value for these sizes."""
+    events = I.parsed_once(I.card_events(spark, base_dir), list(S.CARD_FEATURES))
+    now, before = P.long_values(events, {f: f for f in S.CARD_FEATURES}), I.card_history_values(spark, base_dir, S.CARD_FEATURES)
+    found = spark.createDataFrame([(f,) for f in S.CARD_FEATURES], "feature string")
+    for name, values in (("n_events", now), ("n_history", before)):
+        found = found.join(values.groupBy("feature").agg(F.count("*").alias(name)), "feature", "left")
+    tested = D.ks_test(now, before, [], pvalue="exact").select("feature", "ks_stat", "ks_pvalue")
+    found = found.join(tested, "feature", "left").fillna({"n_events": 0, "n_history": 0, "ks_stat": 0.0, "ks_pvalue": 1.0})
+    return found.withColumn("ks_pvalue", F.when(F.col("ks_pvalue") >= 1e-10, F.col("ks_pvalue")).otherwise(0.0)).select(
+        "feature", "n_events", "n_history", "ks_stat", "ks_pvalue")
+
+
 def _monitored_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch id and monitored features of the card events, parsed once.
 

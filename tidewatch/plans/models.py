@@ -105,6 +105,7 @@ def train_fraud_models(spark: SparkSession, base_dir: str, store: ModelStore | N
                             "registered_at": _now()})
     # The forest explains scores even while boosted trees are in production.
     store.write("explained_by", spark.createDataFrame([(versions["random_forest"],)], "version string"))
+    store.write("boosted_model", spark.createDataFrame([(versions["boosted_trees"],)], "version string"))
     return spark.createDataFrame(
         rows, "model_type string, precision double, recall double, f1 double, roc_auc double, pr_auc double, "
               "test_samples bigint").withColumn("champion", F.col("model_type") == best)
@@ -142,6 +143,23 @@ def tree_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return TS.attributions(events, FEATURES, explained_forest(spark, base_dir)[0], ["event_id"])
 
 
+def explain_boosted_decisions(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Each card event's probability by the boosted fraud model, and what every feature adds to its log-odds.
+
+    ``base_value`` is the log-odds when no feature is known; with all contributions it gives the event's own. Events
+    with a missing feature have nulls.
+    """
+    store = store or model_store(spark, base_dir)
+    if store.read("boosted_model") is None:
+        train_fraud_models(spark, base_dir, store)
+    version = store.read("boosted_model").first().version
+    trees, parts = store.boosted_trees(version), F.col("contributions")
+    scored = ML.score(store.load(version), I.card_events(spark, base_dir).select("event_id", *FEATURES), FEATURES)
+    return TS.contributions(scored, FEATURES, trees).select(
+        "event_id", "probability", F.when(parts.isNotNull(), TS.expected_value(trees)).alias("base_value"), "contributions",
+        F.get(F.lit(FEATURES), (F.array_position(parts, F.array_max(parts)) - 1).cast("int")).alias("main_feature"))
+
+
 def attribution_baseline(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Mean absolute attribution per feature over a class-capped history sample; top 5 are monitored.
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +33,9 @@ class ModelStore:
 
     def save(self, model: PipelineModel, version: str) -> None:
         model.save(f"{self.root}/models/{version}")
-        if isinstance(model.stages[-1], RandomForestClassificationModel):
-            model.stages[-1].save(f"{self.root}/forests/{version}")
+        for kind, folder in ((RandomForestClassificationModel, "forests"), (GBTClassificationModel, "boosted")):
+            if isinstance(model.stages[-1], kind):
+                model.stages[-1].save(f"{self.root}/{folder}/{version}")
 
     def has(self, version: str | None) -> bool:
         return version is not None and exists(self.spark, f"{self.root}/models/{version}")
@@ -46,6 +47,10 @@ class ModelStore:
         """Node arrays of a stored forest."""
         return TS.forest_tables(self.spark, f"{self.root}/forests/{version}")
 
+    def boosted_trees(self, version: str) -> list:
+        """Node arrays of a stored boosted model."""
+        return TS.boosted_tables(self.spark, f"{self.root}/boosted/{version}")
+
     def is_forest(self, version: str) -> bool:
         return exists(self.spark, f"{self.root}/forests/{version}")
 
