@@ -86,6 +86,26 @@ def test_forest_attributions_give_the_probability(spark, sf_small, store):
     assert np.abs(total - found["probability"]).max() < 1e-9
 
 
+def test_bank_model_learns_from_labelled_events(spark, sf_small, store, monkeypatch):
+    monkeypatch.setattr(PM, "BANK_TREES", 5)
+    trained = PM.train_bank_model(spark, sf_small, store).first()
+    old_version, cards = store.active("bank_marketing"), store.read("registry").where("dataset = 'creditcard'").collect()
+    result = PM.retrain_bank_model(spark, sf_small, store).first()
+    history = PM.accepted_bank_history(spark, sf_small).count()
+    events = PM.I.bank_events(spark, sf_small).where("true_label is not null").count()
+    assert result.test_samples == -(-events // 5) and trained.train_samples == history - -(-history // 5)
+    assert result.train_samples == trained.train_samples + events - result.test_samples
+    assert (result.status == "SUCCESS") == (result.new_f1 >= result.old_f1 - PM.PROMOTION_TOLERANCE)
+    active = store.read("registry").where("dataset = 'bank_marketing' and status = 'active'").collect()
+    assert len(active) == 1 and (active[0].version != old_version) == (result.status == "SUCCESS")
+    assert sorted(map(str, store.read("registry").where("dataset = 'creditcard'").collect())) == sorted(map(str, cards))
+    # The stored metrics are those of the stored model on the test part.
+    test = store.read("bank_split").where("split = 'test'")
+    p = PM._with_scores(store.load(old_version), test).select("label", "prediction").toPandas()
+    f1 = [2 * ((p.label == c) & (p.prediction == c)).sum() / max(1, (p.label == c).sum() + (p.prediction == c).sum()) for c in (0, 1)]
+    assert trained.macro_f1 == pytest.approx(sum(f1) / 2)
+
+
 def test_normals_of_the_training_part_come_first(spark):
     split = spark.range(100).selectExpr("id AS row_no", "int(id % 10 = 0) AS label", "IF(id < 30, 'test', 'train') AS split")
     few = PM.baseline_rows(split, 40)

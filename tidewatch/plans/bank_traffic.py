@@ -11,7 +11,7 @@ from tidewatch import spec as S
 from tidewatch.functions.rounding import round_exact
 from tidewatch.operators import inject as INJ
 from tidewatch.operators.ecdf import distinct_value_ranks
-from tidewatch.plans.bank import validate_bank_history
+from tidewatch.plans.bank import accepted_bank_history
 from tidewatch.plans.models import score_bank_rows
 from tidewatch.plans.replay import EVENT_SPACING_S, publish_events, stable_uuid
 from tidewatch.session import new_run_dir
@@ -45,7 +45,7 @@ def bank_traffic(scored: DataFrame, start: datetime = S.FEED_ORIGIN) -> DataFram
 def publish_bank_traffic(spark: SparkSession, base_dir: str, store: ModelStore | None = None, topic: dict | None = None) -> DataFrame:
     """Publish the bank history as traffic (to ``topic``, or to files in the run's folder) and list what was sent."""
     run = new_run_dir(spark, "bank-traffic")
-    events = bank_traffic(score_bank_rows(spark, base_dir, validate_bank_history(spark, base_dir), store))
+    events = bank_traffic(score_bank_rows(spark, base_dir, accepted_bank_history(spark, base_dir), store))
     events.write.parquet(f"{run}/events")
     events = spark.read.parquet(f"{run}/events")
     publish_events(events, f"{run}/topic", topic)

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +27,13 @@ from tidewatch.operators import sampling as SM
 from tidewatch.operators import treeshap as TS
 from tidewatch.operators.onnx_scoring import onnx_scores
 from tidewatch.plans import inputs as I
+from tidewatch.plans.bank import accepted_bank_history
 from tidewatch.plans.card_prep import REFERENCE_ROWS, drifted_eval_features
 from tidewatch.session import checkpoint_root
 from tidewatch.sources.feed import BANK_DATASET, CARD_DATASET
 from tidewatch.sources.model_store import ModelStore, new_version
 from tidewatch.sources.tables import read_table
-from tidewatch.streaming.lake import exists
+from tidewatch.streaming.lake import exists, read_batches, write_batches
 
 FEATURES = list(S.CARD_FEATURES)
 PROMOTION_TOLERANCE = 0.05
@@ -200,11 +203,20 @@ def build_monitoring_baseline(spark: SparkSession, base_dir: str, store: ModelSt
 
 
 def attribution_drift_by_batch(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
-    """Per batch: change of each monitored feature's mean absolute attribution against the baseline."""
+    """Per batch: change of each monitored feature's mean absolute attribution against the baseline.
+
+    The rows go to the attribution log of the store, where a batch that is evaluated again replaces its rows.
+    """
     store = store or model_store(spark, base_dir)
     events = I.parsed_once(I.card_events(spark, base_dir), ["batch_id", "event_id", *FEATURES])
-    return TS.attribution_drift(events, FEATURES, S.MONITORED_FEATURES, explained_forest(spark, base_dir, store)[0],
-                                attribution_baseline(spark, base_dir, store), S.MIN_BATCH_ROWS, SHAP_BATCH_SAMPLE)
+    shifts = TS.attribution_drift(events, FEATURES, S.MONITORED_FEATURES, explained_forest(spark, base_dir, store)[0],
+                                  attribution_baseline(spark, base_dir, store), S.MIN_BATCH_ROWS, SHAP_BATCH_SAMPLE)
+    batches = [r.batch_id for r in events.select("batch_id").distinct().collect()]
+    if not batches:
+        return shifts
+    write_batches(shifts.withColumn("window_end", F.lit(_now())), store.path("attribution_log"), batches)
+    log = read_batches(spark, store.path("attribution_log")).where(F.col("batch_id").isin(batches))
+    return log.select("batch_id", "feature", "baseline_shap", "batch_shap", "drift_ratio")
 
 
 def baseline_rows(split: DataFrame, normals: int = RETRAIN_NEGATIVES) -> DataFrame:
@@ -318,17 +330,13 @@ def scored_by_registry(store: ModelStore):
     return score
 
 
-def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
-    """Scaled numerics + one-hot categories + a random forest for term deposits, on a seeded split."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-    from tidewatch.plans.bank import validate_bank_history
-    data = validate_bank_history(spark, base_dir)
-    store = store or model_store(spark, base_dir)
-    split = store.write("bank_split", SM.stratified_split(data, "label", "row_no", 0.2, SM.DEFAULT_SEED))
-    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-    cats = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
+#: The categories of the bank model, named as in the history.
+BANK_CATEGORIES = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
+
+
+def fit_bank_model(train: DataFrame) -> PipelineModel:
+    """Scaled numerics + one-hot categories + a random forest; missing numbers count as average, missing categories as unseen ones."""
+    cats = BANK_CATEGORIES
     moments = train.agg(*[F.avg(c).alias(f"m_{c}") for c in S.BANK_NUMERIC],
                         *[F.stddev_pop(c).alias(f"s_{c}") for c in S.BANK_NUMERIC]).first()
     scaled = [f"coalesce(({c} - {moments[f'm_{c}'] or 0.0!r}D) / {moments[f's_{c}'] or 1.0!r}D, 0D) AS z_{c}" for c in S.BANK_NUMERIC]
@@ -341,7 +349,15 @@ def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | Non
                         outputCol="features"),
         RandomForestClassifier(labelCol="label", numTrees=BANK_TREES, maxDepth=12, minInstancesPerNode=5,
                                seed=SM.DEFAULT_SEED)])
-    model = pipe.fit(train)
+    return pipe.fit(train)
+
+
+def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """The mixed-feature model for term deposits, trained and judged on a seeded split of the history."""
+    store, cats = store or model_store(spark, base_dir), BANK_CATEGORIES
+    split = store.write("bank_split", SM.stratified_split(accepted_bank_history(spark, base_dir), "label", "row_no", 0.2, SM.DEFAULT_SEED))
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    model = fit_bank_model(train)
     version = new_version("bank_forest")
     store.save(model, version)
     marked = F.lit(version).alias("model_version")
@@ -362,6 +378,48 @@ def train_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | Non
                                  "macro_f1 double, precision double, recall double, roc_auc double")
 
 
+def _labelled_bank_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bank events with a true label, in the columns and the spelling of the accepted history."""
+    events = I.bank_events(spark, base_dir).where(F.col("true_label").isNotNull())
+    names = {S.BANK_HISTORY_RENAMES.get(f, f): f for f in S.BANK_CATEGORICAL}
+    return events.select("event_id", F.col("true_label").cast("int").alias("label"), *S.BANK_NUMERIC,
+                         *[F.lower(F.trim(names[c])).alias(c) for c in BANK_CATEGORIES])
+
+
+def retrain_bank_model(spark: SparkSession, base_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Retrain the term-deposit model with labelled events, compare it with production on others of them, promote or reject.
+
+    Both models are judged by macro F1 on a seeded fifth of the events; the candidate learns from the rest of them and
+    from what the model in production learned of the history. Without labelled events nothing is trained.
+    """
+    store = store or model_store(spark, base_dir)
+    if store.active(BANK_DATASET) is None:
+        train_bank_model(spark, base_dir, store)
+    before = store.active(BANK_DATASET)
+    events = store.write("bank_events", SM.stratified_split(_labelled_bank_events(spark, base_dir), "label", "event_id", 0.2, SM.DEFAULT_SEED))
+    test = events.where(F.col("split") == "test").withColumn("_k", F.lit(1))
+    columns = ["label", *S.BANK_NUMERIC, *BANK_CATEGORIES]
+    train = store.read("bank_split").unionByName(events, allowMissingColumns=True).where(F.col("split") == "train").select(columns)
+    n_train, n_test = train.count(), test.count()
+    schema = "old_f1 double, new_f1 double, status string, train_samples bigint, test_samples bigint"
+    if not n_test:
+        return spark.createDataFrame([], schema)
+    version = new_version("retrained_bank_forest")
+    store.save(fit_bank_model(train), version)
+    old, new = (M.binary_metrics(M.confusion(_with_scores(store.load(v), test), ["_k"], "label", "prediction"), ["_k"]).first()
+                for v in (before, version))
+    status = "SUCCESS" if new.macro_f1 >= old.macro_f1 - PROMOTION_TOLERANCE else "REJECTED"
+    out = spark.createDataFrame([(old.macro_f1, new.macro_f1, status, n_train, n_test)], schema)
+    out.select("*", F.lit(_now()).alias("logged_at"), F.lit(before).alias("baseline_version"), F.lit(version).alias("candidate_version")) \
+        .write.mode("append").parquet(store.path("bank_retrain_log"))
+    if status == "SUCCESS":
+        store.register({"dataset": BANK_DATASET, "version": version, "model_type": "random_forest", "f1": new.f1, "precision": new.precision,
+                        "recall": new.recall, "accuracy": new.accuracy, "train_samples": n_train, "test_samples": n_test,
+                        "numeric_features": list(S.BANK_NUMERIC), "categorical_features": BANK_CATEGORIES,
+                        "trigger_reason": "Sustained drift", "registered_at": _now()})
+    return out
+
+
 def _with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with ``prediction`` and the ``probability`` of class 1."""
     return model.transform(rows).withColumns(

@@ -10,7 +10,8 @@ from tidewatch.operators import registry as R
 from tidewatch.plans import inputs as I
 from tidewatch.sources.feed import FEED_EVENTS_SQL_CTE
 from tidewatch.sources.tables import read_table
-from tidewatch.sources.versioned import write_version
+from tidewatch.session import new_run_dir
+from tidewatch.sources.versioned import update
 
 # The entry written by the registered upsert job unless another is given.
 DEFAULT_NEW_ENTRY = {
@@ -28,16 +29,14 @@ def normalize_model_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized_registry(spark, base_dir)
 
 
-def register_model_version(spark: SparkSession, base_dir: str, entry: dict | None = None) -> DataFrame:
-    """The registry after upserting ``entry`` as the active version of its dataset."""
-    out = R.upsert(normalized_registry(spark, base_dir), entry or DEFAULT_NEW_ENTRY)
-    return out.select("entry_no", "dataset", "version", "status", "f1", "registered_at")
-
+def register_model_version(spark: SparkSession, base_dir: str, entry: dict | None = None, path: str | None = None) -> DataFrame:
+    """Upsert ``entry`` as the active version of its dataset in the registry at ``path``, which starts with the given entries.
 
-def write_registry(registry: DataFrame, path: str) -> str:
-    """Write the registry as a new committed version; readers of the newest version never
-    see a partial write, so one write never shows two active entries of a dataset."""
-    return write_version(registry, path)
+    The change takes effect at once as a whole, on top of what others write at the same time.
+    """
+    out = update(spark, path or new_run_dir(spark, "registry"), lambda found: R.upsert(
+        normalized_registry(spark, base_dir) if found is None else found, entry or DEFAULT_NEW_ENTRY))
+    return out.select("entry_no", "dataset", "version", "status", "f1", "registered_at")
 
 
 def latest_model(spark: SparkSession, base_dir: str) -> DataFrame:

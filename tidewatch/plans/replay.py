@@ -11,6 +11,7 @@ from tidewatch import spec as S
 from tidewatch.operators import inject as INJ
 from tidewatch.operators.ecdf import distinct_value_ranks
 from tidewatch.plans.card_prep import card_sigmas
+from tidewatch.session import new_run_dir
 from tidewatch.sources.feed import to_topic
 from tidewatch.sources.tables import read_table
 
@@ -57,10 +58,16 @@ def replay_events(history: DataFrame, sigma: dict, start: datetime, phase_second
 
 
 def replay_history_as_events(spark: SparkSession, base_dir: str, start: datetime = S.FEED_ORIGIN,
-                             phase_seconds: float = PHASE_SECONDS) -> DataFrame:
-    """Card history rows as topic payloads under the normal / mild / severe schedule."""
-    hist = read_table(spark, base_dir, "card_history")
-    return replay_events(hist, card_sigmas(spark, base_dir), start, phase_seconds)
+                             phase_seconds: float = PHASE_SECONDS, topic: dict | None = None) -> DataFrame:
+    """Publish card history rows as events under the normal / mild / severe schedule, and list what was sent.
+
+    They go to ``topic``, or to files in the run's folder.
+    """
+    run, hist = new_run_dir(spark, "card-replay"), read_table(spark, base_dir, "card_history")
+    replay_events(hist, card_sigmas(spark, base_dir), start, phase_seconds).write.parquet(f"{run}/events")
+    events = spark.read.parquet(f"{run}/events")
+    publish_events(events, f"{run}/topic", topic)
+    return events
 
 
 def publish_events(events: DataFrame, out_path: str | None = None, topic: dict | None = None) -> None:

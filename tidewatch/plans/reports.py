@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidewatch import spec as S
 from tidewatch.operators import alerts as A
 from tidewatch.sources.tables import read_table, read_table_or_empty
-from tidewatch.sources.versioned import write_version
+from tidewatch.session import new_run_dir
+from tidewatch.sources.versioned import stored
 
 
 def _t(c: str = "window_end") -> Column:
@@ -38,7 +39,7 @@ def sustained_drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.alerts_from_drift_log(_log(spark, base_dir, "drift_log"))
 
 
-def latest_drift_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def merged_drift_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per (batch, feature): the last write wins; ``writes`` counts distinct writes."""
     log = _log(spark, base_dir, "drift_log").dropDuplicates()
     writes = F.count(F.lit(1)).over(Window.partitionBy("batch_id", "feature"))
@@ -46,10 +47,9 @@ def latest_drift_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         "batch_id", "feature", "window_end", "record_count", "psi", "ks_stat", "ks_pvalue", "is_drift", "writes")
 
 
-def write_latest_drift_metrics(spark: SparkSession, base_dir: str, out_path: str) -> str:
-    """Write the merged table as a new version of ``out_path``; readers of the newest version
-    see the rerun's rows instead of an appended copy (``sources.versioned.read_latest``)."""
-    return write_version(latest_drift_metrics(spark, base_dir), out_path, ["batch_id"])
+def latest_drift_metrics(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The merged drift log, stored as the newest version of ``out_path``, so that a rerun replaces its rows."""
+    return stored(merged_drift_metrics(spark, base_dir), out_path or new_run_dir(spark, "latest-drift-metrics"))
 
 
 def _band(psi: Column) -> Column:

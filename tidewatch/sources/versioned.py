@@ -71,6 +71,11 @@ def write_version(df: DataFrame, path: str, partition_by: list | None = None) ->
     return f"{path}/{version}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as the newest version of the table at ``path``, read back from there; a rerun replaces what readers get."""
+    return df.sparkSession.read.parquet(write_version(df, path))
+
+
 def update(spark: SparkSession, path: str, change: Callable[[DataFrame | None], DataFrame], attempts: int = 20) -> DataFrame:
     """Replace the table by ``change`` of it (``None`` if there is none) and read it.
 
