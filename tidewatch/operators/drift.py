@@ -24,6 +24,14 @@ def _psi_term(actual: Column, expected: Column, floor: float) -> Column:
     return (a - e) * F.log(a / e)
 
 
+def psi_from_counts(expected: Column, floor: float = S.NUMERIC_PSI_FLOOR) -> Column:
+    """PSI from the counts of the bins (``_c0``, ``_c1``, ...), their total ``n_values`` and the expected shares."""
+    psi = F.lit(0.0)
+    for i in range(N_BINS):
+        psi = psi + _psi_term(F.col(f"_c{i}") / F.col("n_values"), F.element_at(expected, i + 1), floor)
+    return psi
+
+
 def numeric_psi(values: DataFrame, profile: DataFrame, keys: list,
                 floor: float = S.NUMERIC_PSI_FLOOR) -> DataFrame:
     """PSI of (keys..., feature, value) against a binned profile.
@@ -39,11 +47,7 @@ def numeric_psi(values: DataFrame, profile: DataFrame, keys: list,
         "_bin", bin_index(F.col("value"), F.col("bin_edges")))
     agg = binned.groupBy(*keys, "feature", "expected_proportions").agg(
         F.count(F.lit(1)).alias("n_values"), *bin_counts())
-    psi = F.lit(0.0)
-    for i in range(N_BINS):
-        psi = psi + _psi_term(F.col(f"_c{i}") / F.col("n_values"),
-                              F.element_at("expected_proportions", i + 1), floor)
-    return agg.select(*keys, "feature", "n_values", psi.alias("psi"))
+    return agg.select(*keys, "feature", "n_values", psi_from_counts(F.col("expected_proportions"), floor).alias("psi"))
 
 
 # ---------------------------------------------------------------- two-sample KS

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import spec as S
 from tidewatch.operators import drift as D
+from tidewatch.operators.alarm_rates import alarm_rates
 from tidewatch.operators import growing_profile as G
 from tidewatch.operators import profile as P
 from tidewatch.plans import inputs as I
@@ -99,6 +100,11 @@ def numeric_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
         I.card_history_values(spark, base_dir))
 
 
+def calibrate_drift_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """False alarms of the monitor's thresholds per feature and batch size, and the PSI that one undrifted batch in 20 exceeds."""
+    return alarm_rates(I.card_history_values(spark, base_dir), I.card_profile(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect): the baseline bins, PSI and KS stated directly.
 _MONITORED_HISTORY_SQL = """
 hv AS (SELECT * FROM (
