@@ -4,8 +4,10 @@ import hashlib
 import math
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
@@ -186,6 +188,27 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= t.score <= 1 for t in told.values())
 
 
+def test_languages_of_one_script_are_told_apart(spark):
+    """Two made-up languages with the same shapes of words, in letters beyond a to z that the other one lacks."""
+    first, second = "бвг дежз икл мноп ", "рст уфхц чшщ ъыьэ "
+    learn = spark.createDataFrame([(first * 9, "one"), (second * 9, "two")], "text string, lang string")
+    texts = spark.createDataFrame([(1, "дежз бвг"), (2, "уфхц рст"), (2, "уфхц рст")], "doc_id long, text string")
+    told = texts.select("doc_id", languages.identify(texts, learn).alias("told")).select("doc_id", "told.lang").collect()
+    assert sorted(map(tuple, told)) == [(1, "one"), (2, "two"), (2, "two")]
+
+
+def test_held_out_languages(spark, sf_small):
+    """The job over documents, judged by those whose language it did not learn."""
+    docs = pd.read_parquet(f"{sf_small}/documents.parquet").set_index("doc_id")
+    told = languages.text_languages(spark, sf_small).toPandas().set_index("doc_id").loc[docs.index]
+    assert len(told) == len(docs)
+    assert (told.held_out == [crc32(str(i).encode()) % 4 == 2 for i in docs.index]).all()
+    unknown = ~docs.text.fillna("").map(lambda text: any(c.isalpha() for c in text))
+    assert (told.lang_pred[unknown] == languages.UNKNOWN).all()
+    judged = told.held_out & ~unknown & docs.lang.notna()
+    assert (told.lang_pred == docs.lang)[judged].mean() > 0.97
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     key, loose = "AKIA" + "Q7Z2" * 4, "k9Xq2LmZ7vTb4RwY8sNc1JdH6gPf3UaE"

@@ -18,44 +18,63 @@ from pyspark.sql import functions as F
 from tidewatch.llm.texts import documents, drawn, summed
 
 DIMENSIONS = 512
-#: Gaps between words, a to z, and five symbols that all other letters share by code point.
-SYMBOLS = 32
+#: Runs bound at once.
+AT_ONCE = 4096
 UNKNOWN = "und"
+#: Symbols of gaps between words (0) and a to z; their runs are bound ahead. Every other letter has a number of its own above.
+PLAIN = 27
 
 
 def letter_symbols() -> np.ndarray:
     """The symbol of every code point: 0 for what is no letter."""
-    table = np.zeros(0x110000, np.uint8)
-    letters = np.array([point for point in range(0x110000) if chr(point).isalpha()])
-    table[letters] = 27 + letters % 5
+    letters = np.array([chr(point).isalpha() for point in range(0x110000)])
+    letters[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = False
+    table = np.where(letters, PLAIN - 1 + np.cumsum(letters), 0).astype(np.int64)
     for place in range(26):
         table[[ord("a") + place, ord("A") + place]] = 1 + place
     return table
 
 
-def run_vectors() -> np.ndarray:
-    """The bound vector of every run of three symbols."""
-    letters = np.random.default_rng(3).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    return (first[:, None, None] * second[None, :, None] * letters[None, None]).reshape(-1, DIMENSIONS)
+def bind(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """The vector of a run from those of its letters, each permuted by its place."""
+    return np.roll(first, 2, axis=-1) * np.roll(second, 1, axis=-1) * third
 
 
 class Encoder:
-    def __init__(self):
-        self.symbols, self.runs = letter_symbols(), run_vectors()
+    """Bundles texts. The vector of a letter is drawn when it first occurs, from a seed of its own."""
 
-    def counts(self, text: str | None) -> np.ndarray | None:
-        """How often each run of symbols occurs; nothing for a text without letters."""
+    def __init__(self):
+        self.symbols = letter_symbols()
+        self.size = int(self.symbols.max()) + 1
+        self.letters, self.known = np.zeros((self.size, DIMENSIONS), np.int8), np.zeros(self.size, bool)
+        plain = self.vectors(np.arange(PLAIN))
+        self.runs = bind(plain[:, None, None], plain[None, :, None], plain[None, None]).reshape(-1, DIMENSIONS)
+
+    def vectors(self, symbols: np.ndarray) -> np.ndarray:
+        for symbol in np.unique(symbols[~self.known[symbols]]).tolist():
+            self.letters[symbol] = np.random.default_rng([3, symbol]).choice(np.array([-1, 1], np.int8), DIMENSIONS)
+            self.known[symbol] = True
+        return self.letters[symbols]
+
+    def bundle(self, text: str | None) -> np.ndarray | None:
+        """The sum of the vectors of all runs; nothing for a text without letters."""
         points = np.frombuffer(unicodedata.normalize("NFC", text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-        symbols = np.concatenate(([0], self.symbols[points], [0])).astype(np.int32)
+        symbols = np.concatenate(([0], self.symbols[points], [0]))
         symbols = symbols[np.concatenate(([True], (symbols[1:] > 0) | (symbols[:-1] > 0)))]
         if len(symbols) < 3:
             return None
-        return np.bincount(symbols[:-2] * SYMBOLS ** 2 + symbols[1:-1] * SYMBOLS + symbols[2:], minlength=SYMBOLS ** 3)
-
-    def bundle(self, counts: np.ndarray) -> np.ndarray:
+        run = np.stack((symbols[:-2], symbols[1:-1], symbols[2:]))
+        plain = (run < PLAIN).all(axis=0)
+        counts = np.bincount(np.array([PLAIN ** 2, PLAIN, 1]) @ run[:, plain], minlength=PLAIN ** 3)
         some = np.flatnonzero(counts)
-        return counts[some].astype(np.float32) @ self.runs[some].astype(np.float32)
+        total = counts[some].astype(np.float32) @ self.runs[some].astype(np.float32)
+        if not plain.all():
+            other, counts = np.unique(np.array([self.size ** 2, self.size, 1]) @ run[:, ~plain], return_counts=True)
+            for at in range(0, len(other), AT_ONCE):
+                part = other[at:at + AT_ONCE]
+                bound = bind(*(self.vectors(part // self.size ** place % self.size) for place in (2, 1, 0)))
+                total += counts[at:at + AT_ONCE].astype(np.float32) @ bound.astype(np.float32)
+        return total
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -71,10 +90,10 @@ def prototypes(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         encoder, totals = Encoder(), {}
         for batch in batches:
             for text, lang in zip(*(column.to_pylist() for column in batch.columns)):
-                counts = encoder.counts(text)
-                if counts is not None:
-                    totals[lang] = totals.get(lang, 0) + counts
-        parts = [encoder.bundle(counts).tobytes() for counts in totals.values()]
+                bundled = encoder.bundle(text)
+                if bundled is not None:
+                    totals[lang] = totals.get(lang, np.zeros(DIMENSIONS)) + bundled
+        parts = [total.astype(np.float32).tobytes() for total in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array([number[lang] for lang in totals], pa.int32()), pa.array(parts, pa.binary())], ["key", "part"])
 
     parts = docs.where("lang is not null").select("text", "lang").mapInArrow(bundle, "key int, part binary")
@@ -88,7 +107,7 @@ def identify(docs: DataFrame, learn_from: DataFrame, text_column: str = "text"):
     """A column with ``lang`` and ``score`` (cosine, from 0 to 1) of each text of ``docs``.
 
     ``learn_from`` has columns ``text`` and ``lang``. Null texts and texts without letters are ``und`` with score 0,
-    and so is every text if no language can be learned.
+    and so is every text if no language can be learned. Each row is told by itself, so repeated rows get equal results.
     """
     names, vectors = prototypes(learn_from.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")))
     common = vectors.mean(axis=0) if len(names) > 1 else np.zeros(DIMENSIONS)
@@ -98,12 +117,12 @@ def identify(docs: DataFrame, learn_from: DataFrame, text_column: str = "text"):
         encoders.extend([] if encoders else [Encoder()])
         langs, scores = [], []
         for text in texts:
-            counts = encoders[0].counts(text.as_py()) if names else None
-            if counts is None:
+            bundled = encoders[0].bundle(text.as_py()) if names else None
+            if bundled is None:
                 langs.append(UNKNOWN)
                 scores.append(0.0)
             else:
-                cosines = apart @ unit(unit(encoders[0].bundle(counts)) - common)
+                cosines = apart @ unit(unit(bundled) - common)
                 langs.append(names[int(cosines.argmax())])
                 scores.append(float(min(max(cosines.max(), 0), 1)))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
