@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 
+from tidewatch.operators import treeshap
 from tidewatch.operators.treeshap import expected_value, forest_shap
 
 
@@ -63,3 +64,18 @@ def test_matches_brute_force_and_is_additive():
         np.testing.assert_allclose(phi[r], expect, atol=1e-10)
         pred = np.mean([_cond_exp(t, x[r], set(range(m))) for t in trees])
         assert abs(base + phi[r].sum() - pred) < 1e-10
+
+
+def test_rows_with_the_same_decisions_are_explained_once(monkeypatch):
+    rng = np.random.default_rng(8)
+    m, explained = 5, []
+    trees = [_tree(rng, 7, m) for _ in range(3)]
+    x = rng.normal(size=(4000, m))
+    plain = np.concatenate([forest_shap(part, trees) for part in np.split(x, 8)])
+    add_below = treeshap._add_below
+    monkeypatch.setattr(treeshap, "_add_below", lambda rows, *args: (explained.append(rows.shape[1]), add_below(rows, *args)))
+    for bits in (treeshap.GROUP_BITS, 3):
+        monkeypatch.setattr(treeshap, "GROUP_BITS", bits)
+        explained.clear()
+        np.testing.assert_allclose(forest_shap(x, trees), plain, atol=1e-12)
+        assert max(explained) < len(x) / 4
