@@ -73,7 +73,7 @@ def test_rows_with_the_same_decisions_are_explained_once(monkeypatch):
     x = rng.normal(size=(4000, m))
     plain = np.concatenate([forest_shap(part, trees) for part in np.split(x, 8)])
     add_below = treeshap._add_below
-    monkeypatch.setattr(treeshap, "_add_below", lambda rows, *args: (explained.append(rows.shape[1]), add_below(rows, *args)))
+    monkeypatch.setattr(treeshap, "_add_below", lambda x, n, *args: (explained.append(n), add_below(x, n, *args)))
     for bits in (treeshap.GROUP_BITS, 3):
         monkeypatch.setattr(treeshap, "GROUP_BITS", bits)
         explained.clear()
