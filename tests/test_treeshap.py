@@ -79,3 +79,11 @@ def test_rows_with_the_same_decisions_are_explained_once(monkeypatch):
         explained.clear()
         np.testing.assert_allclose(forest_shap(x, trees), plain, atol=1e-12)
         assert max(explained) < len(x) / 4
+
+
+def test_features_without_effect_are_equal(spark):
+    rng = np.random.default_rng(9)
+    trees = [_tree(rng, 5, 4) | {"value": np.full(63, 0.1)} for _ in range(5)]
+    rows = spark.createDataFrame(rng.normal(size=(20, 4)).tolist(), ["a", "b", "c", "d"])
+    found = treeshap.contributions(rows, ["a", "b", "c", "d"], trees).select("contributions").distinct().collect()
+    assert [r.contributions for r in found] == [[0.0] * 4]
