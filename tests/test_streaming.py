@@ -134,3 +134,16 @@ def test_delivered_onnx_model_scores_events(spark, sf_small):
     from tidewatch.plans import models
     r = models.score_with_onnx(spark, sf_small).agg(F.count(F.lit(1)).alias("n"), F.min("probability"), F.max("probability")).first()
     assert r.n > 0 and 0 <= r[1] <= r[2] <= 1
+
+
+def test_state_has_the_partitions_asked_for_also_after_a_restart(spark, sf_tiny):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    feed, src = pq.read_table(os.path.join(sf_tiny, "inference_feed.parquet")), tempfile.mkdtemp(prefix="feed-parts-")
+    paths = MON.MonitorPaths(tempfile.mkdtemp(prefix="monitor-"))
+    for part in range(2):
+        pq.write_table(feed.slice(part * feed.num_rows // 2, feed.num_rows - feed.num_rows // 2), os.path.join(src, f"part-{part}.parquet"))
+        MON.run_monitor(spark, src, paths, MON.MonitorConfig(compute_metrics=False, state_partitions=3))
+        for state in (f"{paths.landed}_checkpoint/state/0", f"{paths.checkpoint}/events/state/0"):
+            assert sorted(name for name in os.listdir(state) if name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert L.current_events(spark, paths.lake).count() == I.card_events(spark, sf_tiny).count()
