@@ -31,6 +31,20 @@ def test_class_capped_counts(spark):
     assert got.select("row_no").distinct().count() == 1000
 
 
+def test_quota_takes_the_least_keys_without_moving_all_rows(spark, capsys):
+    df = _table(spark, 20_000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = SM.take_quota(df, ["class"], SM.class_quota(df, "class", {0: 7001, 1: 33}), "row_no")
+        got.explain()
+        taken = {r.row_no for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    keys = sorted((r._u, r.row_no, r["class"]) for r in SM.with_sample_key(df, "row_no").collect())
+    assert taken == {i for c, n in ((0, 7001), (1, 33)) for _, i, _ in [k for k in keys if k[2] == c][:n]}
+
+
 def test_sample_n_is_stable(spark):
     df = _table(spark)
     a = {r.row_no for r in SM.sample_n(df, 100, "row_no").collect()}
