@@ -115,6 +115,20 @@ def test_benchmark_passages_against_all_windows(spark, docs, rows, monkeypatch):
     assert {r.doc_id for r in clean.collect()} == {i for i, e in expected.items() if not e[1]}
 
 
+def test_words_in_repeated_passages_too_short_to_be_removed(spark, docs, rows):
+    n = repeated_passages.PASSAGE_WORDS
+    short = " ".join(f"{i:02d}" for i in range(n))  # invented: 149 bytes
+    more = [(1000, "one " + short + " two"), (1001, short.replace(" ", "\n")), (1002, short[3:])]
+    added = spark.createDataFrame(more, "doc_id long, text string")
+    all_docs = docs.select("doc_id", "text").unionAll(added)
+    texts = {i: words(t) for i, t, *_ in [*rows, *more]}
+    seen = Counter(tuple(w[k:k + n]) for w in texts.values() for k in range(len(w) - n + 1))
+    want = {i: len({k + j for k in range(len(w) - n + 1) if seen[tuple(w[k:k + n])] > 1 for j in range(n)}) for i, w in texts.items()}
+    assert (want[1000], want[1001], want[1002]) == (n, n, 0)
+    found = all_docs.join(repeated_passages.repeated_words(all_docs), F.xxhash64("text") == F.col("key"), "left")
+    assert {r.doc_id: r.n_words or 0 for r in found.select("doc_id", "n_words").collect()} == want
+
+
 def test_repeated_passages_against_all_strings(spark, docs, rows):
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     seen = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))

@@ -5,6 +5,8 @@ equal passages have a place in common; only where the text at such a place repea
 repeats. The remaining suffixes are dealt into buckets by their least piece of text, equal ones together, and sorted
 one set of buckets after another, so memory and disk hold only a part of them at any time. Each distinct text is
 searched once, and a text held by several rows repeats throughout.
+
+Passages can be counted in words, too: fifty short words take less than the bytes of a passage that is removed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.texts import PrefixHash, documents, durable, flat_bytes, in_parts, slices
+from tidewatch.llm.texts import PrefixHash, documents, durable, flat_bytes, in_parts, separated_words, slices, word_table
 
 PASSAGE_BYTES = 400
 #: Any difference modulo ``PERIOD`` is one between two places of the cover: these starts, doubled again and again.
@@ -34,6 +36,12 @@ PIECE = 16
 #: One in so many texts is looked at for common pieces.
 SAMPLED = 3000
 
+PASSAGE_WORDS = 50
+#: Words of the pieces whose least one decides the bucket of a passage counted in words.
+PIECE_WORDS = 35
+WORD = r"[^\x20\x09-\x0D]+"
+WORDS = word_table(bytes(b for b in range(256) if b != 32 and not 9 <= b <= 13))
+
 RUNS = "array<struct<first: int, n: int>>"
 
 
@@ -80,6 +88,10 @@ def _run_starts(*changes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate((np.ones(min(len(entries), 1), bool), reduce(np.logical_or, changes))))
 
 
+def _scattered(hashes: np.ndarray) -> np.ndarray:
+    return hashes * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(24)
+
+
 class Dealer:
     """Hashes the strings of one task and deals them into buckets, as runs of consecutive numbers.
 
@@ -101,7 +113,7 @@ class Dealer:
         least = _least(pieces, self.length - PIECE + 1)[places]
         alone = np.flatnonzero(least == none)
         least[alone] = hashed.between(places[alone], places[alone] + self.length)
-        return least * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(24)
+        return _scattered(least)
 
     def deal(self, texts: pa.Array, keys: np.ndarray, numbers: np.ndarray, of: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The strings at ``places``; ``of`` is the text of each place."""
@@ -111,10 +123,11 @@ class Dealer:
         hashed = PrefixHash(data)
         spread = self._spread(hashed, len(data), places)
         mine = np.flatnonzero(spread % np.uint64(self.turns) == self.turn)
-        bucket = (spread[mine] // np.uint64(self.turns) % np.uint64(self.buckets)).astype(np.int64)
-        numbers, of, places = numbers[mine], of[mine], places[mine]
-        strings = hashed.between(places, places + self.length)
+        yield from self.send(keys, numbers[mine], of[mine], hashed.between(places[mine], places[mine] + self.length), spread[mine])
 
+    def send(self, keys: np.ndarray, numbers: np.ndarray, of: np.ndarray, strings: np.ndarray, spread: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The hashes ``strings``, each in the bucket that its ``spread`` gives."""
+        bucket = (spread // np.uint64(self.turns) % np.uint64(self.buckets)).astype(np.int64)
         ordered = np.sort(strings)
         known = _among(strings, self.known)
         again = known | _among(strings, ordered[1:][ordered[1:] == ordered[:-1]])
@@ -257,6 +270,48 @@ def _by_text(runs: DataFrame) -> DataFrame:
     return runs.groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
+def _words_within(runs: pa.Array) -> pa.Array:
+    """How many words of each text lie in the passages that begin at ``runs``."""
+    row, first, n = _runs(runs)
+    order = np.lexsort((first, row))
+    start = (row << 32) + first
+    start, end = start[order], (start + n + PASSAGE_WORDS - 1)[order]
+    reached = np.concatenate(([0], np.maximum.accumulate(end)))[:-1]
+    return pa.array(np.bincount(row[order], np.maximum(end - np.maximum(start, reached), 0), len(runs)).astype(np.int64))
+
+
+def repeated_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``key`` (xxhash64 of a text) and ``n_words``: its words in passages of ``PASSAGE_WORDS`` that start elsewhere, too.
+
+    Words are separated by white space, and A-Z count as a-z. A passage may repeat in the same text or in any other;
+    copies of a text are repeats of each other. Texts without such passages, null ones among them, have no row.
+    """
+    text = F.col(text_column).cast("string")
+    long = docs.select(F.xxhash64(text).alias("key"), text.alias("text")).where(F.octet_length("text") >= 2 * PASSAGE_WORDS - 1)
+    texts = long.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+
+    def deal(batches):
+        dealer = Dealer(0, buckets, np.zeros(0, np.uint64))
+        for part in slices(batches, "text"):
+            data, starts, ends, before = separated_words(part.column("text"), WORDS)
+            counts = np.maximum(np.diff(before) - (PASSAGE_WORDS - 1), 0)
+            if counts.any():
+                of, at = np.repeat(np.arange(len(counts)), counts), _expand(before[:-1], counts)
+                hashed = PrefixHash(data)
+                pieces = hashed.between(starts[:1 - PIECE_WORDS], ends[PIECE_WORDS - 1:])
+                spread = _scattered(_least(pieces, PASSAGE_WORDS - PIECE_WORDS + 1)[at])
+                passages = hashed.between(starts[at], ends[at + PASSAGE_WORDS - 1])
+                yield from dealer.send(part.column("key").to_numpy(), at - before[of], of, passages, spread)
+
+    with _shuffles_removed(docs.sparkSession):
+        buckets = (long.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+        runs = texts.select("key", "text").mapInArrow(deal, DEALT).groupBy("bucket").applyInArrow(
+            _repeated, f"key long, runs {RUNS}")
+        found = durable(_by_text(runs).select("key", F.arrow_udf(_words_within, "long")("runs").alias("n_words")))
+    copied = texts.where("copies > 1").select("key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    return found.unionAll(copied.where(F.col("n_words") >= PASSAGE_WORDS)).groupBy("key").agg(F.max("n_words").alias("n_words"))
+
+
 def _kept(texts: pa.Array, runs: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each text its bytes, which of them to remove, and the bounds between kept and removed ones."""
     data, offsets = flat_bytes(texts)
@@ -301,7 +356,11 @@ def without_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of each of the ``documents`` without the passages that occur more than once."""
+    """What is left of each of the ``documents`` without the passages that occur more than once.
+
+    ``n_repeated_words`` tells how many of a document's words lie in passages of 50 words that occur more than once,
+    though these may be too short to be removed.
+    """
 
     def sum_up(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = [{"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": len(bounds) // 2, "kept_sha256": sha256(data[~gone]).hexdigest()}
@@ -309,5 +368,7 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
 
     kept = F.arrow_udf(in_parts(sum_up), "struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string>")
-    marked = mark_repeats(documents(spark, base_dir).select("doc_id", "text"))
-    return marked.select("row.doc_id", kept("text", "runs").alias("kept")).select("doc_id", "kept.*")
+    docs = documents(spark, base_dir).select("doc_id", "text")
+    words = repeated_words(docs)
+    left = mark_repeats(docs).select("row.doc_id", kept("text", "runs").alias("kept"), F.xxhash64("text").alias("key"))
+    return left.join(words, "key", "left").select("doc_id", "kept.*", F.coalesce("n_words", F.lit(0)).alias("n_repeated_words"))
